@@ -1,0 +1,29 @@
+"""Size-checked broadcast for dimension tables.
+
+A dimension is broadcast only after counting it against a row bound; the
+count stops at ``max_rows + 1`` so it never scans more than it needs. Beyond
+the bound the frame is returned untouched and the planner falls back to a
+shuffled join, which adaptive execution can still turn into a broadcast once
+it sees the real shuffle size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a dimension that are safe to ship to every executor. Building and
+# weather rows are well under 1 KiB, so this keeps a broadcast below ~200 MiB.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> int:
+    """Number of rows, counting no further than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count()
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``."""
+    if row_count_at_most(df, max_rows) <= max_rows:
+        return F.broadcast(df)
+    return df
