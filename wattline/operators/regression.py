@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -71,7 +72,19 @@ class LinearFit:
 
 
 def fit_linear_model(train: DataFrame, features: tuple[str, ...] = FEATURES, label: str = LABEL) -> LinearFit:
-    """Least squares with intercept and no penalty (MLlib, normal equations)."""
+    """Least squares with intercept and no penalty (MLlib, normal equations).
+
+    The training rows are persisted (memory, spilling to disk) for the few
+    passes the fit makes, then released.
+    """
+    train = train.select(*features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit(train, features, label)
+    finally:
+        train.unpersist()
+
+
+def _fit(train: DataFrame, features: tuple[str, ...], label: str) -> LinearFit:
     stats = train.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(label).alias("label_mean"),
@@ -110,16 +123,6 @@ def prediction_table(pred: DataFrame) -> DataFrame:
     )
 
 
-def regression_scores(pred: DataFrame, prediction_col: str = "prediction") -> DataFrame:
-    """One row: RMSE and R² (null when the label has no variance) of a prediction."""
-    err = F.col(LABEL) - F.col(prediction_col)
-    scored = pred.agg(F.avg(err * err).alias("mse"), F.var_pop(LABEL).alias("var"))
-    return scored.select(
-        F.sqrt("mse").alias("rmse"),
-        (F.lit(1.0) - safe_div(F.col("mse"), F.col("var"))).alias("r2"),
-    )
-
-
 def model_evaluation(fit: LinearFit, train: DataFrame, test: DataFrame, baseline: DataFrame) -> DataFrame:
     """Held-out RMSE and R² of the model and of the naive baseline, one row.
 
