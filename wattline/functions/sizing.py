@@ -1,4 +1,4 @@
-"""Size-checked broadcast for dimension tables.
+"""Size-checked broadcast for dimension tables, and materialising reused frames.
 
 A dimension is broadcast only after counting it against a row bound; the
 count stops at ``max_rows + 1`` so it never scans more than it needs. Beyond
@@ -9,6 +9,7 @@ it sees the real shuffle size.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +28,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if row_count_at_most(df, max_rows) <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage for the jobs that reuse it.
+
+    Uses a reliable checkpoint into the session's checkpoint folder, so a lost
+    executor reads the saved files instead of recomputing the whole plan.
+    When the session names no checkpoint folder the rows are persisted
+    (memory, spilling to disk) instead.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

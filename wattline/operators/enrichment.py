@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wattline.functions.numeric import positive_area
 from wattline.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from wattline.functions.text import name_key, strict_name_key
-from wattline.functions.time import utc_hour_start
+from wattline.functions.time import in_period, utc_hour_start
 from wattline.operators.cleaning import PERIOD_END, PERIOD_START, filter_period, standardize_readings
 from wattline.schemas import WEATHER_MEASURES
 
@@ -87,6 +87,17 @@ def attach_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
     return readings.join(weather, "hour_ts", "left")
 
 
+def site_index(sites: DataFrame, buildings: DataFrame, strict: bool = False) -> DataFrame:
+    """Each distinct site name with its key and every building record it matches.
+
+    A site without a match keeps one row with null building columns. Keys are
+    computed once per site name here rather than once per reading.
+    """
+    keyed = add_site_key(sites.select("sitename").distinct(), strict)
+    index = building_key_index(buildings, strict)
+    return keyed.join(index, keyed["site_name_key"] == index["match_key"], "left").drop("match_key")
+
+
 def enrich_readings(
     raw_readings: DataFrame,
     buildings: DataFrame,
@@ -98,14 +109,19 @@ def enrich_readings(
 ) -> DataFrame:
     """Readings of the period matched to building records and to weather.
 
-    The period filter is applied to the raw reading time first, so it reaches
-    the Parquet scan. Both dimensions are broadcast when their size is checked
-    to be under ``broadcast_rows``; otherwise a shuffled join is planned.
+    The name match is resolved per distinct site name (a small table) and the
+    readings are joined to it on the exact site name, so no reading pays for
+    the name normalisation. The period filter is applied to the raw reading
+    time first, so it reaches the Parquet scan. Both dimension tables are
+    broadcast when their size is checked to be under ``broadcast_rows``;
+    otherwise a shuffled join is planned, where adaptive execution splits a
+    site holding a large share of the readings.
     """
-    readings = add_site_key(standardize_readings(filter_period(raw_readings, "readingtime", start, end)), strict)
-    index = broadcast_if_small(building_key_index(buildings, strict), broadcast_rows)
+    period = filter_period(raw_readings, "readingtime", start, end)
+    readings = standardize_readings(period)
+    sites = broadcast_if_small(site_index(period, buildings, strict), broadcast_rows)
     hours = broadcast_if_small(prepare_weather(weather), broadcast_rows)
-    enriched = attach_weather(match_buildings(readings, index), hours)
+    enriched = attach_weather(readings.join(sites, "sitename", "left"), hours)
     return enriched.select(*ENRICHED_COLUMNS)
 
 
@@ -152,26 +168,26 @@ def join_coverage(
 ) -> DataFrame:
     """Share of period readings with a building match and with a weather hour.
 
-    Each reading counts once however many records it matches: the matches are
-    reduced to distinct keys and distinct hours before a left join, so the
-    join never multiplies readings.
+    Each reading counts once however many records it matches: matches are
+    resolved per distinct site name and per distinct hour before a left join,
+    so the join never multiplies readings and no reading is name-keyed.
     """
     matched_keys = building_key_index(buildings).select(F.col("match_key").alias("site_name_key")).distinct()
-    matched_keys = matched_keys.withColumn("has_building", F.lit(True))
+    site_flags = (
+        add_site_key(raw_readings.select("sitename").distinct())
+        .join(matched_keys.withColumn("has_building", F.lit(True)), "site_name_key", "left")
+        .select("sitename", "has_building")
+    )
     weather_hours = weather.select(utc_hour_start(F.col("date")).alias("hour_ts")).distinct()
     weather_hours = weather_hours.withColumn("has_weather", F.lit(True))
 
-    readings = raw_readings.withColumns(
-        {
-            "site_name_key": name_key(F.col("sitename")),
-            "hour_ts": utc_hour_start(F.col("readingtime")),
-            "in_period": F.coalesce(
-                (F.col("readingtime") >= F.lit(start).cast("timestamp")) & (F.col("readingtime") < F.lit(end).cast("timestamp")),
-                F.lit(False),
-            ),
-        }
+    readings = raw_readings.select(
+        "sitename",
+        "readingtime",
+        utc_hour_start(F.col("readingtime")).alias("hour_ts"),
+        F.coalesce(in_period(F.col("readingtime"), start, end), F.lit(False)).alias("in_period"),
     )
-    flagged = readings.join(broadcast_if_small(matched_keys), "site_name_key", "left").join(
+    flagged = readings.join(broadcast_if_small(site_flags), "sitename", "left").join(
         broadcast_if_small(weather_hours), "hour_ts", "left"
     )
     totals = flagged.agg(

@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.sizing import DEFAULT_BROADCAST_ROWS
+from wattline.functions.sizing import DEFAULT_BROADCAST_ROWS, materialize
 from wattline.operators import cleaning, efficiency, enrichment, regression, summaries, trends
 from wattline.sources.readers import InputPaths, read_buildings, read_meter_readings, read_weather
 
@@ -176,7 +176,8 @@ class EnergyAnalysis:
     # regression -------------------------------------------------------------
     @cached_property
     def features(self) -> DataFrame:
-        return regression.model_features(self.flagged)
+        """Feature rows, materialised once: the fit and the predictions both read them."""
+        return materialize(regression.model_features(self.flagged))
 
     @cached_property
     def split(self) -> tuple[DataFrame, DataFrame]:
