@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.time import in_period, utc_date, utc_hour_start
+from wattline.functions.time import in_period, utc_date, utc_hour_of_day, utc_hour_start
 from wattline.schemas import READING_KEY_COLUMNS
 
 # The analysed period: January to April 2025, as a half-open UTC range.
@@ -69,6 +69,20 @@ def trend_readings(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_
     return clean.withColumn("utility", F.upper("utility"))
 
 
+def add_calendar_fields(clean: DataFrame) -> DataFrame:
+    """Adds ``ts``, double ``usage`` and the UTC ``month``, ``day`` (of month) and ``hour``."""
+    day = utc_date(F.col("readingtime"))
+    return clean.withColumns(
+        {
+            "ts": F.col("readingtime"),
+            "usage": F.col("readingvalue").cast("double"),
+            "month": F.month(day),
+            "day": F.dayofmonth(day),
+            "hour": utc_hour_of_day(F.col("readingtime")),
+        }
+    )
+
+
 def standardize_readings(raw: DataFrame) -> DataFrame:
     """Ids as text, utility upper-cased, and ``ts``, ``date``, ``hour_ts`` added.
 

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from wattline.functions.numeric import safe_div
 
-EFFICIENCY_EXTRA = ("square_meters", "campusname", "energy_per_sqm")
-
 
 def add_intensity(trend: DataFrame, dimension: DataFrame) -> DataFrame:
     """Trend rows with their site's area, campus and ``energy_per_sqm``.
@@ -34,8 +32,14 @@ def total_area(dimension: DataFrame) -> DataFrame:
     return dimension.agg(F.sum("square_meters").alias("total_area"))
 
 
-def mean_intensity(efficiency: DataFrame, name: str = "baseline") -> DataFrame:
-    """One row: the unweighted mean ``energy_per_sqm`` over all rows."""
+def mean_intensity(efficiency: DataFrame, name: str = "baseline", by: list[str] | None = None) -> DataFrame:
+    """The unweighted mean ``energy_per_sqm``: one row, or one row per ``by`` group.
+
+    Utilities are measured in different units, so ``by=["utility"]`` gives a
+    baseline per unit instead of pooling them.
+    """
+    if by:
+        return efficiency.groupBy(*by).agg(F.avg("energy_per_sqm").alias(name))
     return efficiency.agg(F.avg("energy_per_sqm").alias(name))
 
 

@@ -35,11 +35,13 @@ def monthly_trend(daily: DataFrame) -> DataFrame:
     )
 
 
-def hourly_trend(readings: DataFrame) -> DataFrame:
-    """Usage by UTC hour of day over all sites and utilities together."""
-    return readings.groupBy(utc_hour_of_day(F.col("readingtime")).alias("hour")).agg(
-        F.sum("readingvalue").alias("total_energy")
-    )
+def hourly_trend(readings: DataFrame, agg: str = "sum") -> DataFrame:
+    """Usage by UTC hour of day over all sites and utilities together.
+
+    ``agg="avg"`` gives the mean reading per hour of day instead of the total.
+    """
+    value = F.avg("readingvalue") if agg == "avg" else F.sum("readingvalue")
+    return readings.groupBy(utc_hour_of_day(F.col("readingtime")).alias("hour")).agg(value.alias("total_energy"))
 
 
 def top_spikes(readings: DataFrame, k: int = 20) -> DataFrame:
@@ -58,3 +60,8 @@ def top_spikes(readings: DataFrame, k: int = 20) -> DataFrame:
 def latest_rows(trend: DataFrame, time_col: str = "day", n: int = 10) -> DataFrame:
     """The ``n`` newest rows of a trend, newest first (ties by site, utility)."""
     return trend.orderBy(F.col(time_col).desc(), "sitename", "utility").limit(n)
+
+
+def first_rows(trend: DataFrame, time_col: str = "day", n: int = 200) -> DataFrame:
+    """The first ``n`` rows of a trend by time, utility and site."""
+    return trend.orderBy(time_col, "utility", "sitename").limit(n)

@@ -1,9 +1,9 @@
 """Readers for the three raw inputs.
 
-Parquet is read with the files' own schema (merged across monthly files) and
-then aligned by column name to the declared schema, so a file without
-``meterlabel`` gives nulls there and a file without a key column can still be
-reported by name. CSV exports are read one file at a time, because a glob of
+Meter readings in Parquet are read with the files' own schema (merged across
+monthly files) and then aligned by column name to the declared schema, so a
+file without ``meterlabel`` gives nulls there and a file without a key column
+can still be reported by name. CSV exports are read one file at a time, because a glob of
 CSV files with different headers would be matched by position, not by name.
 """
 
@@ -89,15 +89,21 @@ def read_meter_readings(
 
 
 def read_buildings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Building register: names, area text, campus and coordinates."""
-    raw = read_csv_raw(spark, [path]) if fmt == "csv" else read_parquet_raw(spark, path)
-    return align_to_schema(raw, schemas.BUILDING_METADATA)
+    """Building register: names, area text, campus and coordinates.
+
+    Parquet is read straight with the declared schema (columns matched by
+    name), which needs no schema-merging pass.
+    """
+    if fmt == "csv":
+        return align_to_schema(read_csv_raw(spark, [path]), schemas.BUILDING_METADATA)
+    return spark.read.schema(schemas.BUILDING_METADATA).parquet(path)
 
 
 def read_weather(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Hourly weather observations."""
-    raw = read_csv_raw(spark, [path]) if fmt == "csv" else read_parquet_raw(spark, path)
-    return align_to_schema(raw, schemas.WEATHER_HOURLY)
+    """Hourly weather observations, read like the building register."""
+    if fmt == "csv":
+        return align_to_schema(read_csv_raw(spark, [path]), schemas.WEATHER_HOURLY)
+    return spark.read.schema(schemas.WEATHER_HOURLY).parquet(path)
 
 
 @dataclass(frozen=True)
