@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.numeric import safe_div
+from wattline.operators.ordering import quantile_bucket
 
 
 def add_intensity(trend: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -100,13 +101,7 @@ def pareto_cumulative(df: DataFrame, value_col: str = "excess_energy_kwh", bucke
     """
     x = F.col(value_col)
     sums = df.groupBy(x.alias("_x")).agg(F.sum(x).alias("_s"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sums.agg(F.percentile_approx("_x", probs, 10000).alias("_bounds"))
-    bucketed = (
-        sums.crossJoin(F.broadcast(bounds))
-        .withColumn("_b", F.size(F.filter("_bounds", lambda b: b > F.col("_x"))))
-        .drop("_bounds")
-    )
+    bucketed = quantile_bucket(sums, "_x", buckets, descending=True).withColumnRenamed("_bucket", "_b")
     per_bucket = bucketed.groupBy("_b").agg(F.sum("_s").alias("_bs"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(

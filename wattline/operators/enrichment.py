@@ -60,9 +60,9 @@ def building_key_index(buildings: DataFrame, strict: bool = False) -> DataFrame:
     """
     keyed = add_building_keys(buildings, strict)
     keys = F.array_distinct(F.array(*[F.col(k) for k in BUILDING_KEY_COLUMNS]))
-    return (
-        keyed.withColumn("match_key", F.explode(F.filter(keys, lambda k: k.isNotNull())))
-    )
+    # A plain filter rather than a lambda over the array: plans with lambda
+    # variables cannot share exchanges, so every reuse would rescan the inputs.
+    return keyed.withColumn("match_key", F.explode(keys)).filter(F.col("match_key").isNotNull())
 
 
 def match_buildings(readings_keyed: DataFrame, index: DataFrame) -> DataFrame:

@@ -14,6 +14,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def bounds_ahead(value: Column, bounds: str, n_bounds: int, descending: bool) -> Column:
+    """How many of the quantile bounds come before ``value`` in the given order.
+
+    Written as a sum of comparisons rather than a lambda over the array, which
+    would stop Spark from reusing the exchanges this plan shares.
+    """
+    terms = [F.lit(0)]
+    for i in range(1, n_bounds + 1):
+        b = F.element_at(F.col(bounds), i)
+        terms.append(F.when(b > value if descending else b < value, 1).otherwise(0))
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return total
+
+
 def quantile_bucket(df: DataFrame, value_col: str, buckets: int, descending: bool) -> DataFrame:
     """Adds ``_bucket``: 0 for the first values in the requested order.
 
@@ -22,10 +38,7 @@ def quantile_bucket(df: DataFrame, value_col: str, buckets: int, descending: boo
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(value_col, probs, 10000).alias("_bounds"))
     v = F.col(value_col)
-    if descending:
-        ahead = F.size(F.filter("_bounds", lambda b: b > v))
-    else:
-        ahead = F.size(F.filter("_bounds", lambda b: b < v))
+    ahead = bounds_ahead(v, "_bounds", len(probs), descending)
     return (
         df.crossJoin(F.broadcast(bounds))
         .withColumn("_bucket", F.when(v.isNull(), F.lit(buckets)).otherwise(ahead))

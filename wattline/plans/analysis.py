@@ -1,11 +1,14 @@
 """The analysis as a graph of lazy stages over one set of raw inputs.
 
 ``EnergyAnalysis`` names every intermediate table once. Each attribute is a
-DataFrame built on first use from earlier attributes, so asking for a late
-stage builds one plan from the raw files and Catalyst sees all of it. A job
-that stores a stage can put the stored table back in its place
-(``analysis.use("daily", stored)``); later stages then read the stored files
-instead of recomputing, which also cuts the lineage.
+DataFrame built on first use from earlier attributes. The two stages that
+aggregate the raw readings, the daily trend and the site-to-building matches,
+are materialised when first built: later stages use them several times over
+(baselines, ratios, excess, Pareto cut, flags), and Catalyst prunes each use
+to different columns, so the copies would not share exchanges and every use
+would scan the readings again. Everything after them is small and stays lazy.
+A job that stores a stage can put the stored table back in its place
+(``analysis.use("daily", stored)``); later stages then read the stored files.
 
 Two ingest paths are kept apart on purpose: usage trends come from the clean
 readings, while the enriched table (readings x building records x weather)
@@ -88,9 +91,12 @@ class EnergyAnalysis:
 
     @cached_property
     def site_matches(self) -> DataFrame:
-        """Site names of the period with each building record they match."""
+        """Site names of the period with each building record they match.
+
+        Materialised: the dimension, the directory and the map layer all read it.
+        """
         sites = enrichment.period_site_names(self.raw_readings, self.start, self.end)
-        return enrichment.site_building_matches(sites, self.buildings)
+        return materialize(enrichment.site_building_matches(sites, self.buildings))
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -99,7 +105,8 @@ class EnergyAnalysis:
     # trends -----------------------------------------------------------------
     @cached_property
     def daily(self) -> DataFrame:
-        return trends.daily_trend(self.trend_input)
+        """The daily trend, materialised: every efficiency stage builds on it."""
+        return materialize(trends.daily_trend(self.trend_input))
 
     @cached_property
     def monthly(self) -> DataFrame:

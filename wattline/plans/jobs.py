@@ -53,7 +53,7 @@ def energy_trends(spark: SparkSession, input_dir: str, output: str | None = None
     """Daily, monthly and hour-of-day trends, stored; returns the daily trend."""
     a = _analysis(spark, input_dir)
     store = TableStore(spark, output)
-    daily = a.use("daily", store.write(a.daily, "daily_trend"))
+    daily = a.use("daily", store.write(trends.daily_trend(a.trend_input), "daily_trend"))
     store.write(a.monthly, "monthly_trend")
     store.write(a.hourly, "hourly_trend")
     return daily
@@ -63,7 +63,7 @@ def efficiency_priority(spark: SparkSession, input_dir: str, output: str | None
     """The Pareto set behind 80% of excess energy; also stores daily and hourly efficiency."""
     a = _analysis(spark, input_dir)
     store = TableStore(spark, output)
-    a.use("daily", store.write(a.daily, "daily_trend"))
+    a.use("daily", store.write(trends.daily_trend(a.trend_input), "daily_trend"))
     a.use("dimension", store.write(a.dimension, "building_dimension"))
     priority = store.write(_priority_table(a), "priority_buildings")
     store.write(a.daily_eff, "daily_efficiency")

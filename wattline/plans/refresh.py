@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import cleaning
+from wattline.functions.sizing import materialize
+from wattline.operators import cleaning, trends
 from wattline.operators.enrichment import BUILDING_COLUMNS
 from wattline.plans.analysis import EnergyAnalysis
 from wattline.plans.jobs import _priority_table, _write_dashboard, _write_error_dashboard
@@ -59,13 +60,14 @@ def run_full_refresh(spark: SparkSession, inputs: InputPaths, output: str | None
     clean = a.use("clean", store.write(a.clean, "meters_clean"))
     a.use("trend_input", cleaning.trend_readings(clean, a.start, a.end))
 
-    a.use("daily", store.write(a.daily, "daily_trend"))
+    a.use("daily", store.write(trends.daily_trend(a.trend_input), "daily_trend"))
     a.use("monthly", store.write(a.monthly, "monthly_trend"))
     a.use("hourly", store.write(a.hourly, "hourly_trend"))
 
-    # Building attributes come from the stored enriched table: its matched rows.
+    # Building attributes come from the stored enriched table: its matched rows,
+    # reduced to distinct (site, record) pairs once for the four stages using them.
     matched = enriched.filter(F.col("buildingname").isNotNull()).select("sitename", *BUILDING_COLUMNS)
-    a.use("site_matches", matched)
+    a.use("site_matches", materialize(matched.distinct()))
 
     a.use("priority", store.write(_priority_table(a), "priority_buildings"))
     a.use("daily_eff", store.write(a.daily_eff, "daily_efficiency"))
