@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.numeric import positive_area
-from wattline.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from wattline.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, materialize
 from wattline.functions.text import name_key, strict_name_key
 from wattline.functions.time import in_period, utc_hour_start
 from wattline.operators.cleaning import PERIOD_END, PERIOD_START, filter_period, standardize_readings
@@ -106,9 +106,13 @@ def enrich_readings(
     end: str = PERIOD_END,
     strict: bool = False,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    sites: DataFrame | None = None,
 ) -> DataFrame:
     """Readings of the period matched to building records and to weather.
 
+    ``sites`` may pass the distinct site names of the period when they are
+    already at hand; otherwise they are aggregated from the readings.
+
     The name match is resolved per distinct site name (a small table) and the
     readings are joined to it on the exact site name, so no reading pays for
     the name normalisation. The period filter is applied to the raw reading
@@ -119,9 +123,10 @@ def enrich_readings(
     """
     period = filter_period(raw_readings, "readingtime", start, end)
     readings = standardize_readings(period)
-    sites = broadcast_if_small(site_index(period, buildings, strict), broadcast_rows)
+    names = sites if sites is not None else period.select("sitename")
+    index = broadcast_if_small(materialize(site_index(names, buildings, strict)), broadcast_rows)
     hours = broadcast_if_small(prepare_weather(weather), broadcast_rows)
-    enriched = attach_weather(readings.join(sites, "sitename", "left"), hours)
+    enriched = attach_weather(readings.join(index, "sitename", "left"), hours)
     return enriched.select(*ENRICHED_COLUMNS)
 
 
@@ -187,7 +192,7 @@ def join_coverage(
         utc_hour_start(F.col("readingtime")).alias("hour_ts"),
         F.coalesce(in_period(F.col("readingtime"), start, end), F.lit(False)).alias("in_period"),
     )
-    flagged = readings.join(broadcast_if_small(site_flags), "sitename", "left").join(
+    flagged = readings.join(broadcast_if_small(materialize(site_flags)), "sitename", "left").join(
         broadcast_if_small(weather_hours), "hour_ts", "left"
     )
     totals = flagged.agg(

@@ -2,8 +2,8 @@
 
 ``EnergyAnalysis`` names every intermediate table once. Each attribute is a
 DataFrame built on first use from earlier attributes. The two stages that
-aggregate the raw readings, the daily trend and the site-to-building matches,
-are materialised when first built: later stages use them several times over
+aggregate the raw readings, the daily trend and the distinct site names of
+the period, are materialised when first built: later stages use them several times over
 (baselines, ratios, excess, Pareto cut, flags), and Catalyst prunes each use
 to different columns, so the copies would not share exchanges and every use
 would scan the readings again. Everything after them is small and stays lazy.
@@ -83,20 +83,27 @@ class EnergyAnalysis:
     def trend_input(self) -> DataFrame:
         return cleaning.trend_readings(self.raw_readings, self.start, self.end)
 
+    @cached_property
+    def period_sites(self) -> DataFrame:
+        """Distinct site names of the period, materialised: several stages start from it."""
+        return materialize(enrichment.period_site_names(self.raw_readings, self.start, self.end))
+
     @cached_property
     def enriched(self) -> DataFrame:
         return enrichment.enrich_readings(
-            self.raw_readings, self.buildings, self.weather, self.start, self.end, broadcast_rows=self.broadcast_rows
+            self.raw_readings,
+            self.buildings,
+            self.weather,
+            self.start,
+            self.end,
+            broadcast_rows=self.broadcast_rows,
+            sites=self.period_sites,
         )
 
     @cached_property
     def site_matches(self) -> DataFrame:
-        """Site names of the period with each building record they match.
-
-        Materialised: the dimension, the directory and the map layer all read it.
-        """
-        sites = enrichment.period_site_names(self.raw_readings, self.start, self.end)
-        return materialize(enrichment.site_building_matches(sites, self.buildings))
+        """Site names of the period with each building record they match."""
+        return enrichment.site_building_matches(self.period_sites, self.buildings)
 
     @cached_property
     def dimension(self) -> DataFrame:

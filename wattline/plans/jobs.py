@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.sizing import broadcast_if_small
+from wattline.functions.sizing import broadcast_if_small, materialize
 from wattline.operators import cleaning, efficiency, enrichment, insights, regression, reports, trends
 from wattline.plans.analysis import EnergyAnalysis
 from wattline.sources.tables import TableStore
@@ -294,8 +294,7 @@ def fine_error_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def site_list(spark: SparkSession, input_dir: str) -> DataFrame:
-    a = _analysis(spark, input_dir)
-    return reports.site_list(enrichment.period_site_names(a.raw_readings, a.start, a.end))
+    return reports.site_list(_analysis(spark, input_dir).period_sites)
 
 
 def building_directory(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -402,7 +401,7 @@ def weather_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def baseline_alerts(spark: SparkSession, input_dir: str, factor: float = 1.5) -> DataFrame:
     a = _analysis(spark, input_dir)
-    baselines = broadcast_if_small(insights.site_utility_baselines(a.trend_input), a.broadcast_rows)
+    baselines = broadcast_if_small(materialize(insights.site_utility_baselines(a.trend_input)), a.broadcast_rows)
     return insights.baseline_alerts(a.trend_input, baselines, factor)
 
 
