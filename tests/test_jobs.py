@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -124,6 +125,23 @@ def test_stream_ingest_restarts_without_loss_or_doubling(spark, odd, scratch):
     assert len(names) == 4
 
 
+def test_stream_ingest_stopped_mid_stream_resumes_exactly_once(spark, odd, scratch):
+    landing = os.path.join(scratch, "landing")
+    land_files(spark, odd, landing)
+    table, ckpt = os.path.join(scratch, "clean"), os.path.join(scratch, "ckpt")
+    q = ingest.start_clean_ingest(spark, landing, table, ckpt, once=False, interval="0 seconds")
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(p["numInputRows"] > 0 for p in q.recentProgress):
+        time.sleep(0.2)
+    q.stop()
+    partial = spark.read.parquet(table).count()
+    ingest.start_clean_ingest(spark, landing, table, ckpt).awaitTermination()
+    got = spark_result(spark.read.parquet(table))
+    want = duckdb_result(reference_sql("clean_meter_readings"), odd)
+    assert 0 < partial <= len(want[1])
+    assert_same_rows(got, want)
+
+
 def test_stream_daily_trend_counts_late_rows(spark, odd, scratch):
     landing = os.path.join(scratch, "landing")
     land_files(spark, odd, landing)
@@ -131,6 +149,19 @@ def test_stream_daily_trend_counts_late_rows(spark, odd, scratch):
     assert_same_rows(spark_result(got), duckdb_result(reference_sql("energy_trends"), odd))
 
 
+def test_stream_daily_trend_stopped_mid_stream_resumes(spark, odd, scratch):
+    landing = os.path.join(scratch, "landing")
+    land_files(spark, odd, landing)
+    table, ckpt = os.path.join(scratch, "daily"), os.path.join(scratch, "ckpt")
+    q = trend.start_daily_trend(spark, landing, table, ckpt, once=False, interval="0 seconds")
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(p["numInputRows"] > 0 for p in q.recentProgress):
+        time.sleep(0.2)
+    q.stop()
+    trend.start_daily_trend(spark, landing, table, ckpt).awaitTermination()
+    assert_same_rows(spark_result(spark.read.parquet(table)), duckdb_result(reference_sql("energy_trends"), odd))
+
+
 def test_stream_alerts_equal_batch_alerts(spark, odd, scratch):
     landing = os.path.join(scratch, "landing")
     land_files(spark, odd, landing)

@@ -27,6 +27,7 @@ def start_usage_alerts(
     once: bool = True,
     fmt: str = "parquet",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start the alert query; ``baselines`` has sitename, utility, baseline_value."""
     readings = cleaning.trend_readings(reading_stream(spark, landing_dir, fmt))
@@ -38,7 +39,7 @@ def start_usage_alerts(
         .option("checkpointLocation", checkpoint_dir)
         .queryName("usage_alerts")
     )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     return writer.start()
 
 

@@ -53,11 +53,12 @@ def start_clean_ingest(
     checkpoint_dir: str,
     once: bool = True,
     fmt: str = "parquet",
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Append the clean rows of each landed file to the table at ``table_path``.
 
     With ``once`` the query processes every file present and stops
-    (``availableNow``); otherwise it keeps watching the folder.
+    (``availableNow``); otherwise it checks the folder every ``interval``.
     """
     clean = cleaning.clean_readings(reading_stream(spark, landing_dir, fmt))
     writer = (
@@ -67,7 +68,7 @@ def start_clean_ingest(
         .option("checkpointLocation", checkpoint_dir)
         .queryName("meters_clean_ingest")
     )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     return writer.start()
 
 

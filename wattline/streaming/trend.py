@@ -32,8 +32,9 @@ def start_daily_trend(
     checkpoint_dir: str,
     once: bool = True,
     fmt: str = "parquet",
+    interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Start the stateful daily-trend query over the landing folder."""
+    """Start the stateful daily-trend query; without ``once`` it polls every ``interval``."""
     readings = cleaning.trend_readings(reading_stream(spark, landing_dir, fmt))
     daily = trends.daily_trend(readings)
     writer = (
@@ -42,7 +43,7 @@ def start_daily_trend(
         .option("checkpointLocation", checkpoint_dir)
         .queryName("daily_trend_stream")
     )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     return writer.start()
 
 
