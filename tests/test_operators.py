@@ -317,3 +317,20 @@ def test_constant_feature_gets_zero(spark):
     fit = regression.fit_linear_model(spark.createDataFrame(rows))
     assert fit.coefficients[3] == 0.0
     assert fit.coefficients[0] == pytest.approx(2.0, abs=1e-8)
+
+
+def test_delivery_audit_counts(spark):
+    jan, feb = "meter_export_2025-01.csv", "meter_export_2025-02.csv"
+    t = ts(2025, 1, 5, 3)
+    rows = [
+        (1, 1, "A", "GAS", t, 1.0, "kWh", 2025, 1, jan, None),
+        (1, 1, "A", "GAS", t, 1.0, "kWh", 2025, 1, jan, None),  # exact repeat in the same file
+        (1, 1, "A", "GAS", t, 1.0, "kWh", 2025, 1, feb, None),  # resent, same value, late
+        (2, 1, "A", "GAS", t, 5.0, "kWh", 2025, 1, jan, None),
+        (2, 1, "A", "GAS", t, 6.0, "kWh", 2025, 1, feb, None),  # resent, corrected, late
+        (3, 1, "A", "GAS", ts(2025, 2, 1), 1.0, "kWh", 2025, 2, feb, None),
+    ]
+    out = {r["source_file"]: r for r in cleaning.delivery_audit(spark.createDataFrame(rows, schemas.METER_READINGS)).collect()}
+    assert (out[jan]["n_rows"], out[jan]["exact_repeats"], out[jan]["late_rows"]) == (3, 1, 0)
+    assert (out[feb]["resent_same"], out[feb]["resent_corrected"], out[feb]["late_rows"]) == (1, 1, 2)
+    assert out[None]["n_rows"] == 6

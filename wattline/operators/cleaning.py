@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.time import in_period, utc_date, utc_hour_of_day, utc_hour_start
@@ -133,3 +133,58 @@ def cleaning_audit(raw: DataFrame, keys: Sequence[str] = READING_KEY_COLUMNS) ->
             "missing_utility",
         )
     )
+
+
+def delivery_audit(raw: DataFrame) -> DataFrame:
+    """Per delivered file and in total: repeated, resent and late readings.
+
+    * ``exact_repeats``: extra copies of a row identical to another row of the
+      same file;
+    * ``resent_same`` / ``resent_corrected``: rows whose meter and time were
+      already delivered by an earlier file (by file name), with a value that
+      file delivered / with a different value;
+    * ``late_rows``: rows whose calendar month is before the month in the
+      file's name.
+
+    Each test shuffles on a near-unique key (all columns, or meter and time),
+    so no group holds more than a handful of rows, and both joins are left
+    joins on a distinct right side, so every row is counted once. The totals
+    come from one ``rollup`` over per-row flags.
+    """
+    key = ["meterid", "readingtime"]
+    copies = Window.partitionBy(*raw.columns).orderBy(F.lit(1))
+    rows = raw.withColumn("_copy", F.row_number().over(copies))
+
+    timed = raw.filter(F.col("meterid").isNotNull() & F.col("readingtime").isNotNull())
+    first = timed.groupBy(*key).agg(F.min("source_file").alias("_first_file"))
+    first_values = (
+        timed.join(first, key)
+        .filter(F.col("source_file") == F.col("_first_file"))
+        .select(
+            F.col("meterid").alias("_m"),
+            F.col("readingtime").alias("_t"),
+            F.col("readingvalue").alias("_v"),
+        )
+        .distinct()
+        .withColumn("_delivered", F.lit(True))
+    )
+    rows = rows.join(first, key, "left")
+    rows = rows.join(
+        first_values,
+        (F.col("meterid") == F.col("_m")) & (F.col("readingtime") == F.col("_t")) & F.col("readingvalue").eqNullSafe(F.col("_v")),
+        "left",
+    )
+    resent = F.coalesce(F.col("source_file") > F.col("_first_file"), F.lit(False))
+    same_value = F.coalesce(F.col("_delivered"), F.lit(False))
+
+    def month_in_name(group: int):
+        return F.regexp_extract(F.col("source_file"), r"(\d{4})-(\d{2})", group).try_cast("int")
+
+    file_month = month_in_name(1) * 12 + month_in_name(2)
+    return rows.rollup("source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("_copy") > 1).alias("exact_repeats"),
+        F.count_if(resent & same_value).alias("resent_same"),
+        F.count_if(resent & ~same_value).alias("resent_corrected"),
+        F.count_if(F.coalesce(F.col("year") * 12 + F.col("month") < file_month, F.lit(False))).alias("late_rows"),
+    )

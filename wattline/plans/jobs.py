@@ -127,6 +127,11 @@ def cleaning_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(_analysis(spark, input_dir).raw_readings)
 
 
+def duplicate_readings_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per delivered file: exact repeats, resends of earlier files' readings and late rows."""
+    return cleaning.delivery_audit(_analysis(spark, input_dir).raw_readings)
+
+
 def reading_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
     return enrichment.reading_timeline(_analysis(spark, input_dir).enriched)
 
