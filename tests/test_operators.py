@@ -334,3 +334,24 @@ def test_delivery_audit_counts(spark):
     assert (out[jan]["n_rows"], out[jan]["exact_repeats"], out[jan]["late_rows"]) == (3, 1, 0)
     assert (out[feb]["resent_same"], out[feb]["resent_corrected"], out[feb]["late_rows"]) == (1, 1, 2)
     assert out[None]["n_rows"] == 6
+
+
+# --- sources ----------------------------------------------------------------
+
+
+def test_csv_months_with_different_headers_align_by_name(spark, scratch):
+    import os
+
+    from wattline.sources.readers import read_meter_readings
+
+    # made-up monthly exports: the second file reorders columns and adds one
+    with open(os.path.join(scratch, "meter_export_2025-01.csv"), "w") as f:
+        f.write("meterid,siteid,sitename,utility,readingtime,readingvalue,readingunits,year,month,source_file\n")
+        f.write("1,10,Oak Hall,GAS,2025-01-02T03:00:00Z,1.5,therms,2025,1,meter_export_2025-01.csv\n")
+    with open(os.path.join(scratch, "meter_export_2025-03.csv"), "w") as f:
+        f.write("sitename,meterid,siteid,utility,readingvalue,readingtime,readingunits,year,month,source_file,meterlabel\n")
+        f.write('"Elm, North",2,20,STEAM,n/a,2025-03-01T00:00:00Z,lbs,2025,3,meter_export_2025-03.csv,main\n')
+    df = read_meter_readings(spark, [os.path.join(scratch, "meter_export_*.csv")], fmt="csv")
+    rows = sorted(df.collect(), key=lambda r: r["meterid"])
+    assert [(r["sitename"], r["readingvalue"], r["meterlabel"]) for r in rows] == [("Oak Hall", 1.5, None), ("Elm, North", None, "main")]
+    assert rows[0]["readingtime"].timestamp() == ts(2025, 1, 2, 3).timestamp()

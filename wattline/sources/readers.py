@@ -57,9 +57,28 @@ def read_parquet_raw(spark: SparkSession, path: str | Sequence[str]) -> DataFram
     return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
+def expand_paths(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
+    """Files matching each path or glob pattern, in name order."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files: list[str] = []
+    for pattern in patterns:
+        path = jvm.org.apache.hadoop.fs.Path(pattern)
+        statuses = path.getFileSystem(conf).globStatus(path) or []
+        matched = sorted(str(st.getPath().toString()) for st in statuses if st.isFile())
+        files.extend(matched if matched else [pattern])
+    return files
+
+
 def read_csv_raw(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """CSV files with a header, all columns text, aligned by name across files."""
-    frames = [spark.read.option("header", "true").option("inferSchema", "false").csv(p) for p in paths]
+    """CSV files with a header, all columns text, aligned by name across files.
+
+    Globs are expanded and each file is read on its own: read together, Spark
+    would apply the first file's header to every file by position.
+    """
+    frames = [
+        spark.read.option("header", "true").option("inferSchema", "false").csv(p) for p in expand_paths(spark, paths)
+    ]
     return union_months(frames)
 
 
