@@ -177,4 +177,17 @@ def test_merging_a_file_twice_changes_nothing(spark, odd, scratch):
     for name in reversed(files):
         assert merge.merge_file(spark, readings.filter(F.col("source_file") == name), name, contrib, table)
     assert not merge.merge_file(spark, readings.filter(F.col("source_file") == files[0]), files[0], contrib, table)
-    assert_same_rows(spark_result(spark.read.parquet(table)), duckdb_result(reference_sql("energy_trends"), odd))
+    assert_same_rows(spark_result(merge.read_daily_trend(spark, table)), duckdb_result(reference_sql("energy_trends"), odd))
+
+
+def test_merge_redone_after_a_stop_before_it_was_recorded(spark, odd, scratch):
+    readings = read_meter_readings(spark, InputPaths.in_folder(odd).readings)
+    contrib, table = os.path.join(scratch, "contrib"), os.path.join(scratch, "daily")
+    files = sorted(r[0] for r in readings.select("source_file").distinct().collect())
+    merge.merge_file(spark, readings.filter(F.col("source_file") == files[0]), files[0], contrib, table)
+    # A stop after the contribution of the second file was stored, before its days were rebuilt.
+    merge.file_contribution(readings.filter(F.col("source_file") == files[1]), files[1]).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("source_file").parquet(contrib)
+    got = merge.upsert_daily_trend(spark, readings, contrib, table)
+    assert_same_rows(spark_result(got), duckdb_result(reference_sql("energy_trends"), odd))

@@ -2,14 +2,16 @@
 
 A file's clean readings of the period are summed per (day, site, utility)
 and kept as that file's contribution, in a table partitioned by
-``source_file``. Writing a contribution replaces only its own partition, so
-merging the same file again changes nothing, and the set of partitions is
-the record of merged files: a repeated file is skipped. The daily trend is
-then rebuilt by adding up the contributions per key, which updates every day
-a late or resent reading touched and leaves other rows as they were.
-
-Every step rewrites whole outputs from inputs that are never modified in the
-same step, so a merge stopped at any point can simply be run again.
+``source_file``. The daily trend is stored partitioned by its UTC day
+(``day_key``); merging a file rebuilds only the days its contribution
+touches, by adding up all contributions of those days, and replaces just
+those partitions. Late and resent readings therefore update the days they
+fall in, and every other row stays as it was.
+
+Each step rewrites whole outputs from inputs it does not modify, and a file
+is recorded as merged only after its days are rewritten. A merge stopped at
+any point is simply redone on the next run, and merging a recorded file again
+changes nothing.
 """
 
 from __future__ import annotations
@@ -17,42 +19,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.functions.time import utc_date
 from wattline.operators import cleaning, trends
 
 KEY = ("day", "sitename", "utility")
+DAY_KEY = "day_key"
+
+
+def _log_path(contributions_path: str) -> str:
+    # Folders starting with "_" are skipped when the contributions are read.
+    return f"{contributions_path}/_merged_files"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def merged_files(spark: SparkSession, contributions_path: str) -> set[str]:
-    """Names of the files already merged: the partitions of the contribution table."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(contributions_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    """Names of the files whose merge completed."""
+    log = _log_path(contributions_path)
+    if not _exists(spark, log):
         return set()
-    stored = spark.read.parquet(contributions_path).select("source_file").distinct()
-    return {r["source_file"] for r in stored.collect()}
+    return {r["source_file"] for r in spark.read.parquet(log).select("source_file").distinct().collect()}
 
 
 def file_contribution(file_readings: DataFrame, file_name: str) -> DataFrame:
     """One file's usage per (day, site, utility) over its clean readings of the period."""
     daily = trends.daily_trend(cleaning.trend_readings(file_readings))
-    return daily.withColumn("source_file", F.lit(file_name))
+    return daily.withColumns({DAY_KEY: utc_date(F.col("day")).cast("string"), "source_file": F.lit(file_name)})
 
 
-def rebuild_daily_trend(contributions: DataFrame) -> DataFrame:
-    """The daily trend as the sum of all merged contributions per key."""
-    return contributions.groupBy(*KEY).agg(
+def rebuild_days(contributions: DataFrame) -> DataFrame:
+    """Daily trend rows as the sum of the given contributions per key."""
+    return contributions.groupBy(*KEY, DAY_KEY).agg(
         F.sum("total_usage").alias("total_usage"), F.sum("n_readings").alias("n_readings")
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+def read_daily_trend(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored daily trend without its partition column."""
+    return spark.read.parquet(table_path).drop(DAY_KEY)
 
 
-def add_contribution(spark: SparkSession, file_readings: DataFrame, file_name: str, contributions_path: str) -> bool:
-    """Store one file's contribution; returns False when it was merged before."""
+def merge_file(
+    spark: SparkSession,
+    file_readings: DataFrame,
+    file_name: str,
+    contributions_path: str,
+    table_path: str,
+) -> bool:
+    """Merge one delivered file; returns False when it was merged before."""
     if file_name in merged_files(spark, contributions_path):
         return False
     (
@@ -62,40 +79,30 @@ def add_contribution(spark: SparkSession, file_readings: DataFrame, file_name: s
         .partitionBy("source_file")
         .parquet(contributions_path)
     )
+    contributions = spark.read.parquet(contributions_path)
+    touched = contributions.filter(F.col("source_file") == file_name).select(DAY_KEY).distinct()
+    (
+        rebuild_days(contributions.join(F.broadcast(touched), DAY_KEY, "left_semi"))
+        .select(*KEY, "total_usage", "n_readings", DAY_KEY)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DAY_KEY)
+        .parquet(table_path)
+    )
+    spark.createDataFrame([(file_name,)], "source_file string").write.mode("append").parquet(
+        _log_path(contributions_path)
+    )
     return True
 
 
-def merge_file(
-    spark: SparkSession,
-    file_readings: DataFrame,
-    file_name: str,
-    contributions_path: str,
-    table_path: str,
-) -> bool:
-    """Merge one delivered file into the daily trend; returns False if it was merged before.
-
-    The trend is rebuilt when the file is new, and also when the trend table is
-    missing, which covers a previous run stopped between the two writes.
-    """
-    added = add_contribution(spark, file_readings, file_name, contributions_path)
-    if added or not _exists(spark, table_path):
-        rebuild_daily_trend(spark.read.parquet(contributions_path)).write.mode("overwrite").parquet(table_path)
-    return added
-
-
 def upsert_daily_trend(
     spark: SparkSession,
     readings: DataFrame,
     contributions_path: str,
     table_path: str,
 ) -> DataFrame:
-    """Merge every delivered file of ``readings`` in turn; returns the stored trend.
-
-    Contributions of all new files are stored first and the trend is rebuilt
-    once at the end, so a run stopped anywhere is completed by running again.
-    """
+    """Merge every delivered file of ``readings`` in turn; returns the stored trend."""
     files = [r["source_file"] for r in readings.select("source_file").distinct().orderBy("source_file").collect()]
     for name in files:
-        add_contribution(spark, readings.filter(F.col("source_file") == name), name, contributions_path)
-    rebuild_daily_trend(spark.read.parquet(contributions_path)).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+        merge_file(spark, readings.filter(F.col("source_file") == name), name, contributions_path, table_path)
+    return read_daily_trend(spark, table_path)
