@@ -65,12 +65,6 @@ def building_key_index(buildings: DataFrame, strict: bool = False) -> DataFrame:
     return keyed.withColumn("match_key", F.explode(keys)).filter(F.col("match_key").isNotNull())
 
 
-def match_buildings(readings_keyed: DataFrame, index: DataFrame) -> DataFrame:
-    """Left join: each reading once per matching building record, or once with nulls."""
-    joined = readings_keyed.join(index, readings_keyed["site_name_key"] == index["match_key"], "left")
-    return joined.drop("match_key")
-
-
 def prepare_weather(raw: DataFrame) -> DataFrame:
     """Weather keyed by the hour of its observation, renamed for the join."""
     return (
@@ -98,6 +92,24 @@ def site_index(sites: DataFrame, buildings: DataFrame, strict: bool = False) ->
     return keyed.join(index, keyed["site_name_key"] == index["match_key"], "left").drop("match_key")
 
 
+def match_buildings(
+    readings: DataFrame,
+    buildings: DataFrame,
+    strict: bool = False,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    sites: DataFrame | None = None,
+) -> DataFrame:
+    """Each reading once per building record its site name matches, or once with nulls.
+
+    The match is resolved on the distinct site names (``sites``, or those of
+    ``readings``) and joined back on the exact name, so the rows are those of
+    a left join on "site key equals any of the record's keys".
+    """
+    names = sites if sites is not None else readings.select("sitename")
+    index = broadcast_if_small(materialize(site_index(names, buildings, strict)), broadcast_rows)
+    return readings.join(index, "sitename", "left")
+
+
 def enrich_readings(
     raw_readings: DataFrame,
     buildings: DataFrame,
@@ -123,10 +135,9 @@ def enrich_readings(
     """
     period = filter_period(raw_readings, "readingtime", start, end)
     readings = standardize_readings(period)
-    names = sites if sites is not None else period.select("sitename")
-    index = broadcast_if_small(materialize(site_index(names, buildings, strict)), broadcast_rows)
+    matched = match_buildings(readings, buildings, strict, broadcast_rows, sites if sites is not None else period)
     hours = broadcast_if_small(prepare_weather(weather), broadcast_rows)
-    enriched = attach_weather(readings.join(index, "sitename", "left"), hours)
+    enriched = attach_weather(matched, hours)
     return enriched.select(*ENRICHED_COLUMNS)
 
 

@@ -9,7 +9,6 @@ from the raw inputs.
 
 from __future__ import annotations
 
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,5 +49,3 @@ class TableStore:
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hadoop_path)
-
-
