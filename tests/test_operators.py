@@ -355,3 +355,16 @@ def test_csv_months_with_different_headers_align_by_name(spark, scratch):
     rows = sorted(df.collect(), key=lambda r: r["meterid"])
     assert [(r["sitename"], r["readingvalue"], r["meterlabel"]) for r in rows] == [("Oak Hall", 1.5, None), ("Elm, North", None, "main")]
     assert rows[0]["readingtime"].timestamp() == ts(2025, 1, 2, 3).timestamp()
+
+
+def test_unique_keeps_one_record_and_one_weather_row(spark):
+    r = readings(spark, [("OAK", "GAS", ts(2025, 1, 2, 10, 5), 1.0)])
+    b = buildings(
+        spark,
+        [("Oak Hall", None, "Oak", "100", "Main", 1.0, 2.0), ("Oak Annex", None, "Oak", "50", "Main", 1.0, 2.0)],
+    )
+    obs = (ts(2025, 1, 2, 10, 0), 5.0, 50.0, 3.0, 0.0, 1.0, 10.0, 40.0, -83.0, "w")
+    w = spark.createDataFrame([obs, obs], schemas.WEATHER_HOURLY)
+    assert enrichment.enrich_readings(r, b, w).count() == 4
+    rows = enrichment.enrich_readings(r, b, w, unique=True).collect()
+    assert [(x["buildingname"], x["temperature_2m"]) for x in rows] == [("Oak Hall", 5.0)]

@@ -65,15 +65,24 @@ def building_key_index(buildings: DataFrame, strict: bool = False) -> DataFrame:
     return keyed.withColumn("match_key", F.explode(keys)).filter(F.col("match_key").isNotNull())
 
 
-def prepare_weather(raw: DataFrame) -> DataFrame:
-    """Weather keyed by the hour of its observation, renamed for the join."""
-    return (
+def prepare_weather(raw: DataFrame, unique: bool = False) -> DataFrame:
+    """Weather keyed by the hour of its observation, renamed for the join.
+
+    With ``unique`` each hour keeps one observation (the latest, then the
+    greatest measures), so an hour delivered twice no longer doubles readings.
+    """
+    hourly = (
         raw.withColumnsRenamed(
             {"date": "weather_ts", "latitude": "weather_latitude", "longitude": "weather_longitude"}
         )
         .withColumn("hour_ts", utc_hour_start(F.col("weather_ts")))
         .drop("partition_0")
     )
+    if not unique:
+        return hourly
+    fields = [c for c in hourly.columns if c != "hour_ts"]
+    best = hourly.groupBy("hour_ts").agg(F.max(F.struct(*fields)).alias("_w"))
+    return best.select(*[F.col(f"_w.{c}").alias(c) for c in fields], "hour_ts")
 
 
 def attach_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
@@ -81,15 +90,22 @@ def attach_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
     return readings.join(weather, "hour_ts", "left")
 
 
-def site_index(sites: DataFrame, buildings: DataFrame, strict: bool = False) -> DataFrame:
+def site_index(sites: DataFrame, buildings: DataFrame, strict: bool = False, unique: bool = False) -> DataFrame:
     """Each distinct site name with its key and every building record it matches.
 
     A site without a match keeps one row with null building columns. Keys are
-    computed once per site name here rather than once per reading.
+    computed once per site name here rather than once per reading. With
+    ``unique`` a site keeps only its greatest matching record (by name, then
+    the other columns), so a shared alias no longer doubles its readings.
     """
     keyed = add_site_key(sites.select("sitename").distinct(), strict)
     index = building_key_index(buildings, strict)
-    return keyed.join(index, keyed["site_name_key"] == index["match_key"], "left").drop("match_key")
+    matched = keyed.join(index, keyed["site_name_key"] == index["match_key"], "left").drop("match_key")
+    if not unique:
+        return matched
+    record = [*BUILDING_COLUMNS, *BUILDING_KEY_COLUMNS]
+    best = matched.groupBy("sitename", "site_name_key").agg(F.max(F.struct(*record)).alias("_r"))
+    return best.select("sitename", "site_name_key", *[F.col(f"_r.{c}").alias(c) for c in record])
 
 
 def match_buildings(
@@ -98,6 +114,7 @@ def match_buildings(
     strict: bool = False,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     sites: DataFrame | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Each reading once per building record its site name matches, or once with nulls.
 
@@ -106,7 +123,7 @@ def match_buildings(
     a left join on "site key equals any of the record's keys".
     """
     names = sites if sites is not None else readings.select("sitename")
-    index = broadcast_if_small(materialize(site_index(names, buildings, strict)), broadcast_rows)
+    index = broadcast_if_small(materialize(site_index(names, buildings, strict, unique)), broadcast_rows)
     return readings.join(index, "sitename", "left")
 
 
@@ -119,11 +136,14 @@ def enrich_readings(
     strict: bool = False,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     sites: DataFrame | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Readings of the period matched to building records and to weather.
 
     ``sites`` may pass the distinct site names of the period when they are
-    already at hand; otherwise they are aggregated from the readings.
+    already at hand; otherwise they are aggregated from the readings. By
+    default every matching record and weather row yields a row; ``unique``
+    keeps one of each per reading.
 
     The name match is resolved per distinct site name (a small table) and the
     readings are joined to it on the exact site name, so no reading pays for
@@ -135,8 +155,10 @@ def enrich_readings(
     """
     period = filter_period(raw_readings, "readingtime", start, end)
     readings = standardize_readings(period)
-    matched = match_buildings(readings, buildings, strict, broadcast_rows, sites if sites is not None else period)
-    hours = broadcast_if_small(prepare_weather(weather), broadcast_rows)
+    matched = match_buildings(
+        readings, buildings, strict, broadcast_rows, sites if sites is not None else period, unique
+    )
+    hours = broadcast_if_small(prepare_weather(weather, unique), broadcast_rows)
     enriched = attach_weather(matched, hours)
     return enriched.select(*ENRICHED_COLUMNS)
 
