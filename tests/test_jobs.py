@@ -191,3 +191,42 @@ def test_merge_redone_after_a_stop_before_it_was_recorded(spark, odd, scratch):
     ).partitionBy("source_file").parquet(contrib)
     got = merge.upsert_daily_trend(spark, readings, contrib, table)
     assert_same_rows(spark_result(got), duckdb_result(reference_sql("energy_trends"), odd))
+
+
+def test_model_reports_equal_a_recomputation_from_the_predictions(spark, sf001):
+    from wattline.operators import insights, reports
+
+    a = EnergyAnalysis.from_folder(spark, sf001)
+    pred = a.predictions.toPandas()
+    by_site = pred.groupby("sitename").agg(
+        n_rows=("prediction", "size"),
+        avg_actual=("energy_per_sqm", "mean"),
+        avg_predicted=("prediction", "mean"),
+        mae=("abs_error", "mean"),
+        mse=("squared_error", "mean"),
+    )
+    got = {r["sitename"]: r for r in a.building_errors.collect()}
+    assert set(got) == set(by_site.index)
+    for site, want in by_site.iterrows():
+        row = got[site]
+        assert row["n_rows"] == want["n_rows"]
+        assert row["mae"] == pytest.approx(want["mae"], rel=1e-9, abs=1e-12)
+        assert row["rmse"] == pytest.approx(np.sqrt(want["mse"]), rel=1e-9, abs=1e-12)
+
+    by_day = pred.groupby("day")["abs_error"].mean()
+    days = {r["day"]: r["avg_abs_error"] for r in a.daily_errors.collect()}
+    assert len(days) == len(by_day)
+    assert sorted(days.values()) == pytest.approx(sorted(by_day.values), rel=1e-9)
+
+    for width, frame in ((10, a.error_distribution), (2, regression.error_histogram(a.predictions, 2, "error_bucket"))):
+        want = (np.floor(pred["abs_error"] / width) * width).astype("int64").value_counts().sort_index()
+        got_hist = [tuple(r) for r in frame.collect()]
+        assert got_hist == list(zip(want.index.tolist(), want.values.tolist()))
+
+    accuracy = {r["sitename"]: r["accuracy_pct"] for r in reports.model_accuracy(a.building_errors, 1000).collect()}
+    for site, want in by_site.iterrows():
+        if want["avg_actual"] != 0:
+            assert accuracy[site] == pytest.approx(round(100 * (1 - want["mae"] / want["avg_actual"]), 1), abs=0.051)
+
+    under = {r["sitename"] for r in insights.underpredicted_sites(a.building_errors).collect()}
+    assert under == set(by_site.index[by_site["avg_actual"] > 1.5 * by_site["avg_predicted"]])
