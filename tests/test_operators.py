@@ -368,3 +368,14 @@ def test_unique_keeps_one_record_and_one_weather_row(spark):
     assert enrichment.enrich_readings(r, b, w).count() == 4
     rows = enrichment.enrich_readings(r, b, w, unique=True).collect()
     assert [(x["buildingname"], x["temperature_2m"]) for x in rows] == [("Oak Hall", 5.0)]
+
+
+def test_command_line_runs_a_query(spark, scratch, data_root):
+    import os
+
+    from wattline.cli import main, query_names
+
+    assert "top_inefficient_buildings" in query_names()
+    out = os.path.join(scratch, "top")
+    assert main(["query", "top_inefficient_buildings", "--input", os.path.join(data_root, "sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 10
