@@ -41,6 +41,8 @@ class EnergyAnalysis:
         train_fraction: float = 0.8,
         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
         pareto_buckets: int = 64,
+        strict_names: bool = False,
+        unique_matches: bool = False,
     ):
         self.spark = spark
         self.inputs = inputs
@@ -50,6 +52,10 @@ class EnergyAnalysis:
         self.train_fraction = train_fraction
         self.broadcast_rows = broadcast_rows
         self.pareto_buckets = pareto_buckets
+        # strict_names: trim keys again and never match blank names;
+        # unique_matches: one building record per site, one weather row per hour.
+        self.strict_names = strict_names
+        self.unique_matches = unique_matches
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> EnergyAnalysis:
@@ -96,14 +102,16 @@ class EnergyAnalysis:
             self.weather,
             self.start,
             self.end,
+            strict=self.strict_names,
             broadcast_rows=self.broadcast_rows,
             sites=self.period_sites,
+            unique=self.unique_matches,
         )
 
     @cached_property
     def site_matches(self) -> DataFrame:
         """Site names of the period with each building record they match."""
-        return enrichment.site_building_matches(self.period_sites, self.buildings)
+        return enrichment.site_building_matches(self.period_sites, self.buildings, self.strict_names)
 
     @cached_property
     def dimension(self) -> DataFrame:
