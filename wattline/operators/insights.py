@@ -221,6 +221,28 @@ def baseline_alerts(readings: DataFrame, baselines: DataFrame, factor: float = 1
     )
 
 
+def metering_coverage(readings: DataFrame, start: str, end: str) -> DataFrame:
+    """Per site: meters, hours of the period with at least one reading, and coverage.
+
+    ``readings`` are clean readings of the period ``[start, end)``. A site is
+    complete when every hour of the period has a reading from one of its
+    meters. Hours are counted per site after a map-side distinct of (site,
+    hour), so a site holding many of the readings adds one row per hour.
+    """
+    hours_in_period = (F.unix_seconds(F.lit(end).cast("timestamp")) - F.unix_seconds(F.lit(start).cast("timestamp"))) / 3600
+    per_site = readings.groupBy("sitename").agg(
+        F.count_distinct("meterid").alias("n_meters"),
+        F.count_distinct(utc_hour_start(F.col("readingtime"))).alias("hours_with_readings"),
+    )
+    return (
+        per_site.withColumn("hours_in_period", hours_in_period.cast("long"))
+        .withColumn("coverage_pct", F.lit(100.0) * F.col("hours_with_readings") / F.col("hours_in_period"))
+        .withColumn("complete", F.col("hours_with_readings") == F.col("hours_in_period"))
+        .select("sitename", "n_meters", "hours_in_period", "hours_with_readings", "coverage_pct", "complete")
+        .orderBy(F.col("coverage_pct").desc(), "sitename")
+    )
+
+
 def seasonal_swing(totals: DataFrame) -> DataFrame:
     """Peak and lowest month of usage and the gap, in units and percent."""
     return totals.agg(

@@ -410,6 +410,12 @@ def baseline_alerts(spark: SparkSession, input_dir: str, factor: float = 1.5) ->
     return insights.baseline_alerts(a.trend_input, baselines, factor)
 
 
+def metering_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per site: share of the period's hours with at least one clean reading."""
+    a = _analysis(spark, input_dir)
+    return insights.metering_coverage(a.trend_input, a.start, a.end)
+
+
 def seasonal_swing(spark: SparkSession, input_dir: str) -> DataFrame:
     return insights.seasonal_swing(reports.monthly_totals(_analysis(spark, input_dir).monthly))
 
