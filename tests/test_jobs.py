@@ -230,3 +230,26 @@ def test_model_reports_equal_a_recomputation_from_the_predictions(spark, sf001):
 
     under = {r["sitename"] for r in insights.underpredicted_sites(a.building_errors).collect()}
     assert under == set(by_site.index[by_site["avg_actual"] > 1.5 * by_site["avg_predicted"]])
+
+
+def test_trend_grains_have_equal_totals(spark, odd):
+    a = EnergyAnalysis.from_folder(spark, odd)
+    daily = a.daily.agg(F.sum("total_usage"), F.sum("n_readings")).first()
+    monthly = a.monthly.agg(F.sum("total_usage"), F.sum("n_readings")).first()
+    hourly = a.hourly.agg(F.sum("total_energy")).first()
+    assert daily[1] == monthly[1]
+    assert daily[0] == pytest.approx(monthly[0], rel=1e-12)
+    assert daily[0] == pytest.approx(hourly[0], rel=1e-12)
+
+
+@pytest.mark.parametrize("name", ["pareto_cumulative", "rank_tiers", "building_summary", "intensity_spread"])
+def test_results_do_not_depend_on_partitioning(spark, sf001, name):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(spark_result(getattr(jobs, name)(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(results[0], results[1], rel=1e-9)
