@@ -33,11 +33,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage for the jobs that reuse it.
 
-    Uses a reliable checkpoint into the session's checkpoint folder, so a lost
+    Uses a reliable checkpoint into the session's checkpoint folder (the
+    context's, or the one named by ``spark.checkpoint.dir``), so a lost
     executor reads the saved files instead of recomputing the whole plan.
     When the session names no checkpoint folder the rows are persisted
     (memory, spilling to disk) instead.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+    if sc.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
