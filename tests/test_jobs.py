@@ -159,7 +159,7 @@ def test_stream_daily_trend_stopped_mid_stream_resumes(spark, odd, scratch):
         time.sleep(0.2)
     q.stop()
     trend.start_daily_trend(spark, landing, table, ckpt).awaitTermination()
-    assert_same_rows(spark_result(spark.read.parquet(table)), duckdb_result(reference_sql("energy_trends"), odd))
+    assert_same_rows(spark_result(merge.read_daily_trend(spark, table)), duckdb_result(reference_sql("energy_trends"), odd))
 
 
 def test_stream_alerts_equal_batch_alerts(spark, odd, scratch):
@@ -186,9 +186,7 @@ def test_merge_redone_after_a_stop_before_it_was_recorded(spark, odd, scratch):
     files = sorted(r[0] for r in readings.select("source_file").distinct().collect())
     merge.merge_file(spark, readings.filter(F.col("source_file") == files[0]), files[0], contrib, table)
     # A stop after the contribution of the second file was stored, before its days were rebuilt.
-    merge.file_contribution(readings.filter(F.col("source_file") == files[1]), files[1]).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("source_file").parquet(contrib)
+    merge.store_contribution(readings.filter(F.col("source_file") == files[1]), files[1], contrib)
     got = merge.upsert_daily_trend(spark, readings, contrib, table)
     assert_same_rows(spark_result(got), duckdb_result(reference_sql("energy_trends"), odd))
 

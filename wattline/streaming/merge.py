@@ -1,12 +1,13 @@
 """Merging each newly delivered monthly file into the stored daily trend.
 
 A file's clean readings of the period are summed per (day, site, utility)
-and kept as that file's contribution, in a table partitioned by
-``source_file``. The daily trend is stored partitioned by its UTC day
-(``day_key``); merging a file rebuilds only the days its contribution
-touches, by adding up all contributions of those days, and replaces just
-those partitions. Late and resent readings therefore update the days they
-fall in, and every other row stays as it was.
+and kept as that file's contribution, in a table partitioned by UTC day
+(``day_key``) and ``source_file``. The daily trend is stored partitioned by
+``day_key``; merging a file rebuilds only the days its contribution touches,
+by adding up the contributions of those days (partition pruning reads no
+other day), and replaces just those partitions. Late and resent readings
+therefore update the days they fall in, and every other row stays as it was.
+The streaming trend runs the same merge on every micro-batch.
 
 Each step rewrites whole outputs from inputs it does not modify, and a file
 is recorded as merged only after its days are rewritten. A merge stopped at
@@ -50,6 +51,27 @@ def file_contribution(file_readings: DataFrame, file_name: str) -> DataFrame:
     return daily.withColumns({DAY_KEY: utc_date(F.col("day")).cast("string"), "source_file": F.lit(file_name)})
 
 
+def store_contribution(file_readings: DataFrame, file_name: str, contributions_path: str) -> None:
+    """Write (or rewrite) one file's contribution; other files' partitions stay.
+
+    Rows are grouped by day before writing, so each day gets one file rather
+    than one per task.
+    """
+    (
+        file_contribution(file_readings, file_name)
+        .repartition(DAY_KEY)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DAY_KEY, "source_file")
+        .parquet(contributions_path)
+    )
+
+
+def read_contributions(spark: SparkSession, contributions_path: str) -> DataFrame:
+    """All stored contributions, with the day key as text."""
+    return spark.read.parquet(contributions_path).withColumn(DAY_KEY, F.col(DAY_KEY).cast("string"))
+
+
 def rebuild_days(contributions: DataFrame) -> DataFrame:
     """Daily trend rows as the sum of the given contributions per key."""
     return contributions.groupBy(*KEY, DAY_KEY).agg(
@@ -59,6 +81,9 @@ def rebuild_days(contributions: DataFrame) -> DataFrame:
 
 def read_daily_trend(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored daily trend without its partition column."""
+    if not _exists(spark, table_path):
+        schema = "day timestamp, sitename string, utility string, total_usage double, n_readings bigint"
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(table_path).drop(DAY_KEY)
 
 
@@ -72,18 +97,16 @@ def merge_file(
     """Merge one delivered file; returns False when it was merged before."""
     if file_name in merged_files(spark, contributions_path):
         return False
+    store_contribution(file_readings, file_name, contributions_path)
+    contributions = read_contributions(spark, contributions_path)
+    # At most one value per day of the period, so the list is small.
+    touched = [
+        r[DAY_KEY] for r in contributions.filter(F.col("source_file") == file_name).select(DAY_KEY).distinct().collect()
+    ]
     (
-        file_contribution(file_readings, file_name)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(contributions_path)
-    )
-    contributions = spark.read.parquet(contributions_path)
-    touched = contributions.filter(F.col("source_file") == file_name).select(DAY_KEY).distinct()
-    (
-        rebuild_days(contributions.join(F.broadcast(touched), DAY_KEY, "left_semi"))
+        rebuild_days(contributions.filter(F.col(DAY_KEY).isin(touched)))
         .select(*KEY, "total_usage", "n_readings", DAY_KEY)
+        .repartition(DAY_KEY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_KEY)

@@ -1,12 +1,13 @@
 """The daily usage trend kept current from the reading stream.
 
-The running totals per (day, site, utility) live in Spark's state store. No
-watermark is set, so a reading that arrives months late still updates its
-day; the state holds one row per key, which grows with sites and days, not
-with readings. Each micro-batch emits the complete trend from state and
-replaces the stored table. A batch that stops half-way is replayed from the
-checkpointed state on restart, so the table always ends equal to a batch run
-over the same readings, never double-counted.
+Every micro-batch of clean readings is merged into the stored trend like a
+delivered file (``merge.merge_file``), under the name of its batch: its usage
+per (day, site, utility) is stored as a contribution, and only the days it
+touches are rebuilt from the contributions and replaced. No watermark is
+involved, so a reading that arrives months late still updates its day.
+Progress lives in the checkpoint and the running totals in the contribution
+table; a batch replayed after a stop either finds itself recorded and is
+skipped, or is merged again from the same rows, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wattline.operators import cleaning, trends
+from wattline.streaming import merge
 from wattline.streaming.ingest import reading_stream
 
 
-def _replace_table(table_path: str):
+def _merge_batches(contributions_path: str, table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        merge.merge_file(batch.sparkSession, batch, f"batch-{batch_id:012d}", contributions_path, table_path)
 
     return write
 
@@ -34,13 +35,14 @@ def start_daily_trend(
     fmt: str = "parquet",
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Start the stateful daily-trend query; without ``once`` it polls every ``interval``."""
-    readings = cleaning.trend_readings(reading_stream(spark, landing_dir, fmt))
-    daily = trends.daily_trend(readings)
+    """Start the daily-trend query; without ``once`` it polls every ``interval``.
+
+    Contributions are kept next to the checkpoint, in ``<checkpoint_dir>/contributions``.
+    """
     writer = (
-        daily.writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(table_path))
-        .option("checkpointLocation", checkpoint_dir)
+        reading_stream(spark, landing_dir, fmt)
+        .writeStream.foreachBatch(_merge_batches(f"{checkpoint_dir}/contributions", table_path))
+        .option("checkpointLocation", f"{checkpoint_dir}/progress")
         .queryName("daily_trend_stream")
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
@@ -50,4 +52,4 @@ def start_daily_trend(
 def stream_daily_trend(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str) -> DataFrame:
     """Process every landed file, then return the stored daily trend."""
     start_daily_trend(spark, landing_dir, table_path, checkpoint_dir, once=True).awaitTermination()
-    return spark.read.parquet(table_path)
+    return merge.read_daily_trend(spark, table_path)
