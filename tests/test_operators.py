@@ -379,3 +379,43 @@ def test_command_line_runs_a_query(spark, scratch, data_root):
     out = os.path.join(scratch, "top")
     assert main(["query", "top_inefficient_buildings", "--input", os.path.join(data_root, "sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_exports_quote_text_keep_nulls_and_write_utc(spark, scratch):
+    import glob
+    import json
+    import os
+
+    from wattline.sources.export import export_table, read_export
+
+    # made-up rows with awkward text for the test
+    df = spark.createDataFrame(
+        [("Hall, North", 'The "Annex"', ts(2025, 1, 2, 3, 4, 5), 1.5), (None, "plain", None, None)],
+        "sitename string, note string, day timestamp, value double",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        for fmt in ("csv", "json"):
+            path = os.path.join(scratch, fmt)
+            export_table(df, path, fmt)
+            assert sorted(map(tuple, read_export(df, path, fmt).collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    csv_text = "".join(open(f).read() for f in glob.glob(os.path.join(scratch, "csv", "part-*")))
+    assert '"Hall, North"' in csv_text and '"The ""Annex"""' in csv_text and "2025-01-02T03:04:05.000Z" in csv_text
+    lines = [json.loads(x) for f in glob.glob(os.path.join(scratch, "json", "part-*")) for x in open(f) if x.strip()]
+    assert {"sitename": "Hall, North", "note": 'The "Annex"', "day": "2025-01-02T03:04:05.000Z", "value": 1.5} in lines
+
+
+def test_exact_percentiles_match_the_sketch_on_small_groups(spark):
+    from wattline.operators import summaries
+
+    rows = [(ts(2025, 1, 1 + i % 28), f"s{i % 3}", "GAS", 1.0, 1, 10.0, "C", float(i)) for i in range(90)]
+    daily_eff = spark.createDataFrame(
+        rows,
+        "day timestamp, sitename string, utility string, total_usage double, n_readings long, square_meters double, campusname string, energy_per_sqm double",
+    )
+    approx = {r["sitename"]: r["p95_energy_per_sqm"] for r in summaries.building_summary(daily_eff).collect()}
+    exact = {r["sitename"]: r["p95_energy_per_sqm"] for r in summaries.building_summary(daily_eff, exact=True).collect()}
+    assert approx == exact
