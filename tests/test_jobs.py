@@ -251,3 +251,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(results[0], results[1], rel=1e-9)
+
+
+def test_shuffled_join_beyond_the_broadcast_bound_gives_the_same_rows(spark, odd):
+    broadcast = EnergyAnalysis.from_folder(spark, odd)
+    shuffled = EnergyAnalysis.from_folder(spark, odd, broadcast_rows=0)
+    plan = shuffled.enriched._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert_same_rows(spark_result(shuffled.enriched), spark_result(broadcast.enriched))
