@@ -11,9 +11,9 @@ Hot groups stay bounded:
 * Documents with equal sets collapse to one representative first.
 * Within a band, members are compared with the band's smallest id, not with
   each other. Members that match it are in its group, whatever else they match.
-* A member that does not match may still match another one. The Jaccard
-  distance is a metric, so only pairs whose distances to the smallest id
-  differ by no more than the allowed distance are compared.
+* A member that does not match may still match another one. Those are compared
+  through their differences from the smallest id, inside a join that Spark can
+  split over tasks and that gives out only confirmed links.
 """
 
 from __future__ import annotations
@@ -88,26 +88,29 @@ def _sketches(width: int, rows: int):
     return sketch
 
 
-def _overlaps(width: int):
-    """Sizes of intersection and union for rows that hold both texts of a pair."""
+_MEASURES = "a long, b long, size_a long, size_b long, shared long, lost array<long>, gained array<long>"
+
+
+def _compare(width: int):
+    """Exact overlap of the two texts in each row, and the shingles by which the second differs."""
+
+    def shingles(texts: pa.Array) -> np.ndarray:
+        return shingle_set(word_hashes(*text_bytes(texts))[0], width)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_id, last_set = None, None
+        last_id, first = None, None
         for batch in batches:
-            ids, shared, joint = batch.column("a").to_pylist(), [], []
-            for i, a in enumerate(ids):
-                texts = pa.concat_arrays([batch.column("text_a").slice(i, 1), batch.column("text_b").slice(i, 1)])
+            rows = []
+            for i, (a, b) in enumerate(zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True)):
                 if a != last_id:
-                    data, bounds = text_bytes(texts.slice(0, 1))
-                    last_id, last_set = a, shingle_set(word_hashes(data, bounds)[0], width)
-                data, bounds = text_bytes(texts.slice(1, 1))
-                other = shingle_set(word_hashes(data, bounds)[0], width)
-                both = len(np.intersect1d(last_set, other, assume_unique=True))
-                shared.append(both)
-                joint.append(len(last_set) + len(other) - both)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), pa.array(joint, pa.int64())], ["a", "b", "shared", "joint"]
-            )
+                    last_id, first = a, shingles(batch.column("text_a").slice(i, 1))
+                second = shingles(batch.column("text_b").slice(i, 1))
+                lost = first[~np.isin(first, second, assume_unique=True)]
+                gained = second[~np.isin(second, first, assume_unique=True)]
+                rows.append((a, b, len(first), len(second), len(first) - len(lost), lost.view(np.int64), gained.view(np.int64)))
+            columns = zip(*rows, strict=True) if rows else [[]] * 7
+            types = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [f.split()[0] for f in _MEASURES.split(", ")])
 
     return compare
 
@@ -116,10 +119,35 @@ def _measure(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Exact overlap of each pair (a, b) of document ids."""
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return store_stage(
-        pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b")
-        .mapInArrow(_overlaps(width), "a long, b long, shared long, joint long")
+    both = pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b")
+    return store_stage(both.mapInArrow(_compare(width), _MEASURES), "measured")
+
+
+def _linked(shared, size_a, size_b, percent: int):
+    return shared * 100 >= (size_a + size_b - shared) * percent
+
+
+def _links_between_members(measured: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links among documents compared with the same smallest id ``a``, where one of them did not match it.
+
+    What two documents share follows from what each shares with ``a`` and from
+    the shingles by which each differs from ``a``. The join therefore compares
+    exactly, gives out links only, and first rules out most pairs by sizes.
+    """
+    placed = measured.join(groups, F.col("b") == F.col("node"), "left").select(
+        "a", "b", "size_a", "size_b", "shared", "lost", "gained", F.coalesce("component", "b").alias("root")
+    )
+    apart = placed.where(~_linked(F.col("shared"), F.col("size_a"), F.col("size_b"), percent))
+    x = apart.select("a", *(F.col(c).alias(f"x_{c}") for c in ("b", "size_b", "shared", "lost", "gained", "root")))
+    base = F.col("shared") + F.col("x_shared") - F.col("size_a")
+    most = base + F.least(F.size("lost"), F.size("x_lost")) + F.least(F.size("gained"), F.size("x_gained"))
+    exact = base + F.size(F.array_intersect("lost", "x_lost")) + F.size(F.array_intersect("gained", "x_gained"))
+    links = placed.join(x, "a").where(
+        (F.col("root") != F.col("x_root"))
+        & _linked(most, F.col("size_b"), F.col("x_size_b"), percent)
+        & _linked(exact, F.col("size_b"), F.col("x_size_b"), percent)
     )
+    return store_stage(links.select(F.col("b").alias("a"), F.col("x_b").alias("b")), "links")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -148,16 +176,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 
     keyed = copies.select(F.explode("bands").alias("band"), F.col("first_id").alias("b"))
     anchors = store_stage(keyed.groupBy("band").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last").select("band", "a"), "anchors")
-    members = store_stage(keyed.join(anchors, "band").where("a < b"), "members")
-    pairs = store_stage(members.select("a", "b").distinct(), "pairs")
+    pairs = store_stage(keyed.join(anchors, "band").where("a < b").select("a", "b").distinct(), "pairs")
     needed = store_stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
     texts = store_stage(documents.join(needed, "doc_id"), "texts")
     measured = _measure(pairs, texts, shingle_words)
 
-    linked = F.col("shared") * 100 >= F.col("joint") * percent
-    groups = connected_components(measured.where(linked).select("a", "b"))
-    missed = _unsettled_pairs(members, measured, groups, percent)
-    extra = _measure(missed, texts, shingle_words).where(linked).select("a", "b")
+    groups = connected_components(measured.where(_linked(F.col("shared"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b"))
+    extra = _links_between_members(measured, groups, percent)
     if not extra.isEmpty():
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(extra))
 
@@ -180,27 +205,6 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     )
 
 
-def _unsettled_pairs(members: DataFrame, measured: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one band, not yet in one group, that the distances to the band's smallest id do not rule out."""
-    allowed = 1 - percent / 100
-    far = F.col("distance") > allowed
-    distances = measured.select("a", "b", (1 - F.col("shared") / F.col("joint")).alias("distance"))
-    outside = distances.where(far)
-    bands = members.join(outside.select("a").distinct(), "a", "left_semi")
-    placed = store_stage(
-        bands.join(distances, ["a", "b"])
-        .join(groups, F.col("b") == F.col("node"), "left")
-        .select("band", "b", "distance", F.coalesce("component", "b").alias("root")),
-        "placed",
-    )
-    one = placed.where(far).select("band", F.col("b").alias("x"), F.col("distance").alias("x_far"), F.col("root").alias("x_root"))
-    near = F.abs(F.col("distance") - F.col("x_far")) <= allowed + 1e-9
-    # Two members that are both far meet once, the smaller first.
-    once = ~far | (F.col("x") < F.col("b"))
-    pairs = placed.join(one, "band").where(near & once & (F.col("root") != F.col("x_root")) & (F.col("x") != F.col("b")))
-    return store_stage(pairs.select(F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")).distinct(), "unsettled")
-
-
 def duplicate_classes(spark, folder: str) -> DataFrame:
     """Groups of the documents in ``folder`` whose three-word shingles overlap by 85% or more."""
     return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), shingle_words=3, percent=85)
