@@ -86,8 +86,8 @@ def plan_mix(
         "sources",
     )
     drawn = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    wanted = F.col("extra") / F.col("source_size")
-    chance = F.least(F.greatest(F.col("extra") * F.col("liking") / F.col("liked"), F.lit(1e-9)), F.lit(1 - 1e-9))
+    wanted = F.try_divide("extra", "source_size")
+    chance = F.least(F.greatest(F.try_divide(F.col("extra") * F.col("liking"), "liked"), F.lit(1e-9)), F.lit(1 - 1e-9))
     usual = F.least(F.greatest(wanted, F.lit(1e-9)), F.lit(1 - 1e-9))
     def odds(p: Column) -> Column:
         return p / (1 - p)
