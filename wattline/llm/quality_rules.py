@@ -18,7 +18,7 @@ WINDOW = 5
 # A group's cutoff is its upper quartile plus this many times the distance from its median.
 SPREAD = 6.0
 # Measures and the least value a cutoff takes, so that a very even group rejects nothing ordinary.
-MEASURES = {"symbol_share": 0.05, "dup_line_share": 0.3, "repeat_share": 0.1, "letters_per_word": 12.0, "capital_share": 0.3}
+MEASURES = {"symbol_share": 0.05, "dup_line_share": 0.5, "repeat_share": 0.2, "letters_per_word": 12.0, "capital_share": 0.3}
 
 
 def _repeated_words(hashes: str) -> Column:

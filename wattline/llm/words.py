@@ -120,6 +120,18 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, values: np.ndarray = PLAIN
     return np.concatenate(hashes), start, np.searchsorted(start, bounds)
 
 
+def prefix_hashes(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, length: int, values: np.ndarray = PLAIN) -> np.ndarray:
+    """Hash of the first ``length`` bytes of each word, of the whole word if it is shorter."""
+    ends = np.repeat(bounds[1:], np.diff(np.searchsorted(starts, bounds)))
+    total, inside = np.zeros(len(starts), _WORD), np.ones(len(starts), bool)
+    for i in range(length):
+        inside &= starts + i < ends
+        byte = values[data[np.minimum(starts + i, len(data) - 1)]]
+        inside &= byte != 0
+        total += np.where(inside, byte * _UP[i], _WORD(0))
+    return mix(total)
+
+
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """Order-sensitive hash of each run of ``width`` words; fewer words form one run."""
     if not len(hashes):
