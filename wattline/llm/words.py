@@ -132,6 +132,18 @@ def prefix_hashes(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, leng
     return mix(total)
 
 
+def rolling_sums(values: np.ndarray) -> np.ndarray:
+    """Running sums from which ``span_hashes`` reads the hash of any span of the bytes' values."""
+    up = _UP if len(values) < len(_UP) else _powers(_BASE, len(values))
+    return np.concatenate([[_WORD(0)], np.cumsum(values * up[: len(values)], dtype=_WORD)])
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end (exclusive), wherever they stand."""
+    down = _DOWN if len(sums) <= len(_DOWN) else _powers(_INVERSE, len(sums))
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(_WORD))
+
+
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """Order-sensitive hash of each run of ``width`` words; fewer words form one run."""
     if not len(hashes):
