@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from wattline.functions.stages import store_stage
 from wattline.llm.words import random_words, rolling_sums, slices, span_hashes, text_bytes
 
-TRIGGER_BYTES = 40
+TRIGGER_BYTES = 32
 _SEGMENT = 1 << 20
 _VALUES = random_words(256, 21) | np.uint64(1)
 _ROWS = "key long, phrase long, doc_id long, first int, last int, known boolean"
@@ -82,7 +82,8 @@ def _settle(key: np.ndarray, phrase: np.ndarray, ids: np.ndarray, first: np.ndar
     begin = np.flatnonzero(begins)
     run_last = np.maximum.reduceat(run_last, begin) if len(begin) else run_last
     run_ids, run_first = run_ids[begin], run_first[begin]
-    fresh = ~again
+    # In order of place, neighbouring rows are alike and take less room in the shuffle.
+    fresh = np.flatnonzero(~again)[np.lexsort((first[~again], ids[~again]))]
     spread = random_words(len(run_ids), 5) ^ run_ids.astype(np.uint64)
     columns = [
         np.concatenate([key[fresh], spread]).view(np.int64),
@@ -90,7 +91,7 @@ def _settle(key: np.ndarray, phrase: np.ndarray, ids: np.ndarray, first: np.ndar
         np.concatenate([ids[fresh], run_ids]),
         np.concatenate([first[fresh], run_first]).astype(np.int32),
         np.concatenate([last[fresh], run_last]).astype(np.int32),
-        np.repeat([False, True], [fresh.sum(), len(run_ids)]),
+        np.repeat([False, True], [len(fresh), len(run_ids)]),
     ]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [f.split()[0] for f in _ROWS.split(", ")])
 
@@ -176,10 +177,14 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFra
         .select("doc_id", "first", "last", "repeated")
     )
     span = F.struct("first", "last")
-    per_text = parsed.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("repeated"), span)).alias("closed"), F.collect_list(F.when(~F.col("repeated"), span)).alias("open")
+    per_text = store_stage(
+        parsed.groupBy("doc_id").agg(
+            F.collect_list(F.when(F.col("repeated"), span)).alias("closed"), F.collect_list(F.when(~F.col("repeated"), span)).alias("open")
+        ),
+        "ranges",
     )
-    touched = store_stage(long_enough.join(per_text, "doc_id"), "touched")
+    # Both uses below read the same shuffle of the texts.
+    touched = long_enough.join(per_text, "doc_id")
     suffixes = (
         touched.where(F.size("open") > 0).select("doc_id", "text", "open").mapInArrow(_suffixes(length), _ROWS)
         .repartition("key")
