@@ -9,7 +9,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from wattline import schemas
-from wattline.functions.numeric import parse_plain_decimal, positive_area, round_half_up
+from wattline.functions.numeric import parse_plain_decimal, positive_area
 from wattline.functions.text import name_key, strict_name_key
 from wattline.functions.time import utc_day_start, utc_hour_of_day, utc_month_start, weekday_monday0
 from wattline.operators import cleaning, efficiency, enrichment, insights, regression, reports, trends
@@ -69,7 +69,7 @@ def test_area_parsing(spark):
 
 def test_round_half_up_on_decimal_text(spark):
     df = spark.createDataFrame([(1.005,), (2.675,), (-1.005,), (2.5,), (None,), (float("nan"),)], "x double")
-    got = [r[0] for r in df.select(round_half_up(F.col("x"), 2)).collect()]
+    got = [r[0] for r in df.select(F.round(F.col("x"), 2)).collect()]
     assert got[:5] == [1.01, 2.68, -1.01, 2.5, None]
     assert got[5] != got[5]
 
@@ -403,9 +403,9 @@ def test_exports_quote_text_keep_nulls_and_write_utc(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     csv_text = "".join(open(f).read() for f in glob.glob(os.path.join(scratch, "csv", "part-*")))
-    assert '"Hall, North"' in csv_text and '"The ""Annex"""' in csv_text and "2025-01-02T03:04:05.000Z" in csv_text
+    assert '"Hall, North"' in csv_text and '"The ""Annex"""' in csv_text and "2025-01-02T03:04:05.000000Z" in csv_text
     lines = [json.loads(x) for f in glob.glob(os.path.join(scratch, "json", "part-*")) for x in open(f) if x.strip()]
-    assert {"sitename": "Hall, North", "note": 'The "Annex"', "day": "2025-01-02T03:04:05.000Z", "value": 1.5} in lines
+    assert {"sitename": "Hall, North", "note": 'The "Annex"', "day": "2025-01-02T03:04:05.000000Z", "value": 1.5} in lines
 
 
 def test_exact_percentiles_match_the_sketch_on_small_groups(spark):

@@ -27,17 +27,3 @@ def positive_area(text: Column) -> Column:
 def safe_div(num: Column, den: Column) -> Column:
     """``num / den``, null when the divisor is null or zero."""
     return F.try_divide(num, F.when(den != 0, den))
-
-
-def round_half_up(x: Column, digits: int) -> Column:
-    """Round half up on the shortest decimal form of a double.
-
-    Going through a decimal makes 1.005 round to 1.01, as it reads, rather
-    than to the nearest binary neighbour. NaN and infinities stay as they are.
-    """
-    as_decimal = x.cast("string").try_cast("decimal(38,10)")
-    rounded = F.round(as_decimal, digits).cast("double")
-    special = F.isnan(x) | (F.abs(x) == float("inf"))
-    return F.when(x.isNull(), F.lit(None).cast("double")).when(special, x).otherwise(
-        F.coalesce(rounded, F.round(x, digits))
-    )

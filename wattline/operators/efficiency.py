@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.numeric import safe_div
+from wattline.functions.stages import store_stage
 from wattline.operators.ordering import quantile_bucket
 
 
@@ -98,7 +99,11 @@ def pareto_cumulative(df: DataFrame, value_col: str = "excess_energy_kwh", bucke
     3. the bucket totals (at most ``buckets`` rows) give each bucket's offset;
     4. a window partitioned by bucket adds the running sum inside it;
     5. each row takes the cumulative value of its own value.
+
+    The rows are stored first: summed again on another machine, a double can
+    differ in its last bits, and the row would not find its own value.
     """
+    df = store_stage(df)
     x = F.col(value_col)
     sums = df.groupBy(x.alias("_x")).agg(F.sum(x).alias("_s"))
     bucketed = quantile_bucket(sums, "_x", buckets, descending=True).withColumnRenamed("_bucket", "_b")

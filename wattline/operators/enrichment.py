@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.numeric import positive_area
-from wattline.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, materialize
+from wattline.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from wattline.functions.stages import store_stage
 from wattline.functions.text import name_key, strict_name_key
 from wattline.functions.time import in_period, utc_hour_start
 from wattline.operators.cleaning import PERIOD_END, PERIOD_START, filter_period, standardize_readings
@@ -123,7 +124,7 @@ def match_buildings(
     a left join on "site key equals any of the record's keys".
     """
     names = sites if sites is not None else readings.select("sitename")
-    index = broadcast_if_small(materialize(site_index(names, buildings, strict, unique)), broadcast_rows)
+    index = broadcast_if_small(store_stage(site_index(names, buildings, strict, unique)), broadcast_rows)
     return readings.join(index, "sitename", "left")
 
 
@@ -225,7 +226,7 @@ def join_coverage(
         utc_hour_start(F.col("readingtime")).alias("hour_ts"),
         F.coalesce(in_period(F.col("readingtime"), start, end), F.lit(False)).alias("in_period"),
     )
-    flagged = readings.join(broadcast_if_small(materialize(site_flags)), "sitename", "left").join(
+    flagged = readings.join(broadcast_if_small(store_stage(site_flags)), "sitename", "left").join(
         broadcast_if_small(weather_hours), "hour_ts", "left"
     )
     totals = flagged.agg(

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.functions.stages import store_stage
+
 
 def bounds_ahead(value: Column, bounds: str, n_bounds: int, descending: bool) -> Column:
     """How many of the quantile bounds come before ``value`` in the given order.
@@ -64,7 +66,11 @@ def with_row_number(
     descending: bool = True,
     buckets: int = 64,
 ) -> DataFrame:
-    """Adds ``out_col``: 1, 2, 3 ... by ``value_col`` (nulls last), ties by ``tiebreak``."""
+    """Adds ``out_col``: 1, 2, 3 ... by ``value_col`` (nulls last), ties by ``tiebreak``.
+
+    The rows are stored first, so that every step sees the same values.
+    """
+    df = store_stage(df)
     bucketed = quantile_bucket(df, value_col, buckets, descending)
     offsets = _bucket_offsets(bucketed, F.count(F.lit(1)))
     v = F.col(value_col).desc_nulls_last() if descending else F.col(value_col).asc_nulls_last()

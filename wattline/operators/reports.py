@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.numeric import parse_plain_decimal, round_half_up, safe_div
+from wattline.functions.numeric import parse_plain_decimal, safe_div
 
 
 def monthly_totals(monthly: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def utility_share(totals: DataFrame) -> DataFrame:
     grand = totals.agg(F.sum("total").alias("_grand"))
     return (
         totals.crossJoin(F.broadcast(grand))
-        .select("utility", "total", round_half_up(safe_div(F.lit(100.0) * F.col("total"), F.col("_grand")), 1).alias("share_pct"))
+        .select("utility", "total", F.round(safe_div(F.lit(100.0) * F.col("total"), F.col("_grand")), 1).alias("share_pct"))
         .orderBy(F.col("total").desc(), "utility")
     )
 
@@ -123,8 +123,8 @@ def most_inefficient(daily_eff: DataFrame, k: int = 20) -> DataFrame:
     return (
         daily_eff.groupBy("sitename", "utility", "campusname")
         .agg(
-            round_half_up(F.avg("energy_per_sqm"), 2).alias("avg_energy_per_sqm"),
-            round_half_up(F.avg("square_meters"), 0).alias("building_size_sqm"),
+            F.round(F.avg("energy_per_sqm"), 2).alias("avg_energy_per_sqm"),
+            F.round(F.avg("square_meters"), 0).alias("building_size_sqm"),
         )
         .orderBy(F.col("avg_energy_per_sqm").desc(), "sitename", "utility", "campusname")
         .limit(k)
@@ -139,9 +139,9 @@ def priority_report(priority: DataFrame, k: int = 15) -> DataFrame:
         .limit(k)
         .select(
             "sitename",
-            round_half_up(F.col("excess_energy_kwh") / F.lit(1000.0), 1).alias("excess_MWh"),
-            round_half_up(F.col("cumulative_pct"), 1).alias("cumulative_percent"),
-            round_half_up(F.col("inefficiency_ratio"), 2).alias("inefficiency_multiplier"),
+            F.round(F.col("excess_energy_kwh") / F.lit(1000.0), 1).alias("excess_MWh"),
+            F.round(F.col("cumulative_pct"), 1).alias("cumulative_percent"),
+            F.round(F.col("inefficiency_ratio"), 2).alias("inefficiency_multiplier"),
             "month",
             "utility",
         )
@@ -156,8 +156,8 @@ def recent_days(kpis: DataFrame, n: int = 30) -> DataFrame:
         .select(
             "day",
             "n_buildings",
-            round_half_up(F.col("total_usage") / F.lit(1e6), 2).alias("total_GWh"),
-            round_half_up(F.col("avg_energy_per_sqm"), 2).alias("avg_efficiency"),
+            F.round(F.col("total_usage") / F.lit(1e6), 2).alias("total_GWh"),
+            F.round(F.col("avg_energy_per_sqm"), 2).alias("avg_efficiency"),
         )
     )
 
@@ -168,8 +168,8 @@ def utility_breakdown(daily_eff: DataFrame) -> DataFrame:
         daily_eff.groupBy("utility")
         .agg(
             F.count_distinct("sitename").alias("num_buildings"),
-            round_half_up(F.sum("total_usage") / F.lit(1e6), 2).alias("total_GWh"),
-            round_half_up(F.avg("energy_per_sqm"), 2).alias("avg_efficiency"),
+            F.round(F.sum("total_usage") / F.lit(1e6), 2).alias("total_GWh"),
+            F.round(F.avg("energy_per_sqm"), 2).alias("avg_efficiency"),
         )
         .orderBy(F.col("total_GWh").desc(), "utility")
     )
@@ -212,9 +212,9 @@ def sample_sites(enriched: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
             F.col("sitename").alias("building_name"),
             F.col("buildingname").alias("formal_name"),
             F.col("campusname").alias("campus"),
-            round_half_up(parse_plain_decimal(F.col("grossarea")), 0).alias("size_sqm"),
+            F.round(parse_plain_decimal(F.col("grossarea")), 0).alias("size_sqm"),
             "utility",
-            round_half_up(F.col("_avg"), 2).alias("avg_consumption"),
+            F.round(F.col("_avg"), 2).alias("avg_consumption"),
             "readings",
         )
     )
@@ -225,7 +225,7 @@ def latest_kpis(kpis: DataFrame) -> DataFrame:
     return (
         kpis.orderBy(F.col("day").desc())
         .limit(1)
-        .select("day", "n_buildings", "total_usage", round_half_up(F.col("avg_energy_per_sqm"), 2).alias("avg_efficiency"))
+        .select("day", "n_buildings", "total_usage", F.round(F.col("avg_energy_per_sqm"), 2).alias("avg_efficiency"))
     )
 
 
@@ -236,8 +236,8 @@ def top_inefficient_buildings(summary: DataFrame, k: int = 10) -> DataFrame:
         .limit(k)
         .select(
             "sitename",
-            round_half_up(F.col("avg_energy_per_sqm"), 2).alias("efficiency"),
-            round_half_up(F.col("total_usage") / F.lit(1000.0), 0).alias("total_usage_MWh"),
+            F.round(F.col("avg_energy_per_sqm"), 2).alias("efficiency"),
+            F.round(F.col("total_usage") / F.lit(1000.0), 0).alias("total_usage_MWh"),
             "campusname",
         )
     )
@@ -251,10 +251,10 @@ def model_accuracy(building_errors: DataFrame, k: int = 20) -> DataFrame:
         .limit(k)
         .select(
             "sitename",
-            round_half_up(F.col("avg_actual"), 2).alias("actual_efficiency"),
-            round_half_up(F.col("avg_predicted"), 2).alias("predicted_efficiency"),
-            round_half_up(F.col("mae"), 2).alias("mean_abs_error"),
-            round_half_up(F.when(F.col("avg_actual") != 0, accuracy), 1).alias("accuracy_pct"),
+            F.round(F.col("avg_actual"), 2).alias("actual_efficiency"),
+            F.round(F.col("avg_predicted"), 2).alias("predicted_efficiency"),
+            F.round(F.col("mae"), 2).alias("mean_abs_error"),
+            F.round(F.when(F.col("avg_actual") != 0, accuracy), 1).alias("accuracy_pct"),
         )
     )
 
@@ -265,6 +265,6 @@ def priority_impact(comparison: DataFrame) -> DataFrame:
         F.when(F.col("is_priority") == 1, "Priority").otherwise("Normal").alias("category"),
         "utility",
         "n_buildings",
-        round_half_up(F.col("avg_energy_per_sqm"), 2).alias("avg_efficiency"),
-        round_half_up(F.col("total_usage") / F.lit(1e6), 2).alias("total_usage_GWh"),
+        F.round(F.col("avg_energy_per_sqm"), 2).alias("avg_efficiency"),
+        F.round(F.col("total_usage") / F.lit(1e6), 2).alias("total_usage_GWh"),
     )

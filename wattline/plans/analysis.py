@@ -23,7 +23,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.sizing import DEFAULT_BROADCAST_ROWS, materialize
+from wattline.functions.sizing import DEFAULT_BROADCAST_ROWS
+from wattline.functions.stages import store_stage
 from wattline.operators import cleaning, efficiency, enrichment, regression, summaries, trends
 from wattline.sources.readers import InputPaths, read_buildings, read_meter_readings, read_weather
 
@@ -92,7 +93,7 @@ class EnergyAnalysis:
     @cached_property
     def period_sites(self) -> DataFrame:
         """Distinct site names of the period, materialised: several stages start from it."""
-        return materialize(enrichment.period_site_names(self.raw_readings, self.start, self.end))
+        return store_stage(enrichment.period_site_names(self.raw_readings, self.start, self.end))
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -121,7 +122,7 @@ class EnergyAnalysis:
     @cached_property
     def daily(self) -> DataFrame:
         """The daily trend, materialised: every efficiency stage builds on it."""
-        return materialize(trends.daily_trend(self.trend_input))
+        return store_stage(trends.daily_trend(self.trend_input))
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -199,7 +200,7 @@ class EnergyAnalysis:
     @cached_property
     def features(self) -> DataFrame:
         """Feature rows, materialised once: the fit and the predictions both read them."""
-        return materialize(regression.model_features(self.flagged))
+        return store_stage(regression.model_features(self.flagged))
 
     @cached_property
     def split(self) -> tuple[DataFrame, DataFrame]:

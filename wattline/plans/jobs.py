@@ -13,7 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.sizing import broadcast_if_small, materialize
+from wattline.functions.sizing import broadcast_if_small
+from wattline.functions.stages import store_stage
 from wattline.operators import cleaning, efficiency, enrichment, insights, regression, reports, trends
 from wattline.plans.analysis import EnergyAnalysis
 from wattline.sources.tables import TableStore
@@ -63,8 +64,7 @@ def efficiency_priority(spark: SparkSession, input_dir: str, output: str | None
     """The Pareto set behind 80% of excess energy; also stores daily and hourly efficiency."""
     a = _analysis(spark, input_dir)
     store = TableStore(spark, output)
-    a.use("daily", store.write(trends.daily_trend(a.trend_input), "daily_trend"))
-    a.use("dimension", store.write(a.dimension, "building_dimension"))
+    a.use("dimension", store_stage(a.dimension))
     priority = store.write(_priority_table(a), "priority_buildings")
     store.write(a.daily_eff, "daily_efficiency")
     store.write(a.hourly_eff, "hourly_efficiency")
@@ -83,7 +83,7 @@ def intensity_model(spark: SparkSession, input_dir: str, output: str | None = No
     """Held-out predictions of the linear model with their errors; stored once."""
     a = _analysis(spark, input_dir)
     store = TableStore(spark, output)
-    a.use("daily_eff", store.write(a.daily_eff, "daily_efficiency"))
+    a.use("daily_eff", store_stage(a.daily_eff))
     return store.write(a.predictions, "daily_efficiency_predictions")
 
 
@@ -91,7 +91,7 @@ def energy_dashboard_tables(spark: SparkSession, input_dir: str, output: str | N
     """The four dashboard summaries, stored; returns the daily KPI table."""
     a = _analysis(spark, input_dir)
     store = TableStore(spark, output)
-    a.use("daily_eff", store.write(a.daily_eff, "daily_efficiency"))
+    a.use("daily_eff", store_stage(a.daily_eff))
     return _write_dashboard(a, store)
 
 
@@ -107,7 +107,7 @@ def model_error_dashboard(spark: SparkSession, input_dir: str, output: str | Non
     """Model errors by site, by day and by bucket, stored; returns the per-site table."""
     a = _analysis(spark, input_dir)
     store = TableStore(spark, output)
-    a.use("predictions", store.write(a.predictions, "daily_efficiency_predictions"))
+    a.use("predictions", store_stage(a.predictions))
     return _write_error_dashboard(a, store)
 
 
@@ -406,7 +406,7 @@ def weather_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def baseline_alerts(spark: SparkSession, input_dir: str, factor: float = 1.5) -> DataFrame:
     a = _analysis(spark, input_dir)
-    baselines = broadcast_if_small(materialize(insights.site_utility_baselines(a.trend_input)), a.broadcast_rows)
+    baselines = broadcast_if_small(store_stage(insights.site_utility_baselines(a.trend_input)), a.broadcast_rows)
     return insights.baseline_alerts(a.trend_input, baselines, factor)
 
 

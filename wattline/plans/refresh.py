@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.sizing import materialize
+from wattline.functions.stages import store_stage
 from wattline.operators import cleaning, trends
 from wattline.operators.enrichment import BUILDING_COLUMNS
 from wattline.plans.analysis import EnergyAnalysis
@@ -67,7 +67,7 @@ def run_full_refresh(spark: SparkSession, inputs: InputPaths, output: str | None
     # Building attributes come from the stored enriched table: its matched rows,
     # reduced to distinct (site, record) pairs once for the four stages using them.
     matched = enriched.filter(F.col("buildingname").isNotNull()).select("sitename", *BUILDING_COLUMNS)
-    a.use("site_matches", materialize(matched.distinct()))
+    a.use("site_matches", store_stage(matched.distinct()))
 
     a.use("priority", store.write(_priority_table(a), "priority_buildings"))
     a.use("daily_eff", store.write(a.daily_eff, "daily_efficiency"))
@@ -94,8 +94,8 @@ def export_dashboard_tables(spark: SparkSession, input_dir: str, output: str | N
     """
     a = EnergyAnalysis.from_folder(spark, input_dir)
     store = TableStore(spark, output)
-    a.use("daily_eff", store.write(a.daily_eff, "daily_efficiency"))
-    a.use("predictions", store.write(a.predictions, "daily_efficiency_predictions"))
+    a.use("daily_eff", store_stage(a.daily_eff))
+    a.use("predictions", store_stage(a.predictions))
     _write_dashboard(a, store)
     _write_error_dashboard(a, store)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-ISO_UTC_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+ISO_UTC_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -19,6 +19,8 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timeZone", "UTC")
         .option("timestampFormat", ISO_UTC_TIMESTAMP)
         .option("dateFormat", "yyyy-MM-dd")
@@ -54,5 +56,6 @@ def read_export(df_schema_source: DataFrame, path: str, fmt: str) -> DataFrame:
         "timestampFormat", ISO_UTC_TIMESTAMP
     )
     if fmt == "csv":
-        return reader.option("header", "true").option("quote", '"').option("escape", '"').csv(path)
+        spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        return reader.options(header="true", quote='"', escape='"', **spaces).csv(path)
     return reader.json(path)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattline import schemas
+from wattline.operators.cleaning import check_key_columns
 
 METER_READINGS_TABLE = "meter_readings"
 BUILDING_METADATA_TABLE = "building_metadata"
@@ -82,29 +83,15 @@ def read_csv_raw(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return union_months(frames)
 
 
-def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows when the scan gives fewer partitions than cores.
-
-    A Parquet file with a single row group is read by a single task, which
-    would then run every filter, name key and partial aggregate alone. A large
-    input arrives in many splits and is returned as it is.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if wanted > 1 and df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
-
-
-def read_meter_readings(
-    spark: SparkSession, path: str | Sequence[str], fmt: str = "parquet", min_partitions: int | None = None
-) -> DataFrame:
+def read_meter_readings(spark: SparkSession, path: str | Sequence[str], fmt: str = "parquet") -> DataFrame:
     """Meter readings with the declared schema; extra columns are dropped.
 
-    With ``min_partitions`` the rows are spread when the scan has fewer splits.
+    Fails, naming them, if the files lack key columns; other missing columns
+    are null.
     """
     raw = read_csv_raw(spark, [path] if isinstance(path, str) else path) if fmt == "csv" else read_parquet_raw(spark, path)
-    aligned = align_to_schema(raw, schemas.METER_READINGS)
-    return spread_small_scan(aligned, min_partitions) if min_partitions else aligned
+    check_key_columns(raw)
+    return align_to_schema(raw, schemas.METER_READINGS)
 
 
 def read_buildings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -1,14 +1,16 @@
 """Stored tables: each write replaces the whole table.
 
 Tables live as folders under one root. The root is an argument; when it is
-not given, the session's warehouse folder is used, so a job writes where the
-cluster keeps its managed tables. Reading a table back after writing it cuts
+not given, each store gets a new folder in the session's warehouse, so jobs
+that run at once never touch each other's files. Either way the catalog table
+``wattline.<name>`` then points at the newest version. Reading a table back after writing it cuts
 the lineage, so a lost executor recomputes from the stored files rather than
 from the raw inputs.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_NAMESPACE = "wattline"
 
 
-def default_root(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> str:
-    """``<spark.sql.warehouse.dir>/<namespace>.db``."""
+def new_root(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> str:
+    """A folder in the warehouse that no other store uses."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return warehouse.rstrip("/") + f"/{namespace}.db"
+    return warehouse.rstrip("/") + f"/{namespace}.db/run-{uuid.uuid4().hex}"
 
 
 class TableStore:
@@ -27,7 +29,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet"):
         self.spark = spark
-        self.root = (root or default_root(spark)).rstrip("/")
+        self.root = (root or new_root(spark)).rstrip("/")
         self.fmt = fmt
 
     def path(self, name: str) -> str:
@@ -39,7 +41,19 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(name))
-        return self.read(name)
+        stored = self.read(name)
+        self._publish(stored, name)
+        return stored
+
+    def _publish(self, stored: DataFrame, name: str) -> None:
+        """Point the catalog table at the stored files."""
+        table = f"{DEFAULT_NAMESPACE}.{name}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {DEFAULT_NAMESPACE}")
+        if self.spark.catalog.tableExists(table) and self.spark.table(table).schema != stored.schema:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {self.fmt} LOCATION '{self.path(name)}'")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{self.path(name)}'")
+        self.spark.catalog.refreshTable(table)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(name))

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wattline.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, materialize
+from wattline.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from wattline.functions.stages import store_stage
 from wattline.operators import cleaning, insights
 from wattline.streaming.ingest import reading_stream
 
@@ -52,6 +53,6 @@ def stream_usage_alerts(
     factor: float = 1.5,
 ) -> DataFrame:
     """Baselines from ``history`` (raw readings of the period), alerts from the stream."""
-    baselines = materialize(insights.site_utility_baselines(cleaning.trend_readings(history)))
+    baselines = store_stage(insights.site_utility_baselines(cleaning.trend_readings(history)))
     start_usage_alerts(spark, landing_dir, baselines, alerts_path, checkpoint_dir, factor).awaitTermination()
     return spark.read.parquet(alerts_path)
