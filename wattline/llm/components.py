@@ -24,18 +24,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = store_stage(
         edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).distinct()
     )
-    before = None
-    while (now := _fingerprint(stars)) != before:
-        before = now
+    while not _settled(stars):
         both = stars.select("node", "component").union(stars.select("component", "node"))
         larger = _hand_on_smallest(both, F.col("component") > F.col("node"))
         stars = _hand_on_smallest(larger, F.lit(True))
     return stars
 
 
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node has one component, and no component lies in another."""
+    roots = stars.select(F.col("component").alias("node"), "component")
+    parents = stars.union(roots).groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return parents.where("low < high").isEmpty()
+
+
 def _hand_on_smallest(neighbours: DataFrame, receives) -> DataFrame:
     """Link every receiving neighbour, and the node itself, to the node's smallest neighbour or itself."""
-    neighbours = store_stage(neighbours)
     smallest = store_stage(
         neighbours.groupBy(F.col("node").alias("centre")).agg(F.min("component").alias("least"))
     ).select("centre", F.least("centre", "least").alias("least"))
@@ -46,7 +50,3 @@ def _hand_on_smallest(neighbours: DataFrame, receives) -> DataFrame:
         .union(smallest.select("centre", "least"))
     )
     return store_stage(handed.where("node <> component").distinct())
-
-
-def _fingerprint(stars: DataFrame) -> tuple:
-    return tuple(stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first())
