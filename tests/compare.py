@@ -14,7 +14,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = ("meter_readings", "building_metadata", "weather_hourly")
+INPUT_TABLES = ("meter_readings", "register_readings", "meter_directory", "building_metadata", "weather_hourly")
 
 
 def duckdb_result(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

@@ -10,7 +10,7 @@ import inspect
 import pytest
 
 from compare import assert_same_rows, duckdb_result, spark_result
-from wattline.plans import jobs, refresh
+from wattline.plans import jobs, metering, refresh
 from wattline.plans.sql import reference_sql, reference_sql_texts
 
 # Queries whose rows come in a defined order on a unique key.
@@ -22,7 +22,7 @@ ORDERED = {
 
 
 def _job(name: str):
-    for module in (jobs, refresh):
+    for module in (jobs, metering, refresh):
         fn = getattr(module, name, None)
         if fn is not None:
             return fn

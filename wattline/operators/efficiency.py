@@ -63,6 +63,15 @@ def intensity_baselines(monthly_eff: DataFrame, daily_eff: DataFrame, dimension:
     )
 
 
+def baselines_by_utility(monthly_eff: DataFrame, daily_eff: DataFrame) -> DataFrame:
+    """Per utility: the unweighted mean monthly and daily intensity, and how many rows each is taken over."""
+
+    def means(rows: DataFrame, grain: str) -> DataFrame:
+        return rows.groupBy("utility").agg(F.avg("energy_per_sqm").alias(f"{grain}_baseline"), F.count(F.lit(1)).alias(f"{grain}_rows"))
+
+    return means(monthly_eff, "monthly").join(means(daily_eff, "daily"), "utility")
+
+
 def inefficiency_ratio(monthly_eff: DataFrame, baseline: DataFrame) -> DataFrame:
     """Adds ``inefficiency_ratio`` = intensity / baseline; no threshold applied.
 

@@ -250,9 +250,13 @@ def join_coverage(
 
 
 def reading_timeline(enriched: DataFrame) -> DataFrame:
-    """The enriched readings' time, meter, building and weather columns by time."""
+    """The enriched readings' time, meter, building and weather columns by time.
+
+    Meter and site break ties, so that the sort can split an hour's readings
+    over tasks.
+    """
     return enriched.select(
         "ts", "hour_ts", "date", "meterid", "siteid", "sitename", "utility", "readingvalue", "readingunits",
         "buildingname", "campusname", "grossarea", "latitude", "longitude", "temperature_2m",
         "relative_humidity_2m", "precipitation", "wind_speed_10m", "cloud_cover", "apparent_temperature",
-    ).orderBy("ts")
+    ).orderBy("ts", "meterid", "sitename")

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what a query returns.
 
 Each ``<query>.sql`` file holds the final SELECT of one query; ``common.sql``
-holds the shared stages as common table expressions over the three input
-tables (``meter_readings``, ``building_metadata``, ``weather_hourly``). The
+holds the shared stages as common table expressions over the input
+tables. The
 tests run these texts in DuckDB and compare with the Spark jobs.
 """
 

@@ -1,4 +1,4 @@
--- Shared stages of the analysis over the three input tables, in DuckDB SQL.
+-- Shared stages of the analysis over the input tables, in DuckDB SQL.
 -- Times are compared as UTC instants and bucketed on UTC calendar fields.
 WITH
 in_period AS (
@@ -156,4 +156,65 @@ enriched AS (
 ),
 alert_baselines AS (
     SELECT sitename, utility, avg(readingvalue) AS baseline_value FROM trend_in GROUP BY ALL
+),
+deliveries AS (
+    SELECT * FROM meter_readings UNION ALL BY NAME SELECT * FROM register_readings
+),
+valid_deliveries AS (
+    SELECT *
+    FROM deliveries
+    WHERE readingtime >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+      AND readingtime < TIMESTAMPTZ '2025-05-01 00:00:00+00'
+      AND readingvalue IS NOT NULL AND NOT isnan(readingvalue)
+),
+settled AS (
+    SELECT v.meterid, v.readingtime,
+           max(v.readingvalue) FILTER (WHERE v.source_file = l.last_file) AS readingvalue,
+           max(l.last_file) AS source_file, count(*) AS n_rows, count(DISTINCT v.readingvalue) > 1 AS corrected,
+           max(v.sitename) AS sitename, max(v.utility) AS utility
+    FROM valid_deliveries v
+    JOIN (SELECT meterid, readingtime, max(source_file) AS last_file FROM valid_deliveries GROUP BY ALL) l
+      ON v.meterid = l.meterid AND v.readingtime = l.readingtime
+    GROUP BY v.meterid, v.readingtime
+),
+register_steps AS (
+    SELECT s.meterid, s.readingtime, s.readingvalue,
+           lag(s.readingtime) OVER w AS previous_readingtime, lag(s.readingvalue) OVER w AS previous_value
+    FROM settled s JOIN meter_directory d ON s.meterid = d.meterid
+    WHERE d.readingkind = 'register' AND s.readingvalue > 0
+    WINDOW w AS (PARTITION BY s.meterid ORDER BY s.readingtime)
+),
+register_usage AS (
+    SELECT meterid, readingtime, previous_readingtime,
+           CASE WHEN readingvalue >= previous_value THEN readingvalue - previous_value END AS usage,
+           date_diff('microsecond', previous_readingtime, readingtime) / 3600000000.0 AS hours
+    FROM register_steps
+    WHERE previous_readingtime IS NOT NULL
+),
+metered_energy AS (
+    SELECT u.meterid, u.readingtime, d.buildingname, d.utility,
+           u.usage * d.kwh_per_unit AS energy_kwh, u.usage / u.hours * d.kwh_per_unit AS demand_kwh
+    FROM (
+        SELECT 'interval' AS kind, meterid, readingtime, readingvalue AS usage, 1.0 AS hours FROM settled
+        UNION ALL
+        SELECT 'register', meterid, readingtime, usage, hours FROM register_usage WHERE usage IS NOT NULL
+    ) u
+    JOIN meter_directory d ON u.meterid = d.meterid AND u.kind = d.readingkind
+    WHERE d.buildingname IS NOT NULL AND d.utility IS NOT NULL AND d.kwh_per_unit IS NOT NULL
+),
+building_areas AS (
+    SELECT buildingname, max(CASE WHEN area > 0 THEN area END) AS square_meters
+    FROM (
+        SELECT buildingname,
+               CASE WHEN regexp_full_match(regexp_replace(grossarea, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                    THEN CAST(regexp_replace(grossarea, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS area
+        FROM building_metadata
+    )
+    GROUP BY buildingname
+),
+building_energy AS (
+    SELECT date_trunc('day', e.readingtime AT TIME ZONE 'UTC') AS day, e.buildingname, e.utility,
+           sum(e.energy_kwh) AS energy_kwh, count(DISTINCT e.meterid) AS n_meters, a.square_meters
+    FROM metered_energy e LEFT JOIN building_areas a ON e.buildingname = a.buildingname
+    GROUP BY ALL
 )

@@ -1,4 +1,4 @@
-"""Declared schemas of the three raw inputs.
+"""Declared schemas of the raw inputs.
 
 Reading with a declared schema skips the extra pass that type inference costs
 and keeps types stable when a monthly export changes its column set.
@@ -51,6 +51,17 @@ WEATHER_HOURLY = T.StructType(
     ]
 )
 
+METER_DIRECTORY = T.StructType(
+    [
+        T.StructField("meterid", T.LongType()),
+        T.StructField("buildingname", T.StringType()),
+        T.StructField("utility", T.StringType()),
+        T.StructField("readingkind", T.StringType()),
+        T.StructField("unit", T.StringType()),
+        T.StructField("kwh_per_unit", T.DoubleType()),
+    ]
+)
+
 # Columns a reading needs to count as usable.
 READING_KEY_COLUMNS = ("readingtime", "readingvalue", "sitename", "utility")
 
