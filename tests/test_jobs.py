@@ -254,8 +254,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
 
 
 def test_shuffled_join_beyond_the_broadcast_bound_gives_the_same_rows(spark, odd):
-    broadcast = EnergyAnalysis.from_folder(spark, odd)
-    shuffled = EnergyAnalysis.from_folder(spark, odd, broadcast_rows=0)
-    plan = shuffled.enriched._jdf.queryExecution().sparkPlan().toString()
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-    assert_same_rows(spark_result(shuffled.enriched), spark_result(broadcast.enriched))
+    broadcast = spark_result(EnergyAnalysis.from_folder(spark, odd).enriched)
+    bound = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        shuffled = EnergyAnalysis.from_folder(spark, odd).enriched
+        plan = shuffled._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert_same_rows(spark_result(shuffled), broadcast)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bound)

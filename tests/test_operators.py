@@ -290,12 +290,12 @@ def test_error_histogram_buckets(spark):
 
 
 def test_sample_is_seeded(spark):
-    enriched = spark.createDataFrame(
-        [(f"s{i}", "B", "C", "10", "GAS", float(i + 1)) for i in range(40)],
-        "sitename string, buildingname string, campusname string, grossarea string, utility string, readingvalue double",
+    usage = spark.createDataFrame(
+        [(f"s{i}", "B", "C", "10", "GAS", float(i + 1), 1) for i in range(40)],
+        "sitename string, buildingname string, campusname string, grossarea string, utility string, usage double, readings long",
     )
-    first = [r["building_name"] for r in reports.sample_sites(enriched, 10, 42).collect()]
-    again = [r["building_name"] for r in reports.sample_sites(enriched, 10, 42).collect()]
+    first = [r["building_name"] for r in reports.sample_sites(usage, 10, 42).collect()]
+    again = [r["building_name"] for r in reports.sample_sites(usage, 10, 42).collect()]
     assert first == again and len(set(first)) == 10
 
 
@@ -320,7 +320,7 @@ def test_constant_feature_gets_zero(spark):
 
 
 def test_delivery_audit_counts(spark):
-    jan, feb = "meter_export_2025-01.csv", "meter_export_2025-02.csv"
+    jan, feb, mar = (f"meter_export_2025-0{m}.csv" for m in (1, 2, 3))
     t = ts(2025, 1, 5, 3)
     rows = [
         (1, 1, "A", "GAS", t, 1.0, "kWh", 2025, 1, jan, None),
@@ -329,11 +329,13 @@ def test_delivery_audit_counts(spark):
         (2, 1, "A", "GAS", t, 5.0, "kWh", 2025, 1, jan, None),
         (2, 1, "A", "GAS", t, 6.0, "kWh", 2025, 1, feb, None),  # resent, corrected, late
         (3, 1, "A", "GAS", ts(2025, 2, 1), 1.0, "kWh", 2025, 2, feb, None),
+        (2, 1, "A", "GAS", t, 6.0, "kWh", 2025, 1, mar, None),  # the correction resent, late
     ]
     out = {r["source_file"]: r for r in cleaning.delivery_audit(spark.createDataFrame(rows, schemas.METER_READINGS)).collect()}
     assert (out[jan]["n_rows"], out[jan]["exact_repeats"], out[jan]["late_rows"]) == (3, 1, 0)
     assert (out[feb]["resent_same"], out[feb]["resent_corrected"], out[feb]["late_rows"]) == (1, 1, 2)
-    assert out[None]["n_rows"] == 6
+    assert (out[mar]["resent_same"], out[mar]["resent_corrected"], out[mar]["late_rows"]) == (1, 0, 1)
+    assert out[None]["n_rows"] == 7
 
 
 # --- sources ----------------------------------------------------------------

@@ -1,5 +1,6 @@
-"""Command line: run the full refresh, the exports, or one query.
+"""Command line: load CSV files, run the full refresh, the exports, or one query.
 
+    python -m wattline load    --input /deliveries/2025 --output /data/energy/2025
     python -m wattline refresh --input /data/energy/2025 --output /warehouse/energy
     python -m wattline export  --input /data/energy/2025 --output /warehouse/energy
     python -m wattline query top_inefficient_buildings --input /data/energy/2025 --output /reports/top10
@@ -7,7 +8,9 @@
 On a cluster, ship the package with ``spark-submit --py-files wattline.zip``
 and submit a script that calls ``wattline.cli.main()``.
 
-The input folder holds meter_readings.parquet, building_metadata.parquet and
+``load`` reads CSV files (``meter_readings/*.csv``, ``building_metadata.csv`` and
+``weather_hourly.csv``) and writes the input folder of the other commands, which
+holds meter_readings.parquet, building_metadata.parquet and
 weather_hourly.parquet. A query's result is written to ``--output`` as
 Parquet (or ``--format csv`` / ``json``).
 """
@@ -20,7 +23,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from wattline.plans import jobs, refresh
+from wattline.plans import jobs, load, refresh
 from wattline.sources.export import export_table
 
 
@@ -37,7 +40,7 @@ def query_names() -> list[str]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="wattline", description="Building-energy analytics on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
-    for command in ("refresh", "export"):
+    for command in ("load", "refresh", "export"):
         p = sub.add_parser(command)
         p.add_argument("--input", required=True)
         p.add_argument("--output")
@@ -49,7 +52,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"wattline-{args.command}").getOrCreate()
-    if args.command == "refresh":
+    if args.command == "load":
+        print(load.load_csv_folder(spark, args.input, args.output).count(), "readings loaded")
+    elif args.command == "refresh":
         refresh.full_refresh(spark, args.input, args.output).show(truncate=False)
     elif args.command == "export":
         refresh.export_dashboard_tables(spark, args.input, args.output).show(truncate=False)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.time import in_period, utc_date, utc_hour_of_day, utc_hour_start
+from wattline.functions.time import in_period, utc_date, utc_hour_start
 from wattline.schemas import READING_KEY_COLUMNS
 
 # The analysed period: January to April 2025, as a half-open UTC range.
@@ -69,20 +69,6 @@ def trend_readings(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_
     return clean.withColumn("utility", F.upper("utility"))
 
 
-def add_calendar_fields(clean: DataFrame) -> DataFrame:
-    """Adds ``ts``, double ``usage`` and the UTC ``month``, ``day`` (of month) and ``hour``."""
-    day = utc_date(F.col("readingtime"))
-    return clean.withColumns(
-        {
-            "ts": F.col("readingtime"),
-            "usage": F.col("readingvalue").cast("double"),
-            "month": F.month(day),
-            "day": F.dayofmonth(day),
-            "hour": utc_hour_of_day(F.col("readingtime")),
-        }
-    )
-
-
 def standardize_readings(raw: DataFrame) -> DataFrame:
     """Ids as text, utility upper-cased, and ``ts``, ``date``, ``hour_ts`` added.
 
@@ -146,36 +132,21 @@ def delivery_audit(raw: DataFrame) -> DataFrame:
     * ``late_rows``: rows whose calendar month is before the month in the
       file's name.
 
-    Each test shuffles on a near-unique key (all columns, or meter and time),
-    so no group holds more than a handful of rows, and both joins are left
-    joins on a distinct right side, so every row is counted once. The totals
-    come from one ``rollup`` over per-row flags.
+    Rows are shuffled once, by meter and time; the windows below only sort
+    within that partitioning. The totals come from one ``rollup`` over per-row
+    flags.
     """
     key = ["meterid", "readingtime"]
-    copies = Window.partitionBy(*raw.columns).orderBy(F.lit(1))
-    rows = raw.withColumn("_copy", F.row_number().over(copies))
-
-    timed = raw.filter(F.col("meterid").isNotNull() & F.col("readingtime").isNotNull())
-    first = timed.groupBy(*key).agg(F.min("source_file").alias("_first_file"))
-    first_values = (
-        timed.join(first, key)
-        .filter(F.col("source_file") == F.col("_first_file"))
-        .select(
-            F.col("meterid").alias("_m"),
-            F.col("readingtime").alias("_t"),
-            F.col("readingvalue").alias("_v"),
-        )
-        .distinct()
-        .withColumn("_delivered", F.lit(True))
-    )
-    rows = rows.join(first, key, "left")
-    rows = rows.join(
-        first_values,
-        (F.col("meterid") == F.col("_m")) & (F.col("readingtime") == F.col("_t")) & F.col("readingvalue").eqNullSafe(F.col("_v")),
-        "left",
+    rows = raw.repartition(*key).withColumns(
+        {
+            "_copy": F.row_number().over(Window.partitionBy(*key, *(c for c in raw.columns if c not in key)).orderBy(F.lit(1))),
+            "_first_file": F.min("source_file").over(Window.partitionBy(*key)),
+            "_first_same": F.min("source_file").over(Window.partitionBy(*key, "readingvalue")),
+        }
     )
-    resent = F.coalesce(F.col("source_file") > F.col("_first_file"), F.lit(False))
-    same_value = F.coalesce(F.col("_delivered"), F.lit(False))
+    timed = F.col("meterid").isNotNull() & F.col("readingtime").isNotNull()
+    resent = F.coalesce(timed & (F.col("source_file") > F.col("_first_file")), F.lit(False))
+    same_value = F.col("source_file") > F.col("_first_same")
 
     def month_in_name(group: int):
         return F.regexp_extract(F.col("source_file"), r"(\d{4})-(\d{2})", group).try_cast("int")

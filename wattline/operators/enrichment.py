@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.numeric import positive_area
-from wattline.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from wattline.functions.stages import store_stage
 from wattline.functions.text import name_key, strict_name_key
 from wattline.functions.time import in_period, utc_hour_start
@@ -113,7 +112,6 @@ def match_buildings(
     readings: DataFrame,
     buildings: DataFrame,
     strict: bool = False,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     sites: DataFrame | None = None,
     unique: bool = False,
 ) -> DataFrame:
@@ -121,11 +119,11 @@ def match_buildings(
 
     The match is resolved on the distinct site names (``sites``, or those of
     ``readings``) and joined back on the exact name, so the rows are those of
-    a left join on "site key equals any of the record's keys".
+    a left join on "site key equals any of the record's keys". The matches are
+    stored first, so the planner knows their size when it picks the join.
     """
     names = sites if sites is not None else readings.select("sitename")
-    index = broadcast_if_small(store_stage(site_index(names, buildings, strict, unique)), broadcast_rows)
-    return readings.join(index, "sitename", "left")
+    return readings.join(store_stage(site_index(names, buildings, strict, unique)), "sitename", "left")
 
 
 def enrich_readings(
@@ -135,7 +133,6 @@ def enrich_readings(
     start: str = PERIOD_START,
     end: str = PERIOD_END,
     strict: bool = False,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     sites: DataFrame | None = None,
     unique: bool = False,
 ) -> DataFrame:
@@ -149,19 +146,42 @@ def enrich_readings(
     The name match is resolved per distinct site name (a small table) and the
     readings are joined to it on the exact site name, so no reading pays for
     the name normalisation. The period filter is applied to the raw reading
-    time first, so it reaches the Parquet scan. Both dimension tables are
-    broadcast when their size is checked to be under ``broadcast_rows``;
-    otherwise a shuffled join is planned, where adaptive execution splits a
-    site holding a large share of the readings.
+    time first, so it reaches the Parquet scan. The planner broadcasts each of
+    the two small sides if its stored size allows; otherwise it plans a
+    shuffled join, where adaptive execution splits a site holding a large
+    share of the readings.
     """
     period = filter_period(raw_readings, "readingtime", start, end)
     readings = standardize_readings(period)
-    matched = match_buildings(
-        readings, buildings, strict, broadcast_rows, sites if sites is not None else period, unique
+    matched = match_buildings(readings, buildings, strict, sites if sites is not None else period, unique)
+    return attach_weather(matched, prepare_weather(weather, unique)).select(*ENRICHED_COLUMNS)
+
+
+def matched_usage(
+    readings: DataFrame, site_records: DataFrame, weather: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END
+) -> DataFrame:
+    """Usage and row counts of the enriched table per site, building record and utility.
+
+    ``readings`` are raw readings, ``site_records`` the result of
+    ``site_index`` and ``weather`` that of ``prepare_weather``. Readings are
+    added up per site, utility and hour before the joins. An hour delivered
+    twice and a site with several records count as often as they do in the
+    enriched table. Adds ``usage`` and ``readings`` to the columns of
+    ``site_records`` and ``utility``.
+    """
+    hourly = (
+        standardize_readings(filter_period(readings, "readingtime", start, end))
+        .groupBy("sitename", "utility", "hour_ts")
+        .agg(F.sum("readingvalue").alias("usage"), F.count(F.lit(1)).alias("readings"))
     )
-    hours = broadcast_if_small(prepare_weather(weather, unique), broadcast_rows)
-    enriched = attach_weather(matched, hours)
-    return enriched.select(*ENRICHED_COLUMNS)
+    hours = weather.groupBy("hour_ts").agg(F.count(F.lit(1)).alias("times"))
+    times = F.coalesce("times", F.lit(1))
+    per_site = (
+        hourly.join(hours, "hour_ts", "left")
+        .groupBy("sitename", "utility")
+        .agg(F.sum(F.col("usage") * times).alias("usage"), F.sum(F.col("readings") * times).alias("readings"))
+    )
+    return per_site.join(site_records, "sitename", "left")
 
 
 def period_site_names(raw_readings: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
@@ -207,9 +227,8 @@ def join_coverage(
 ) -> DataFrame:
     """Share of period readings with a building match and with a weather hour.
 
-    Each reading counts once however many records it matches: matches are
-    resolved per distinct site name and per distinct hour before a left join,
-    so the join never multiplies readings and no reading is name-keyed.
+    Each reading counts once however many records it matches. Readings are
+    counted per site name and hour first; the joins then see only those counts.
     """
     matched_keys = building_key_index(buildings).select(F.col("match_key").alias("site_name_key")).distinct()
     site_flags = (
@@ -220,21 +239,22 @@ def join_coverage(
     weather_hours = weather.select(utc_hour_start(F.col("date")).alias("hour_ts")).distinct()
     weather_hours = weather_hours.withColumn("has_weather", F.lit(True))
 
-    readings = raw_readings.select(
+    counted = raw_readings.groupBy(
         "sitename",
-        "readingtime",
         utc_hour_start(F.col("readingtime")).alias("hour_ts"),
         F.coalesce(in_period(F.col("readingtime"), start, end), F.lit(False)).alias("in_period"),
-    )
-    flagged = readings.join(broadcast_if_small(store_stage(site_flags)), "sitename", "left").join(
-        broadcast_if_small(weather_hours), "hour_ts", "left"
-    )
+    ).agg(F.count(F.lit(1)).alias("n"))
+    flagged = counted.join(store_stage(site_flags), "sitename", "left").join(weather_hours, "hour_ts", "left")
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
     totals = flagged.agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.count_if(F.col("readingtime").isNull()).alias("null_timestamps"),
-        F.count_if("in_period").alias("n_in_period"),
-        F.count_if(F.col("in_period") & F.col("has_building")).alias("n_building"),
-        F.count_if(F.col("in_period") & F.col("has_weather")).alias("n_weather"),
+        total(F.lit(True)).alias("n_readings"),
+        total(F.col("hour_ts").isNull()).alias("null_timestamps"),
+        total(F.col("in_period")).alias("n_in_period"),
+        total(F.col("in_period") & F.col("has_building")).alias("n_building"),
+        total(F.col("in_period") & F.col("has_weather")).alias("n_weather"),
     )
 
     def pct(c: str):

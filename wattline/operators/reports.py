@@ -102,16 +102,15 @@ def building_directory(matches: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-def top_consumers(enriched: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` (site, utility) pairs with the largest summed readings.
+def top_consumers(usage: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` (site, utility) pairs with the largest usage.
 
-    Rows are counted as they are in the enriched table, so a reading matched
+    ``usage`` comes from ``enrichment.matched_usage``, so a reading matched
     twice counts twice. NaN totals sort above every number.
     """
     return (
-        enriched.filter(F.col("readingvalue").isNotNull())
-        .groupBy("sitename", "utility")
-        .agg(F.sum("readingvalue").alias("total_consumption"), F.count(F.lit(1)).alias("reading_count"))
+        usage.groupBy("sitename", "utility")
+        .agg(F.sum("usage").alias("total_consumption"), F.sum("readings").alias("reading_count"))
         .orderBy(F.col("total_consumption").desc(), "sitename", "utility")
         .limit(k)
         .select("sitename", "total_consumption", "utility", "reading_count")
@@ -185,18 +184,16 @@ def site_intensity_ranking(daily_eff: DataFrame, k: int | None = None) -> DataFr
     return ranked.limit(k) if k is not None else ranked
 
 
-def sample_sites(enriched: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
-    """``n`` groups of positive readings drawn by a seeded hash of the group key.
+def sample_sites(usage: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
+    """``n`` groups drawn by a seeded hash of the group key, with their mean reading.
 
-    A group is (site, building, campus, area text, utility). The same seed
-    always returns the same groups.
+    ``usage`` comes from ``enrichment.matched_usage``. A group is (site,
+    building, campus, area text, utility). The same seed always returns the
+    same groups.
     """
     groups = (
-        enriched.filter(
-            F.col("sitename").isNotNull() & (F.col("readingvalue") > 0) & ~F.isnan("readingvalue")
-        )
-        .groupBy("sitename", "buildingname", "campusname", "grossarea", "utility")
-        .agg(F.avg("readingvalue").alias("_avg"), F.count(F.lit(1)).alias("readings"))
+        usage.groupBy("sitename", "buildingname", "campusname", "grossarea", "utility")
+        .agg((F.sum("usage") / F.sum("readings")).alias("_avg"), F.sum("readings").alias("readings"))
     )
     draw = F.md5(
         F.concat_ws(

@@ -60,8 +60,3 @@ def top_spikes(readings: DataFrame, k: int = 20) -> DataFrame:
 def latest_rows(trend: DataFrame, time_col: str = "day", n: int = 10) -> DataFrame:
     """The ``n`` newest rows of a trend, newest first (ties by site, utility)."""
     return trend.orderBy(F.col(time_col).desc(), "sitename", "utility").limit(n)
-
-
-def first_rows(trend: DataFrame, time_col: str = "day", n: int = 200) -> DataFrame:
-    """The first ``n`` rows of a trend by time, utility and site."""
-    return trend.orderBy(time_col, "utility", "sitename").limit(n)

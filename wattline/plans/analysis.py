@@ -20,10 +20,9 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.sizing import DEFAULT_BROADCAST_ROWS
 from wattline.functions.stages import store_stage
 from wattline.operators import cleaning, efficiency, enrichment, regression, summaries, trends
 from wattline.sources.readers import InputPaths, read_buildings, read_meter_readings, read_weather
@@ -40,7 +39,6 @@ class EnergyAnalysis:
         cutoff_pct: float = 80.0,
         split_seed: int = 42,
         train_fraction: float = 0.8,
-        broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
         pareto_buckets: int = 64,
         strict_names: bool = False,
         unique_matches: bool = False,
@@ -51,7 +49,6 @@ class EnergyAnalysis:
         self.cutoff_pct = cutoff_pct
         self.split_seed = split_seed
         self.train_fraction = train_fraction
-        self.broadcast_rows = broadcast_rows
         self.pareto_buckets = pareto_buckets
         # strict_names: trim keys again and never match blank names;
         # unique_matches: one building record per site, one weather row per hour.
@@ -104,11 +101,16 @@ class EnergyAnalysis:
             self.start,
             self.end,
             strict=self.strict_names,
-            broadcast_rows=self.broadcast_rows,
             sites=self.period_sites,
             unique=self.unique_matches,
         )
 
+    def matched_usage(self, which: Column) -> DataFrame:
+        """Usage per site, building record and utility over the readings where ``which`` holds."""
+        records = enrichment.site_index(self.period_sites, self.buildings, self.strict_names, self.unique_matches)
+        hours = enrichment.prepare_weather(self.weather, self.unique_matches)
+        return enrichment.matched_usage(self.raw_readings.where(which), records, hours, self.start, self.end)
+
     @cached_property
     def site_matches(self) -> DataFrame:
         """Site names of the period with each building record they match."""

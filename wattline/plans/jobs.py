@@ -13,7 +13,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.sizing import broadcast_if_small
 from wattline.functions.stages import store_stage
 from wattline.operators import cleaning, efficiency, enrichment, insights, regression, reports, trends
 from wattline.plans.analysis import EnergyAnalysis
@@ -307,7 +306,7 @@ def building_directory(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def top_consumers(spark: SparkSession, input_dir: str) -> DataFrame:
-    return reports.top_consumers(_analysis(spark, input_dir).enriched, 10)
+    return reports.top_consumers(_analysis(spark, input_dir).matched_usage(F.col("readingvalue").isNotNull()), 10)
 
 
 def most_inefficient(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -331,7 +330,8 @@ def site_intensity_ranking(spark: SparkSession, input_dir: str, k: int | None =
 
 
 def sample_sites(spark: SparkSession, input_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
-    return reports.sample_sites(_analysis(spark, input_dir).enriched, n, seed)
+    positive = F.col("sitename").isNotNull() & (F.col("readingvalue") > 0) & ~F.isnan("readingvalue")
+    return reports.sample_sites(_analysis(spark, input_dir).matched_usage(positive), n, seed)
 
 
 def latest_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -406,7 +406,7 @@ def weather_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def baseline_alerts(spark: SparkSession, input_dir: str, factor: float = 1.5) -> DataFrame:
     a = _analysis(spark, input_dir)
-    baselines = broadcast_if_small(store_stage(insights.site_utility_baselines(a.trend_input)), a.broadcast_rows)
+    baselines = store_stage(insights.site_utility_baselines(a.trend_input))
     return insights.baseline_alerts(a.trend_input, baselines, factor)
 
 

@@ -1,27 +1,13 @@
-, copies AS (
-    SELECT *, row_number() OVER (PARTITION BY meterid, siteid, sitename, utility, readingtime, readingvalue, readingunits,
-                                              year, month, source_file, meterlabel) AS copy_no
+, flags AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY meterid, siteid, sitename, utility, readingtime, readingvalue, readingunits,
+                                           year, month, source_file, meterlabel) AS copy_no,
+           coalesce(meterid IS NOT NULL AND readingtime IS NOT NULL
+                    AND source_file > min(source_file) OVER (PARTITION BY meterid, readingtime), false) AS resent,
+           source_file > min(source_file) OVER (PARTITION BY meterid, readingtime, readingvalue) AS same_value,
+           coalesce(year * 12 + month < TRY_CAST(regexp_extract(source_file, '(\d{4})-(\d{2})', 1) AS INTEGER) * 12
+                                      + TRY_CAST(regexp_extract(source_file, '(\d{4})-(\d{2})', 2) AS INTEGER), false) AS late
     FROM meter_readings
-),
-first_file AS (
-    SELECT meterid, readingtime, min(source_file) AS first_file
-    FROM meter_readings WHERE meterid IS NOT NULL AND readingtime IS NOT NULL
-    GROUP BY ALL
-),
-first_values AS (
-    SELECT DISTINCT r.meterid, r.readingtime, r.readingvalue
-    FROM meter_readings r JOIN first_file f USING (meterid, readingtime)
-    WHERE r.source_file = f.first_file
-),
-flags AS (
-    SELECT c.source_file, c.copy_no,
-           coalesce(c.source_file > f.first_file, false) AS resent,
-           EXISTS (SELECT 1 FROM first_values v
-                   WHERE v.meterid = c.meterid AND v.readingtime = c.readingtime
-                     AND v.readingvalue IS NOT DISTINCT FROM c.readingvalue) AS same_value,
-           coalesce(c.year * 12 + c.month < TRY_CAST(regexp_extract(c.source_file, '(\d{4})-(\d{2})', 1) AS INTEGER) * 12
-                                          + TRY_CAST(regexp_extract(c.source_file, '(\d{4})-(\d{2})', 2) AS INTEGER), false) AS late
-    FROM copies c LEFT JOIN first_file f ON c.meterid = f.meterid AND c.readingtime = f.readingtime
 )
 SELECT source_file, count(*) AS n_rows,
        count(*) FILTER (WHERE copy_no > 1) AS exact_repeats,

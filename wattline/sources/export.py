@@ -10,17 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 ISO_UTC_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+CSV_FORMAT = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# An empty field is null and a quoted one is empty text; Spark's reader tells
+# them apart only if null has a text of its own. Quoted text may hold line breaks.
+CSV_READING = CSV_FORMAT | {"nullValue": "\u0001null", "multiLine": "true"}
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """One CSV folder with a header row; nulls as empty fields."""
+    """One CSV folder with a header row; nulls as empty fields, empty text as a quoted one."""
     (
         df.write.mode("overwrite")
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+        .options(**CSV_FORMAT)
         .option("timeZone", "UTC")
         .option("timestampFormat", ISO_UTC_TIMESTAMP)
         .option("dateFormat", "yyyy-MM-dd")
@@ -56,6 +62,5 @@ def read_export(df_schema_source: DataFrame, path: str, fmt: str) -> DataFrame:
         "timestampFormat", ISO_UTC_TIMESTAMP
     )
     if fmt == "csv":
-        spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-        return reader.options(header="true", quote='"', escape='"', **spaces).csv(path)
+        return reader.options(**CSV_READING).csv(path)
     return reader.json(path)

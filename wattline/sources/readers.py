@@ -14,12 +14,13 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattline import schemas
 from wattline.operators.cleaning import check_key_columns
+from wattline.sources.export import CSV_READING
 
 METER_READINGS_TABLE = "meter_readings"
 BUILDING_METADATA_TABLE = "building_metadata"
@@ -30,13 +31,17 @@ def align_to_schema(df: DataFrame, schema: T.StructType, keep_extra: bool = Fals
     """Select the schema's columns by name, casting each; absent ones become null.
 
     Casts use ``try_cast`` so a malformed value becomes null instead of failing
-    the job. With ``keep_extra`` the input's other columns follow unchanged.
+    the job. A time given as text without an offset is UTC. With ``keep_extra``
+    the input's other columns follow unchanged.
     """
-    present = set(df.columns)
+    present = dict(df.dtypes)
     cols = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+            value = F.col(field.name)
+            if present[field.name] == "string" and isinstance(field.dataType, T.TimestampType):
+                value = _with_offset(value)
+            cols.append(value.try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     if keep_extra:
@@ -45,6 +50,17 @@ def align_to_schema(df: DataFrame, schema: T.StructType, keep_extra: bool = Fals
     return df.select(*cols)
 
 
+def _with_offset(text: Column) -> Column:
+    """A time as text, marked as UTC if it names no offset."""
+    text = F.trim(text)
+    date = r"^\d{4}-\d{1,2}-\d{1,2}"
+    return (
+        F.when(text.rlike(date + "$"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(date + r"[ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d*)?)?$"), F.concat(text, F.lit("Z")))
+        .otherwise(text)
+    )
+
+
 def union_months(frames: Sequence[DataFrame]) -> DataFrame:
     """UNION ALL by column name; a column missing from a frame is null there."""
     if not frames:
@@ -59,14 +75,14 @@ def read_parquet_raw(spark: SparkSession, path: str | Sequence[str]) -> DataFram
 
 
 def expand_paths(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
-    """Files matching each path or glob pattern, in name order."""
+    """Files and folders matching each path or glob pattern, in name order."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     files: list[str] = []
     for pattern in patterns:
         path = jvm.org.apache.hadoop.fs.Path(pattern)
         statuses = path.getFileSystem(conf).globStatus(path) or []
-        matched = sorted(str(st.getPath().toString()) for st in statuses if st.isFile())
+        matched = sorted(str(st.getPath().toString()) for st in statuses)
         files.extend(matched if matched else [pattern])
     return files
 
@@ -75,11 +91,19 @@ def read_csv_raw(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """CSV files with a header, all columns text, aligned by name across files.
 
     Globs are expanded and each file is read on its own: read together, Spark
-    would apply the first file's header to every file by position.
+    would apply the first file's header to every file by position. A file may
+    also be a folder of parts with one header. Rows get the file's name as
+    ``source_file`` unless the file has that column.
+
+    Text may hold line breaks, so one part is read by one task: deliver large
+    files in parts.
     """
-    frames = [
-        spark.read.option("header", "true").option("inferSchema", "false").csv(p) for p in expand_paths(spark, paths)
-    ]
+    frames = []
+    for path in expand_paths(spark, paths):
+        frame = spark.read.options(**CSV_READING).csv(path)
+        if "source_file" not in frame.columns:
+            frame = frame.withColumn("source_file", F.lit(path.rstrip("/").rsplit("/", 1)[-1]))
+        frames.append(frame)
     return union_months(frames)
 
 

@@ -27,13 +27,14 @@ def new_root(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> str:
 class TableStore:
     """Whole-table overwrite and read-back of named tables under one root."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet", suffix: str = ""):
         self.spark = spark
         self.root = (root or new_root(spark)).rstrip("/")
         self.fmt = fmt
+        self.suffix = suffix
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/{name}{self.suffix}"
 
     def write(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the stored table."""

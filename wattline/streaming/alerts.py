@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wattline.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from wattline.functions.stages import store_stage
 from wattline.operators import cleaning, insights
 from wattline.streaming.ingest import reading_stream
@@ -27,12 +26,11 @@ def start_usage_alerts(
     factor: float = 1.5,
     once: bool = True,
     fmt: str = "parquet",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start the alert query; ``baselines`` has sitename, utility, baseline_value."""
     readings = cleaning.trend_readings(reading_stream(spark, landing_dir, fmt))
-    alerts = insights.baseline_alerts(readings, broadcast_if_small(baselines, broadcast_rows), factor)
+    alerts = insights.baseline_alerts(readings, baselines, factor)
     writer = (
         alerts.writeStream.format("parquet")
         .outputMode("append")
