@@ -26,8 +26,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles overlap by 80% or more."""
-    return _without(docs, near_duplicates.near_duplicate_groups(docs).where("not kept"))
+    """Keep one document of each group whose five-word shingles overlap by 80% or more.
+
+    Of rows that repeat both id and text, one stays. Texts without words and
+    rows without an id have no copies.
+    """
+    kept = _without(docs, near_duplicates.near_duplicate_groups(docs).where("not kept"))
+    repeated = store_stage(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return once.union(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +45,16 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
     found, _ = secret_ledger.find_secrets(docs)
-    spans = store_stage(found.where("size(spans) > 0").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_id"), "spans")
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    redacted = F.when(F.col("_id").isNotNull(), secret_ledger.redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    return joined.withColumn("text", redacted).select(*docs.columns)
+    spans = store_stage(
+        found.where("size(spans) > 0")
+        .select(F.col("doc_id").alias("_secret_id"), F.col("blob").alias("_secret_blob"), F.col("spans").alias("_secret_spans"))
+        .dropDuplicates(["_secret_id", "_secret_blob"]),
+        "spans",
+    )
+    text, found_spans = F.col("text"), F.col("_secret_spans")
+    same = F.col("doc_id").eqNullSafe(F.col("_secret_id")) & (secret_ledger.blob_address(text) == F.col("_secret_blob"))
+    redacted = F.when(found_spans.isNotNull(), secret_ledger.redact(text, found_spans)).otherwise(text)
+    return docs.join(spans, same, "left").withColumn("text", redacted).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

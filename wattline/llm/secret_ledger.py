@@ -57,10 +57,14 @@ _SPANS = "array<struct<start:int,end:int>>"
 LEDGER_SCHEMA = f"blob binary, scanned array<string>, findings map<string,{_SPANS}>"
 
 
+def blob_address(text: Column) -> Column:
+    """SHA-256 of the text; null counts as empty."""
+    return F.unhex(F.sha2(F.encode(F.coalesce(text, F.lit("")), "UTF-8"), 256))
+
+
 def address(documents: DataFrame) -> DataFrame:
     """Adds ``blob``, the SHA-256 of the text; null counts as empty."""
-    text = F.coalesce("text", F.lit(""))
-    return documents.withColumn("text", text).withColumn("blob", F.unhex(F.sha2(F.encode(text, "UTF-8"), 256)))
+    return documents.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("blob", blob_address(F.col("text")))
 
 
 def _spans(text: str, matches: str, rule: Rule) -> Column:
@@ -129,7 +133,7 @@ def find_secrets(documents: DataFrame, ledger: DataFrame | None = None, rules: S
     """Secrets in every document, and the new ledger entries that this scan adds.
 
     ``documents`` needs ``doc_id`` and ``text``. The first result has one row
-    per input row: ``doc_id`` and ``spans``, an array of (start, kind_rank,
+    per input row: ``doc_id``, ``blob`` and ``spans``, an array of (start, kind_rank,
     end, kind) in order of start, then of the rules. Positions count
     characters and ends are exclusive. Null and empty texts have no spans; an
     empty table gives no rows.
@@ -141,7 +145,7 @@ def find_secrets(documents: DataFrame, ledger: DataFrame | None = None, rules: S
     spans = store_stage(hits.groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list(_ranked(rules)))).alias("spans")), "findings")
     places = store_stage(addressed.select("doc_id", "blob"), "places")
     empty = F.array().cast(spans.schema["spans"].dataType)
-    return places.join(spans, "blob", "left").select("doc_id", F.coalesce("spans", empty).alias("spans")), new
+    return places.join(spans, "blob", "left").select("doc_id", "blob", F.coalesce("spans", empty).alias("spans")), new
 
 
 def _ranked(rules: Sequence[Rule]) -> Column:
