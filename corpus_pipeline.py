@@ -31,10 +31,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows that repeat both id and text, one stays. Texts without words and
     rows without an id have no copies.
     """
-    kept = _without(docs, near_duplicates.near_duplicate_groups(docs).where("not kept"))
+    copies = store_stage(near_duplicates.near_duplicate_groups(docs).where("not kept").select("doc_id").distinct(), "copies")
     repeated = store_stage(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-    return once.union(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
+    once = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    again = docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return once.union(again).join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
