@@ -107,6 +107,20 @@ def test_changed_numbers_and_names_are_still_found(spark):
     assert {(r.doc_id, r.verbatim) for r in found} == {(1, True), (2, False)}
 
 
+def test_short_items_bare_numbers_and_long_excerpts_are_found(spark):
+    long_item = _words(random.Random(8), 1000)
+    items = [(1, "What is the capital of France?"), (2, "12 7 9 31 5 88 2 64 17 3"), (3, long_item), (4, "Tom 5")]
+    texts = [
+        "As a warm-up What is the capital of France? Answer in one word please",
+        "the list 12 7 9 31 5 88 2 64 17 3 was sorted by hand",
+        "intro " + " ".join(long_item.split()[300:550]) + " outro",
+        "the list 13 7 8 31 6 88 1 64 18 3 was sorted by hand; Tim 5 and Tom 6",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    found = decontamination.find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.verbatim) for r in found) == [(1, 1, True), (2, 2, True), (3, 3, True)]
+
+
 def test_secret_scan_reads_each_blob_once(spark):
     rows = [(1, "é token=abc123xyz"), (2, "é token=abc123xyz"), (3, "secret=token: abcdefgh"), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

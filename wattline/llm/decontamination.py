@@ -2,7 +2,8 @@
 
 Texts are reduced to templates: numbers, units and names become typed
 placeholders, other words are lower-cased and lose their punctuation. Windows
-of a template are hashed and joined with those of the benchmark. The values
+of the words and of the template are hashed and joined with those of the
+benchmark. The values
 behind the placeholders then tell a changed copy from a chance match: each
 value of the item must have one value in the document throughout.
 
@@ -12,7 +13,7 @@ nearly all windows before the join; it never drops a match.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,12 @@ from wattline.functions.stages import store_stage
 from wattline.llm.words import byte_values, slices, text_bytes, windows, word_hashes
 
 WINDOW = 8
-# A window needs this many ordinary words to say anything about its origin.
+# A window with changed values needs this many ordinary words to say anything about its origin.
 LEAST_WORDS = 4
-# Share of an item's windows that a document must hold.
+# Share of an item's windows that shows the item in a document.
 LEAST_SHARE = 0.3
+# So many of an item's words in a row show it too, however long it is.
+LONG_RUN = 30
 FIELD_BITS = 1 << 22
 UNITS = "mm cm m km mg g kg t ml l s min h ms kw kwh mph kmh percent dollars euros pounds miles feet inches hours minutes days years meters metres grams litres"
 
@@ -36,7 +39,8 @@ _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?:\n"])
 _DIGIT = np.isin(np.arange(256), np.arange(0x30, 0x3A))
 _UNITS = np.sort(word_hashes(*text_bytes(pa.array([UNITS])), _LETTERS)[0])
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
-_ROWS = "id long, place int, key long, slots array<long>"
+_ROWS = "id long, place int, width int, key long, slots array<long>, telling boolean"
+_TYPES = {"id": pa.int64(), "place": pa.int32(), "width": pa.int32(), "key": pa.int64(), "slots": pa.list_(pa.int64()), "telling": pa.bool_()}
 
 
 def template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,28 +63,42 @@ def template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hashes, np.select([number, unit, capital & ~opens], [_NUMBER, _UNIT, _NAME], hashes), words
 
 
-def _windows(field: np.ndarray | None):
-    """Windows of each text that have enough ordinary words and, given ``field``, whose bit is set."""
+def _windows(widths: Sequence[int], field: np.ndarray | None = None):
+    """Windows of each text by their exact words, and by their template if that has placeholders and enough ordinary words.
+
+    Items (no ``field``) have windows of ``WINDOW`` words, or one of all words
+    if they are shorter. Documents have windows of all ``widths``, as far as
+    the bit in ``field`` is set; their exact windows carry no values.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, typed, words = template(*text_bytes(part.column("text")))
                 plain = np.concatenate([[0], np.cumsum(typed > _UNIT)])
+                sizes, ids = np.diff(words), part.column("id").to_pylist()
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                place = np.arange(len(hashes)) - words[:-1][text]
                 rows = []
-                for doc_id, low, high in zip(part.column("id").to_pylist(), words[:-1], words[1:], strict=True):
-                    keys = windows(typed[low:high], WINDOW)
-                    width = min(WINDOW, high - low)
-                    at = np.arange(low, low + len(keys))
-                    good = plain[at + width] - plain[at] >= min(LEAST_WORDS, width)
-                    if field is not None:
-                        good &= field[keys % np.uint64(FIELD_BITS)]
-                    for i in np.flatnonzero(good):
-                        inside = slice(low + i, low + i + width)
-                        rows.append((doc_id, i, keys[i].view(np.int64), hashes[inside][typed[inside] <= _UNIT].view(np.int64)))
-                columns = list(zip(*rows, strict=True)) or [[]] * 4
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["id", "place", "key", "slots"])
+                for width in widths:
+                    fits = place + width <= sizes[text]
+                    if field is None:
+                        fits &= np.minimum(sizes[text], WINDOW) == width
+                    at = np.flatnonzero(fits)
+                    if not len(at):
+                        continue
+                    ordinary = plain[at + width] - plain[at]
+                    telling = ordinary >= min(LEAST_WORDS, width)
+                    for source, good in ((hashes, ordinary >= 0), (typed, telling & (ordinary < width))):
+                        keys = windows(source, width)[at]
+                        if field is not None:
+                            good &= field[keys % np.uint64(FIELD_BITS)]
+                        for i in np.flatnonzero(good):
+                            inside = slice(at[i], at[i] + width)
+                            slots = None if field is not None and source is hashes else hashes[inside][typed[inside] <= _UNIT].view(np.int64)
+                            rows.append((ids[text[at[i]]], place[at[i]], width, keys[i].view(np.int64), slots, telling[i]))
+                columns = list(zip(*rows, strict=True)) or [[]] * len(_TYPES)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES.values(), strict=True)], list(_TYPES))
 
     return run
 
@@ -89,39 +107,62 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     """Documents that hold benchmark items, one row per document and item.
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs
-    ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, ``share`` (of
-    the item's windows, ``LEAST_SHARE`` or more) and ``verbatim`` (numbers,
-    units and names agree too). A text of fewer than ``WINDOW`` words is one
-    window. Null and empty texts, rows without an id and items without a
-    telling window match nothing. Repeated rows count once.
+    ``item_id`` and ``text``. A document holds an item if it has
+    ``LEAST_SHARE`` of the item's windows, word by word or with values changed
+    consistently, or ``LONG_RUN`` of its words in a row. Returns ``doc_id``,
+    ``item_id``, ``share`` (of the item's windows) and ``verbatim`` (numbers,
+    units and names agree too).
+
+    An item of fewer than ``WINDOW`` words is one window, so an item of one
+    word is found wherever that word stands. Windows with few ordinary words
+    match by their exact words only. Null and empty texts and rows without an
+    id match nothing. Repeated rows count once.
     """
     items = store_stage(
-        benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("id"), "text").mapInArrow(_windows(None), _ROWS), "items"
+        benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("id"), "text").mapInArrow(_windows(range(1, WINDOW + 1)), _ROWS),
+        "items",
     )
+    widths = sorted(row.width for row in items.select("width").distinct().collect())
     field = np.zeros(FIELD_BITS, bool)
     # At most one row per 64 bits of the field, however large the benchmark is.
     bit = F.col("key").bitwiseAND(FIELD_BITS - 1)
     for row in items.select(bit.alias("bit")).distinct().groupBy(F.floor(F.col("bit") / 64)).agg(F.collect_list("bit").alias("bits")).toLocalIterator():
         field[row.bits] = True
     found = (
-        documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(_windows(field), _ROWS)
-        .select(F.col("id").alias("doc_id"), "key", F.col("slots").alias("values"))
+        documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(_windows(widths, field), _ROWS)
+        .select(F.col("id").alias("doc_id"), F.col("place").alias("at"), "key", F.col("slots").alias("values"))
+    )
+    sizes = items.groupBy(F.col("id").alias("item_id")).agg(
+        F.countDistinct("place").alias("windows"), F.countDistinct(F.when(F.col("telling"), F.col("place"))).alias("telling_windows")
     )
-    sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("place").alias("windows"))
-    same = F.arrays_zip("slots", "values")
+    same = F.col("slots") == F.col("values")
     matches = (
         found.join(items.withColumnRenamed("id", "item_id"), "key")
+        .withColumn("values", F.coalesce("values", "slots"))
         .groupBy("doc_id", "item_id", "place")
-        .agg(F.min_by(same, F.col("slots") != F.col("values")).alias("pairs"), F.max(F.col("slots") == F.col("values")).alias("verbatim"))
+        .agg(
+            F.min_by(F.arrays_zip("slots", "values"), F.struct(~same, "at")).alias("pairs"),
+            F.max(same).alias("verbatim"),
+            F.max("telling").alias("telling"),
+        )
         .groupBy("doc_id", "item_id")
-        .agg(F.count("*").alias("found"), F.min("verbatim").alias("verbatim"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
+        .agg(
+            F.count("*").alias("found"),
+            F.count_if("telling").alias("told"),
+            F.min("verbatim").alias("verbatim"),
+            F.sort_array(F.collect_list(F.when(F.col("verbatim"), F.col("place")))).alias("copied"),
+            F.array_distinct(F.flatten(F.collect_list(F.when(F.col("telling"), F.col("pairs"))))).alias("pairs"),
+        )
     )
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["slots"])))
+    # So many windows in a row cover LONG_RUN words.
+    row = LONG_RUN - WINDOW + 1
+    long_run = F.exists(F.zip_with("copied", F.slice("copied", row, F.size("copied") + 1), lambda a, b: F.coalesce(b - a == row - 1, F.lit(False))), lambda x: x)
+    told = F.coalesce(F.try_divide("told", "telling_windows"), F.lit(0.0))
     return (
         matches.join(sizes, "item_id")
-        .withColumn("share", F.col("found") / F.col("windows"))
-        .where((F.col("share") >= LEAST_SHARE) & (F.col("verbatim") | consistent))
-        .select("doc_id", "item_id", "share", "verbatim")
+        .where(((told >= LEAST_SHARE) & consistent) | (F.size("copied") / F.col("windows") >= LEAST_SHARE) | long_run)
+        .select("doc_id", "item_id", F.greatest(told, F.col("found") / F.col("windows")).alias("share"), "verbatim")
     )
 
 
