@@ -121,6 +121,16 @@ def test_short_items_bare_numbers_and_long_excerpts_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.verbatim) for r in found) == [(1, 1, True), (2, 2, True), (3, 3, True)]
 
 
+def test_a_changed_copy_is_found_beside_other_versions(spark):
+    item = "Every morning Tom buys 5 apples at the market and then Tom gives 5 apples to Anna before they walk home for dinner."
+    first = "Every morning Max buys 8 apples at the market and then Max gives 7 apples to Lisa before they walk home for dinner."
+    copy = first.replace("7", "8").replace("Max", "Ben").replace("8", "9")
+    texts = [f"{first} {copy}", first, f"buys 5 apples at the market and then Tom gives it back. {copy}"]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    found = decontamination.find_benchmark_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.share > 0.9) for r in found) == [(1, True), (3, True)]
+
+
 def test_secret_scan_reads_each_blob_once(spark):
     rows = [(1, "é token=abc123xyz"), (2, "é token=abc123xyz"), (3, "secret=token: abcdefgh"), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -5,7 +5,7 @@ placeholders, other words are lower-cased and lose their punctuation. Windows
 of the words and of the template are hashed and joined with those of the
 benchmark. The values
 behind the placeholders then tell a changed copy from a chance match: each
-value of the item must have one value in the document throughout.
+value of the item must have one value throughout an occurrence.
 
 A bit field of fixed size, set for the benchmark's windows, lets tasks drop
 nearly all windows before the join; it never drops a match.
@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.stages import store_stage
@@ -30,6 +30,8 @@ LEAST_WORDS = 4
 LEAST_SHARE = 0.3
 # So many of an item's words in a row show it too, however long it is.
 LONG_RUN = 30
+# Matches whose offsets between document and item differ by less than half of one of these may form one occurrence.
+DRIFTS = (8, 64, 512)
 FIELD_BITS = 1 << 22
 UNITS = "mm cm m km mg g kg t ml l s min h ms kw kwh mph kmh percent dollars euros pounds miles feet inches hours minutes days years meters metres grams litres"
 
@@ -103,15 +105,29 @@ def _windows(widths: Sequence[int], field: np.ndarray | None = None):
     return run
 
 
+def _occurrences(offset: Column) -> Column:
+    """The occurrences of an item that a match may belong to, by its place in the document less that in the item.
+
+    Matches of one unchanged stretch share their offset; edits move it. So
+    matches are grouped by equal offsets, by overlapping ranges of offsets, and
+    over the whole document.
+    """
+    ranges = [F.struct(F.lit(drift).alias("drift"), (F.floor(offset / (drift // 2)) - k).alias("range")) for drift in DRIFTS for k in (0, 1)]
+    exact, whole = (F.struct(F.lit(drift).alias("drift"), value.cast("long").alias("range")) for drift, value in ((0, offset), (-1, F.lit(0))))
+    return F.array(exact, *ranges, whole)
+
+
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold benchmark items, one row per document and item.
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs
     ``item_id`` and ``text``. A document holds an item if it has
     ``LEAST_SHARE`` of the item's windows, word by word or with values changed
-    consistently, or ``LONG_RUN`` of its words in a row. Returns ``doc_id``,
-    ``item_id``, ``share`` (of the item's windows) and ``verbatim`` (numbers,
-    units and names agree too).
+    consistently, or ``LONG_RUN`` of its words in a row. Each occurrence of an
+    item is judged by itself, so other versions in the same text do not hide
+    it. Returns ``doc_id``, ``item_id``, and of the fullest such occurrence
+    ``share`` (of the item's windows) and ``verbatim`` (numbers, units and
+    names agree too).
 
     An item of fewer than ``WINDOW`` words is one window, so an item of one
     word is found wherever that word stands. Windows with few ordinary words
@@ -139,13 +155,14 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     matches = (
         found.join(items.withColumnRenamed("id", "item_id"), "key")
         .withColumn("values", F.coalesce("values", "slots"))
-        .groupBy("doc_id", "item_id", "place")
+        .withColumn("occurrence", F.explode(_occurrences(F.col("at") - F.col("place"))))
+        .groupBy("doc_id", "item_id", "occurrence", "place")
         .agg(
             F.min_by(F.arrays_zip("slots", "values"), F.struct(~same, "at")).alias("pairs"),
             F.max(same).alias("verbatim"),
             F.max("telling").alias("telling"),
         )
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc_id", "item_id", "occurrence")
         .agg(
             F.count("*").alias("found"),
             F.count_if("telling").alias("told"),
@@ -162,7 +179,9 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     return (
         matches.join(sizes, "item_id")
         .where(((told >= LEAST_SHARE) & consistent) | (F.size("copied") / F.col("windows") >= LEAST_SHARE) | long_run)
-        .select("doc_id", "item_id", F.greatest(told, F.col("found") / F.col("windows")).alias("share"), "verbatim")
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.struct(F.greatest(told, F.col("found") / F.col("windows")).alias("share"), "verbatim")).alias("best"))
+        .select("doc_id", "item_id", "best.share", "best.verbatim")
     )
 
 
