@@ -99,6 +99,19 @@ def test_mix_meets_its_targets(documents):
     assert rows.sort_values("doc_id").taken.tolist() == mixing.plan_mix(documents.repartition(2)).toPandas().sort_values("doc_id").taken.tolist()
 
 
+def test_rows_without_an_id_are_mixed_each_by_itself(spark):
+    rows = [(None if i % 2 else 7, " ".join([f"w{i}"] * (5 + 40 * (i % 7))), "abc"[i % 3]) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned = {r.source: r.taken for r in mixing.plan_mix(docs).groupBy("source").agg(F.sum("taken").alias("taken")).collect()}
+    sizes, taken, parts = {text.split()[0]: len(text.split()) for _, text, _ in rows}, dict.fromkeys("abc", 0), dict.fromkeys("abc", 0)
+    for r in mixing.mixed_documents(docs).collect():
+        words = r.text.split()
+        taken[r.source] += len(words)
+        parts[r.source] += len(words) < sizes[words[0]]
+        assert r.copy <= 3
+    assert taken == planned and max(parts.values()) <= 1
+
+
 def test_changed_numbers_and_names_are_still_found(spark):
     item = "Every morning Tom buys 5 apples and gives 3 apples to Anna before they walk home for dinner."
     copy = "Intro. Every morning Max buys 8 apples and gives 2 apples to Lisa before they walk home for dinner. End"

@@ -56,7 +56,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
 
 
 def plan_mix(
-    documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3, preference: str | None = None, seed: int = 0
+    documents: DataFrame,
+    weights: Sequence[float] = (5, 2, 1),
+    most: float = 3,
+    preference: str | None = None,
+    seed: int = 0,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
@@ -64,17 +69,21 @@ def plan_mix(
     names a column of positive numbers that raise a document's odds of an
     extra copy over others of its source; without it (or where it is null) all
     have the same odds. Returns one row per input row: ``doc_id``, ``source``,
-    ``size`` (words), ``source_size``, ``target`` (its source's) and ``taken``
-    (words, repeats counted).
+    ``size`` (words), ``source_size``, ``target`` (its source's), ``taken``
+    (words, repeats counted) and the columns named by ``keep``.
 
     A source's ``taken`` adds up to its target, rounded to a word: the last
     sampled document is taken in part. No document is taken more than ``most``
-    times. Draws depend on ``seed`` and ``doc_id`` alone, so reruns agree.
+    times. Draws depend on ``seed``, ``doc_id`` and ``text`` alone, so reruns
+    agree and different texts under one id, or without an id, are drawn apart.
     Null, empty and blank texts have size 0 and nothing is taken of them. A
     null source is a source of its own. An empty table gives no rows.
     """
     liking = F.coalesce(F.col(preference).cast("double"), F.lit(1.0)) if preference else F.lit(1.0)
-    sized = store_stage(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), liking.alias("liking")), "sizes")
+    drawn = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    sized = store_stage(
+        documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), liking.alias("liking"), drawn.alias("drawn"), *keep), "sizes"
+    )
     by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("liking")).alias("liked"))
     targets = source_targets(by_source.select("source", "source_size"), weights, most)
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -85,17 +94,16 @@ def plan_mix(
         .withColumn("extra", F.round("target").cast("long") - F.col("copies") * F.col("source_size")),
         "sources",
     )
-    drawn = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     wanted = F.try_divide("extra", "source_size")
     chance = F.least(F.greatest(F.try_divide(F.col("extra") * F.col("liking"), "liked"), F.lit(1e-9)), F.lit(1 - 1e-9))
     usual = F.least(F.greatest(wanted, F.lit(1e-9)), F.lit(1 - 1e-9))
     def odds(p: Column) -> Column:
         return p / (1 - p)
 
-    rank = odds(drawn) / odds(chance) * odds(usual)
+    rank = odds(F.col("drawn")) / odds(chance) * odds(usual)
     ranked = (
         sized.join(sources, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("rank", F.when(F.col("size") > 0, rank).otherwise(odds(drawn)))
+        .withColumn("rank", F.when(F.col("size") > 0, rank).otherwise(odds(F.col("drawn"))))
         .withColumn("slice", F.floor(F.col("rank") / (1 + F.col("rank")) * SLICES))
     )
     slices = ranked.groupBy("of", "slice").agg(F.sum("size").alias("words"))
@@ -108,7 +116,7 @@ def plan_mix(
     return (
         ranked.join(starts, F.col("of").eqNullSafe(F.col("o")) & (F.col("slice") == F.col("s")))
         .withColumn("part", F.greatest(F.least(room, F.col("size")), F.lit(0)))
-        .select("doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size") + F.col("part")).cast("long").alias("taken"))
+        .select("doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size") + F.col("part")).cast("long").alias("taken"), *keep)
     )
 
 
@@ -116,16 +124,17 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The documents of the mix, one row per copy, with the columns of ``documents`` and ``copy`` (from 1).
 
     A document taken in part has its leading words, joined by single spaces, as
-    its last copy. Takes the options of ``plan_mix``. Rows that repeat an id
-    share evenly what the mix takes of it.
+    its last copy. Takes the options of ``plan_mix``. Rows that repeat an id or
+    have none are taken each by itself.
     """
-    plan = plan_mix(documents, **options).where("taken > 0").groupBy("doc_id").agg(F.floor(F.sum("taken") / F.count("*")).alias("_taken"))
-    size = word_count(F.col("text"))
-    taken = documents.join(plan.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_size", size)
-    copies = taken.where("_size > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
+    # Stored, so that every later read gives a row the same number.
+    rows = store_stage(documents.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    plan = plan_mix(rows, keep=["_row"], **options).where("taken > 0").select("_row", F.col("taken").alias("_taken"), F.col("size").alias("_size"))
+    taken = rows.join(plan, "_row")
+    copies = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
     left = (F.col("_taken") - (F.col("copy") - 1) * F.col("_size")).cast("int")
     cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), left), " ")
-    return copies.withColumn("text", F.when(left < F.col("_size"), cut).otherwise(F.col("text"))).drop("_id", "_taken", "_size")
+    return copies.withColumn("text", F.when(left < F.col("_size"), cut).otherwise(F.col("text"))).drop("_row", "_taken", "_size")
 
 
 def source_mix(spark, folder: str) -> DataFrame:
