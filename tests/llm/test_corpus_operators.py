@@ -155,6 +155,20 @@ def test_secret_scan_reads_each_blob_once(spark):
     assert dict(map(tuple, clean.collect()))[1] == "é [secret]"
 
 
+def test_private_keys_are_replaced_whole(spark):
+    # Made-up key text.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    line = "MIIEabcd+/12" * 5 + "wxyz"
+    body = "\n".join([line] * 20 + ["Ab3/x=="])
+    locked = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n{body}"
+    keys = [f"{begin}\n{body}\n{end}", f"{begin}\n{locked}\n{end}", f"{begin}\n{body}", f"{begin}\n{locked}", f"{begin}\n{body}\n{end}".replace("\n", "\\n"), begin]
+    texts = [f"before {key}\nand after it" for key in keys] + [f"{begin}\n" + f"{line}\n" * 50_000 + end]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found, _ = secret_ledger.find_secrets(docs)
+    clean = docs.join(found, "doc_id").select("doc_id", secret_ledger.redact(F.col("text"), F.col("spans")).alias("t"))
+    assert dict(map(tuple, clean.collect())) == {i: "before [secret]\nand after it" for i in range(len(keys))} | {len(keys): "[secret]"}
+
+
 def test_personal_data_is_confirmed_by_checksums():
     text = "mail a.b@c.org card 4111 1111 1111 1111 not 4111 1111 1111 1112 call +49 30 1234567 iban GB82 WEST 1234 5698 7654 32"
     assert [s.kind for s in personal_data.find_spans(text)] == ["email", "card", "phone", "iban"]

@@ -48,8 +48,19 @@ BASE_RULES = (
     # A run is always matched as a whole, so the minimum can stand in the pattern.
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# From the BEGIN line to the END line. Without one, to the end of the key's lines,
+# which may be quoted, indented or joined by written-out line breaks.
+_KEY_GAP = r"(?:[\s>\"'+,]|\\[nr])"
+_KEY_LINES = (
+    rf"(?:{_KEY_GAP}*+(?:(?:Proc-Type|DEK-Info): [^\s\\]++|[A-Za-z0-9+/]{{30,}}+={{0,2}}+))*+"
+    rf"(?:(?<=[A-Za-z0-9+/]{{30}})(?:[\r\n]|\\[nr])++[\x20\t>\"']*+[A-Za-z0-9+/]++={{0,2}}+(?![^\r\n\\\"']))?+"
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule(
+        "private_key",
+        rf"-----BEGIN [A-Z ]{{0,40}}PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{{0,40}}PRIVATE KEY-----|{_KEY_LINES})",
+        version=2,
+    ),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 RULES = BASE_RULES + MORE_RULES
