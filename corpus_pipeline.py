@@ -19,9 +19,13 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in which no language can be told: null, empty or without a letter."""
+    """Drop texts in which no language can be told: null, empty or without a letter.
+
+    Texts stay if there were no labelled ones to learn languages from.
+    """
     found = language_profiles.identify_languages(docs, F.lit(True))
-    unknown = found.where(F.col("lang_pred") == language_profiles.UNKNOWN)
+    # Of rows that repeat an id, some may hold letters.
+    unknown = found.groupBy("doc_id").agg(F.every(F.col("lang_pred").eqNullSafe(language_profiles.UNKNOWN)).alias("unknown")).where("unknown")
     return _without(docs, unknown).where(F.col("text").rlike(r"\p{L}"))
 
 

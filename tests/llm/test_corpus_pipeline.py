@@ -63,6 +63,11 @@ def test_texts_without_letters_are_rejected(spark, documents, folder):
     assert _ids(corpus_pipeline.identify_language(spark, documents, folder)) == [1, 2, 3, 4, 5, 6, 7, 7, 8, 8, 13, None]
 
 
+def test_texts_stay_without_labels_to_learn_from(spark, documents, folder):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    assert _ids(corpus_pipeline.identify_language(spark, unlabelled, folder)) == [1, 2, 3, 4, 5, 6, 7, 7, 8, 8, 13, None]
+
+
 def test_one_document_of_each_group_stays(spark, documents, folder):
     assert _ids(corpus_pipeline.drop_near_duplicates(spark, documents, folder)) == [1, 4, 5, 6, 7, 8, 8, 10, 11, 12, 13, None, None]
 

@@ -84,7 +84,8 @@ def identify_languages(documents: DataFrame, usable: Column) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``lang_pred`` and ``score`` (the
     cosine with that language, 0 to 1). Null texts and texts without a letter
-    get ``und`` and 0, as does every text if there was nothing to learn from.
+    get ``und`` and 0. If there was nothing to learn from, all other texts get
+    null and 0.
     Ties go to the first language by name. An empty table gives no rows.
     """
     prototypes = learn_prototypes(documents, usable)
@@ -95,10 +96,10 @@ def identify_languages(documents: DataFrame, usable: Column) -> DataFrame:
             for part in slices(batch, "text"):
                 languages, scores = [], []
                 for text in part.column("text"):
-                    vector = profile(text.as_py()) if names else None
-                    cosines = matrix @ vector if vector is not None else None
+                    vector = profile(text.as_py())
+                    cosines = matrix @ vector if names and vector is not None else None
                     best = int(cosines.argmax()) if cosines is not None else 0
-                    languages.append(names[best] if cosines is not None else UNKNOWN)
+                    languages.append(UNKNOWN if vector is None else names[best] if names else None)
                     scores.append(float(np.clip(cosines[best], 0, 1)) if cosines is not None else 0.0)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"]
