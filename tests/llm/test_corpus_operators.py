@@ -175,6 +175,14 @@ def test_personal_data_is_confirmed_by_checksums():
     assert personal_data.find_spans(None) == []
 
 
+@pytest.mark.parametrize(
+    "number", ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES9121000418450200051332", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+)
+def test_account_numbers_end_where_their_country_says(number):
+    text = f"account REF 2024 {number} BIC then {number} 2500 EUR, {number} {number}"
+    assert [text[s.start : s.end] for s in personal_data.find_spans(text) if s.kind == "iban"] == [number] * 4
+
+
 def test_form_measures_match_plain_counting(documents, texts):
     got = {r.doc_id: r for r in quality_rules.apply_quality_rules(documents).collect()}
     for i, text, *_ in texts:

@@ -33,6 +33,32 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# Characters of an account number by country.
+_IBAN_LENGTHS = {
+    country: int(length)
+    for length, *countries in map(
+        str.split,
+        """15 NO
+        16 BE
+        18 DK FI FK FO GL NL SD
+        19 MK SI
+        20 AT BA EE KZ LT LU MN XK
+        21 CH HR LI LV
+        22 BG BH CR DE GB GE IE ME RS VA
+        23 AE GI IL IQ OM SO TL
+        24 AD CZ ES MD PK RO SA SE SK TN VG
+        25 LY PT ST
+        26 IS TR
+        27 BI DJ FR GR IT MC MR SM
+        28 AL AZ BY CY DO GT HN HU LB NI PL
+        29 BR EG PS QA UA
+        30 JO KW MU YE
+        31 MT SC
+        32 LC
+        33 RU""".splitlines(),
+    )
+    for country in countries
+}
 _NATIONAL_ID = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 
@@ -83,6 +109,22 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, last))
 
 
+def _account_numbers(text: str) -> Iterator[tuple[int, int]]:
+    # The pattern also takes words that follow, so the number ends where its
+    # country's length says; for other countries, at the last end that fits.
+    m = _IBAN.search(text)
+    while m:
+        ends, size = [], 0
+        for at in range(m.start(), m.end()):
+            size += text[at] != " "
+            if text[at] != " " and (at + 1 == m.end() or text[at + 1] == " ") and size == _IBAN_LENGTHS.get(m[0][:2], size) and 15 <= size <= 34:
+                ends.append(at + 1)
+        end = next((end for end in reversed(ends) if mod_97(text[m.start() : end])), None)
+        if end:
+            yield m.start(), end
+        m = _IBAN.search(text, end or m.start() + 2)
+
+
 def _proposals(text: str) -> Iterator[tuple[str, int, int, float]]:
     """Kind, start, end and score before context of every confirmed span."""
     for start, end in _emails(text):
@@ -97,9 +139,8 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int, float]]:
         for m in _PHONE.finditer(text):
             if 10 <= len(_digits(m[0])) <= 15:
                 yield "phone", m.start(), m.end(), 0.6
-    for m in _IBAN.finditer(text):
-        if 15 <= len(m[0].replace(" ", "")) <= 34 and mod_97(m[0]):
-            yield "iban", m.start(), m.end(), 0.9
+    for start, end in _account_numbers(text):
+        yield "iban", start, end, 0.9
     for m in _NATIONAL_ID.finditer(text):
         yield "national_id", m.start(), m.end(), 0.35
 
