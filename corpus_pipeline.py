@@ -63,8 +63,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents so that the sources share the corpus by weights 5, 2, 1 in turn."""
-    return mixing.mixed_documents(docs)
+    """Sample and repeat documents so that the sources share the corpus by weights 5, 2, 1 in turn.
+
+    Longer texts are likelier to be sampled.
+    """
+    return mixing.mixed_documents(mixing.with_preference(docs), preference=mixing.PREFERENCE).drop(mixing.PREFERENCE)
 
 
 STAGES = [

@@ -112,6 +112,17 @@ def test_rows_without_an_id_are_mixed_each_by_itself(spark):
     assert taken == planned and max(parts.values()) <= 1
 
 
+def test_longer_texts_are_sampled_in_proportion_to_their_preference(spark, tmp_path):
+    # Texts of 10 and 40 words: the square root doubles.
+    rows = [(i, f"w{i} " * (10 if i % 2 else 40), "abc"[i % 3]) for i in range(12_000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    mix = mixing.source_mix(spark, str(tmp_path)).toPandas()
+    sampled = mix[mix.target < mix.source_size / 2]
+    rates = (sampled.taken > 0).groupby(sampled["size"]).mean()
+    # 0.375 of the source's words are taken, and 50 words in two texts share odds of 1 to 2.
+    assert abs(rates[10] - 0.208) < 0.04 and abs(rates[40] - 0.417) < 0.04
+
+
 def test_changed_numbers_and_names_are_still_found(spark):
     item = "Every morning Tom buys 5 apples and gives 3 apples to Anna before they walk home for dinner."
     copy = "Intro. Every morning Max buys 8 apples and gives 2 apples to Lisa before they walk home for dinner. End"

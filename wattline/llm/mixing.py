@@ -20,6 +20,7 @@ from wattline.functions.stages import store_stage
 WORD = r"[^\x20\x09-\x0D]+"
 # Ranks are summed in this many slices per source, so no task ranks a whole source.
 SLICES = 1024
+PREFERENCE = "_preference"
 
 
 def word_count(text: Column) -> Column:
@@ -27,6 +28,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def with_preference(documents: DataFrame) -> DataFrame:
+    """Adds ``PREFERENCE``, the square root of the text's words: long texts say more, but the longest must not fill the sample."""
+    return documents.withColumn(PREFERENCE, F.sqrt(word_count(F.col("text"))))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
     """Words to take from each source.
 
@@ -138,5 +144,5 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
 
 
 def source_mix(spark, folder: str) -> DataFrame:
-    """The mix of all documents in ``folder`` with source weights 5, 2, 1 in turn."""
-    return plan_mix(spark.read.parquet(f"{folder}/documents.parquet")).drop("source")
+    """The mix of all documents in ``folder`` with source weights 5, 2, 1 in turn; longer texts are likelier to be sampled."""
+    return plan_mix(with_preference(spark.read.parquet(f"{folder}/documents.parquet")), preference=PREFERENCE).drop("source")
