@@ -8,7 +8,8 @@ and changed inputs always give new results.
 
 Stages go under the folder named by ``spark.checkpoint.dir``, which the
 cluster's machines share; a session that names none uses its warehouse folder.
-They are removed when the Python process that wrote them ends.
+They are removed when the Python process that wrote them ends, or earlier if
+a newer version takes their place (``Rewritten``).
 """
 
 from __future__ import annotations
@@ -44,11 +45,34 @@ def store_stage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Rewritten:
+    """A stage that is written anew in every step of an iteration; only its newest version stays on disk."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+        self.path: str | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write ``df``, then remove the version before it, which ``df`` may have read.
+
+        Packed tightly, as the state of an iteration can be larger than its input.
+        """
+        earlier, self.path = self.path, new_folder(self.spark, self.name)
+        df.write.option("compression", "zstd").parquet(self.path)
+        if earlier:
+            _remove(self.spark.sparkContext, earlier)
+            _written.remove(earlier)
+        return self.spark.read.schema(df.schema).parquet(self.path)
+
+
 def _remove_written() -> None:
     context = SparkContext._active_spark_context
-    if context is None or context._jsc is None:
-        return
-    configuration = context._jsc.hadoopConfiguration()
-    for path in _written:
-        folder = context._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(configuration).delete(folder, True)
+    if context is not None and context._jsc is not None:
+        for path in _written:
+            _remove(context, path)
+
+
+def _remove(context: SparkContext, path: str) -> None:
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
