@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
@@ -17,6 +18,7 @@ from wattline.plans import jobs, refresh
 from wattline.plans.analysis import EnergyAnalysis
 from wattline.plans.sql import reference_sql
 from wattline.sources.readers import InputPaths, read_meter_readings
+from wattline.sources.tables import TableStore
 from wattline.streaming import alerts, ingest, merge, trend
 
 
@@ -93,7 +95,7 @@ def test_full_refresh_twice_gives_the_same_tables(spark, sf001, scratch):
 def test_exports_round_trip(spark, sf001, scratch):
     counts = refresh.export_dashboard_tables(spark, sf001, scratch).collect()
     assert len(counts) == 14
-    kpis = spark.read.parquet(f"{scratch}/dashboard_daily_kpis")
+    kpis = TableStore(spark, scratch).read("dashboard_daily_kpis")
     for fmt in ("csv", "json"):
         back = spark.read.schema(kpis.schema).option("header", "true").format(fmt).load(f"{scratch}/exports/dashboard_daily_kpis/{fmt}")
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, kpis.collect()))
@@ -170,25 +172,67 @@ def test_stream_alerts_equal_batch_alerts(spark, odd, scratch):
     assert_same_rows(spark_result(got), duckdb_result(reference_sql("baseline_alerts"), odd))
 
 
+def _deliveries(spark, folder):
+    readings = read_meter_readings(spark, InputPaths.in_folder(folder).readings)
+    names = sorted(r[0] for r in readings.select("source_file").distinct().collect())
+    return {name: readings.filter(F.col("source_file") == name) for name in names}, readings
+
+
 def test_merging_a_file_twice_changes_nothing(spark, odd, scratch):
-    readings = read_meter_readings(spark, InputPaths.in_folder(odd).readings)
-    contrib, table = os.path.join(scratch, "contrib"), os.path.join(scratch, "daily")
-    files = sorted(r[0] for r in readings.select("source_file").distinct().collect())
+    files, _ = _deliveries(spark, odd)
     for name in reversed(files):
-        assert merge.merge_file(spark, readings.filter(F.col("source_file") == name), name, contrib, table)
-    assert not merge.merge_file(spark, readings.filter(F.col("source_file") == files[0]), files[0], contrib, table)
-    assert_same_rows(spark_result(merge.read_daily_trend(spark, table)), duckdb_result(reference_sql("energy_trends"), odd))
+        assert merge.merge_delivery(spark, files[name], name, scratch)
+    name = next(iter(files))
+    assert not merge.merge_delivery(spark, files[name], name, scratch)
+    assert_same_rows(spark_result(merge.read_daily_trend(spark, scratch)), duckdb_result(reference_sql("energy_trends"), odd))
+
+
+def test_merge_redone_after_a_stop_before_it_was_published(spark, odd, scratch, monkeypatch):
+    files, readings = _deliveries(spark, odd)
+    first, second, *_ = files
+    merge.merge_delivery(spark, files[first], first, scratch)
+    before = sorted(map(str, merge.read_daily_trend(spark, scratch).collect()))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge.merge_delivery(spark, files[second], second, scratch)
+    assert sorted(map(str, merge.read_daily_trend(spark, scratch).collect())) == before
+    got = merge.upsert_daily_trend(spark, readings, scratch)
+    assert_same_rows(spark_result(got), duckdb_result(reference_sql("energy_trends"), odd))
 
 
-def test_merge_redone_after_a_stop_before_it_was_recorded(spark, odd, scratch):
-    readings = read_meter_readings(spark, InputPaths.in_folder(odd).readings)
-    contrib, table = os.path.join(scratch, "contrib"), os.path.join(scratch, "daily")
-    files = sorted(r[0] for r in readings.select("source_file").distinct().collect())
-    merge.merge_file(spark, readings.filter(F.col("source_file") == files[0]), files[0], contrib, table)
-    # A stop after the contribution of the second file was stored, before its days were rebuilt.
-    merge.store_contribution(readings.filter(F.col("source_file") == files[1]), files[1], contrib)
-    got = merge.upsert_daily_trend(spark, readings, contrib, table)
-    assert_same_rows(spark_result(got), duckdb_result(reference_sql("energy_trends"), odd))
+def test_deliveries_keep_three_trends_and_report_restated_months(spark, odd, scratch):
+    _, readings = _deliveries(spark, odd)
+    changes = merge.refresh_after_delivery(spark, readings, scratch)
+    store = TableStore(spark, scratch)
+    a = EnergyAnalysis.from_folder(spark, odd)
+    for name, want in (("monthly_trend", a.monthly), ("hourly_trend", a.hourly)):
+        assert_same_rows(spark_result(store.read(name).drop(merge.PART)), spark_result(want))
+    last = {}
+    for row in sorted(changes.collect(), key=lambda r: r.source_file):
+        key = (row.month, row.sitename, row.utility)
+        assert (row.usage_before, row.readings_before) == last.get(key, (None, 0))
+        assert row.restated == (key in last)
+        last[key] = (row.usage_after, row.readings_after)
+    assert {k: v[1] for k, v in last.items()} == {(r.month, r.sitename, r.utility): r.n_readings for r in a.monthly.collect()}
+
+
+def test_later_batches_read_and_keep_no_more_than_early_ones(spark, scratch):
+    rows = [(f"2025-01-0{d} 05:00:00", 1.0, "Hall", "GAS") for d in (1, 2)]
+    batch = spark.createDataFrame(rows, "t string, readingvalue double, sitename string, utility string").selectExpr(
+        "timestamp(t) AS readingtime", "readingvalue", "sitename", "utility"
+    )
+    files = []
+    for i in range(8):
+        assert merge.merge_batch(spark, batch, i, scratch)
+        files.append(len(glob.glob(f"{scratch}/daily_trend/**/part-*", recursive=True)))
+    assert not merge.merge_batch(spark, batch, 7, scratch)
+    assert files[2:] == [files[2]] * 6
+    assert [(r.total_usage, r.n_readings) for r in merge.read_daily_trend(spark, scratch).collect()] == [(8.0, 8)] * 2
 
 
 def test_model_reports_equal_a_recomputation_from_the_predictions(spark, sf001):

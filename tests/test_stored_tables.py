@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattline.plans import jobs
 from wattline.sources.export import export_table, read_export
+from wattline.sources.tables import SLOTS, TableStore
 
 
 def _rows(df):
@@ -57,3 +58,39 @@ def test_exports_keep_outer_spaces_and_microseconds(spark, scratch, fmt):
     df = spark.sql("SELECT 'GAS ' AS utility, TIMESTAMP '2025-01-02 03:04:05.678901' AS at")
     export_table(df, f"{scratch}/{fmt}", fmt)
     assert read_export(df, f"{scratch}/{fmt}", fmt).collect() == df.collect()
+
+
+def test_tables_of_a_run_switch_together_and_folders_stay_few(spark, scratch):
+    for run in range(10):
+        with TableStore(spark, scratch) as store:
+            store.write(spark.range(run), "first")
+            store.write(spark.range(run), "second")
+            assert run == 0 or TableStore(spark, scratch).read("first").count() == run - 1
+    assert [TableStore(spark, scratch).read(name).count() for name in ("first", "second")] == [9, 9]
+    assert spark.table("wattline.second").count() == 9
+    for name in ("first", "second"):
+        assert len([f for f in os.listdir(f"{scratch}/{name}") if not f.startswith((".", "_"))]) == SLOTS
+
+
+def test_a_stopped_run_changes_no_table(spark, scratch):
+    with TableStore(spark, scratch) as store:
+        store.write(spark.range(3), "first")
+    with pytest.raises(RuntimeError), TableStore(spark, scratch) as store:
+        store.write(spark.range(5), "first")
+        raise RuntimeError("stopped")
+    assert TableStore(spark, scratch).read("first").count() == 3
+
+
+def test_only_parts_written_change(spark, scratch):
+    # Names made up for the test: ones that look like dates or numbers, or need escaping in paths.
+    with TableStore(spark, scratch) as store:
+        store.write(spark.createDataFrame([("2025-01", 1), ("007", 2), ("a/b=c d", 3)], "part string, n int"), "t", by="part")
+    with TableStore(spark, scratch) as store:
+        written = store.write(store.read("t", ["007"]).selectExpr("part", "n + 10 AS n"), "t", by="part")
+        assert written.collect() == [("007", 12)]
+    assert sorted(map(tuple, TableStore(spark, scratch).read("t").collect())) == [("007", 12), ("2025-01", 1), ("a/b=c d", 3)]
+
+
+def test_reading_an_unknown_table_fails(spark, scratch):
+    with pytest.raises(ValueError, match="no table 'missing'"):
+        TableStore(spark, scratch).read("missing")

@@ -33,7 +33,8 @@ def _analysis(spark: SparkSession, input_dir: str) -> EnergyAnalysis:
 def enrich_readings(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """Readings of the period matched to buildings and weather; stored as ``enriched``."""
     a = _analysis(spark, input_dir)
-    return TableStore(spark, output).write(a.enriched, "enriched")
+    with TableStore(spark, output) as store:
+        return store.write(a.enriched, "enriched")
 
 
 def clean_meter_readings(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
@@ -46,27 +47,28 @@ def clean_meter_readings(spark: SparkSession, input_dir: str, output: str | None
     clean = a.clean
     for row in cleaning.cleaning_audit(a.raw_readings).orderBy(F.col("source_file").asc_nulls_last()).collect():
         log.info("cleaning %s: %d raw, %d clean", row["source_file"] or "all files", row["n_raw"], row["n_clean"])
-    return TableStore(spark, output).write(clean, "meters_clean")
+    with TableStore(spark, output) as store:
+        return store.write(clean, "meters_clean")
 
 
 def energy_trends(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """Daily, monthly and hour-of-day trends, stored; returns the daily trend."""
     a = _analysis(spark, input_dir)
-    store = TableStore(spark, output)
-    daily = a.use("daily", store.write(trends.daily_trend(a.trend_input), "daily_trend"))
-    store.write(a.monthly, "monthly_trend")
-    store.write(a.hourly, "hourly_trend")
+    with TableStore(spark, output) as store:
+        daily = a.use("daily", store.write(trends.daily_trend(a.trend_input), "daily_trend"))
+        store.write(a.monthly, "monthly_trend")
+        store.write(a.hourly, "hourly_trend")
     return daily
 
 
 def efficiency_priority(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """The Pareto set behind 80% of excess energy; also stores daily and hourly efficiency."""
     a = _analysis(spark, input_dir)
-    store = TableStore(spark, output)
     a.use("dimension", store_stage(a.dimension))
-    priority = store.write(_priority_table(a), "priority_buildings")
-    store.write(a.daily_eff, "daily_efficiency")
-    store.write(a.hourly_eff, "hourly_efficiency")
+    with TableStore(spark, output) as store:
+        priority = store.write(_priority_table(a), "priority_buildings")
+        store.write(a.daily_eff, "daily_efficiency")
+        store.write(a.hourly_eff, "hourly_efficiency")
     return priority
 
 
@@ -81,17 +83,17 @@ def _priority_table(a: EnergyAnalysis) -> DataFrame:
 def intensity_model(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """Held-out predictions of the linear model with their errors; stored once."""
     a = _analysis(spark, input_dir)
-    store = TableStore(spark, output)
     a.use("daily_eff", store_stage(a.daily_eff))
-    return store.write(a.predictions, "daily_efficiency_predictions")
+    with TableStore(spark, output) as store:
+        return store.write(a.predictions, "daily_efficiency_predictions")
 
 
 def energy_dashboard_tables(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """The four dashboard summaries, stored; returns the daily KPI table."""
     a = _analysis(spark, input_dir)
-    store = TableStore(spark, output)
     a.use("daily_eff", store_stage(a.daily_eff))
-    return _write_dashboard(a, store)
+    with TableStore(spark, output) as store:
+        return _write_dashboard(a, store)
 
 
 def _write_dashboard(a: EnergyAnalysis, store: TableStore) -> DataFrame:
@@ -105,9 +107,9 @@ def _write_dashboard(a: EnergyAnalysis, store: TableStore) -> DataFrame:
 def model_error_dashboard(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """Model errors by site, by day and by bucket, stored; returns the per-site table."""
     a = _analysis(spark, input_dir)
-    store = TableStore(spark, output)
     a.use("predictions", store_stage(a.predictions))
-    return _write_error_dashboard(a, store)
+    with TableStore(spark, output) as store:
+        return _write_error_dashboard(a, store)
 
 
 def _write_error_dashboard(a: EnergyAnalysis, store: TableStore) -> DataFrame:

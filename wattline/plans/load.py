@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline.sources import readers
 from wattline.sources.readers import InputPaths
-from wattline.sources.tables import TableStore
+from wattline.sources.tables import new_root, point_catalog_table
 
 
 def load_csv(spark: SparkSession, files: InputPaths, output: str | None = None) -> DataFrame:
@@ -24,10 +24,18 @@ def load_csv(spark: SparkSession, files: InputPaths, output: str | None = None)
     readings = readers.read_meter_readings(spark, files.readings, "csv")
     buildings = readers.read_buildings(spark, files.buildings, "csv")
     weather = readers.read_weather(spark, files.weather, "csv")
-    store = TableStore(spark, output, suffix=".parquet")
-    store.write(buildings, readers.BUILDING_METADATA_TABLE)
-    store.write(weather, readers.WEATHER_HOURLY_TABLE)
-    return store.write(readings, readers.METER_READINGS_TABLE)
+    output = (output or new_root(spark)).rstrip("/")
+    _replace_input(buildings, output, readers.BUILDING_METADATA_TABLE)
+    _replace_input(weather, output, readers.WEATHER_HOURLY_TABLE)
+    return _replace_input(readings, output, readers.METER_READINGS_TABLE)
+
+
+def _replace_input(df: DataFrame, folder: str, name: str) -> DataFrame:
+    path = f"{folder}/{name}.parquet"
+    df.write.mode("overwrite").parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    point_catalog_table(stored, name, path)
+    return stored
 
 
 def load_csv_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

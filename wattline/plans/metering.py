@@ -33,9 +33,9 @@ def _directory(spark: SparkSession, input_dir: str) -> DataFrame:
 def settle_readings(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """One valid reading per meter and time, stored as ``readings_settled``; the other rows go to ``readings_rejected``."""
     deliveries = _deliveries(spark, input_dir)
-    store = TableStore(spark, output)
-    store.write(metering.rejected_readings(deliveries), "readings_rejected")
-    return store.write(metering.settle_readings(deliveries), "readings_settled")
+    with TableStore(spark, output) as store:
+        store.write(metering.rejected_readings(deliveries), "readings_rejected")
+        return store.write(metering.settle_readings(deliveries), "readings_settled")
 
 
 def register_meter_usage(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -46,10 +46,10 @@ def register_meter_usage(spark: SparkSession, input_dir: str) -> DataFrame:
 def building_energy_kwh(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """Daily kWh per building and utility, stored as ``building_energy``; meters left out go to ``meters_unassigned``."""
     settled, directory = store_stage(_settled(spark, input_dir), "settled"), _directory(spark, input_dir)
-    store = TableStore(spark, output)
-    store.write(metering.unassigned_meters(settled, directory), "meters_unassigned")
     buildings = read_buildings(spark, f"{input_dir}/building_metadata.parquet")
-    return store.write(metering.building_energy(metering.metered_energy(settled, directory), buildings), "building_energy")
+    with TableStore(spark, output) as store:
+        store.write(metering.unassigned_meters(settled, directory), "meters_unassigned")
+        return store.write(metering.building_energy(metering.metered_energy(settled, directory), buildings), "building_energy")
 
 
 def peak_demand(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Each stage writes its table whole (overwrite, never append) and the next
 stage reads the stored table back, so every stage reads only tables finished
 in this run and a lost executor recomputes from stored files, not from the
-raw inputs. Stopping the job anywhere and running it again rewrites every
-table in full, so no table ends partial or doubled.
+raw inputs. Readers see the sixteen tables once all are written; a run that
+stops earlier changes none of them, and running it again rewrites every table
+in full.
 """
 
 from __future__ import annotations
@@ -76,6 +77,7 @@ def run_full_refresh(spark: SparkSession, inputs: InputPaths, output: str | None
     a.use("predictions", store.write(a.predictions, "daily_efficiency_predictions"))
     _write_dashboard(a, store)
     _write_error_dashboard(a, store)
+    store.publish()
 
     counts = [(name, store.read(name).count()) for name in STORED_TABLES]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
@@ -98,6 +100,7 @@ def export_dashboard_tables(spark: SparkSession, input_dir: str, output: str | N
     a.use("predictions", store_stage(a.predictions))
     _write_dashboard(a, store)
     _write_error_dashboard(a, store)
+    store.publish()
 
     counts = []
     for name in DASHBOARD_TABLES:

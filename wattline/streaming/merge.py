@@ -1,131 +1,123 @@
-"""Merging each newly delivered monthly file into the stored daily trend.
-
-A file's clean readings of the period are summed per (day, site, utility)
-and kept as that file's contribution, in a table partitioned by UTC day
-(``day_key``) and ``source_file``. The daily trend is stored partitioned by
-``day_key``; merging a file rebuilds only the days its contribution touches,
-by adding up the contributions of those days (partition pruning reads no
-other day), and replaces just those partitions. Late and resent readings
-therefore update the days they fall in, and every other row stays as it was.
-The streaming trend runs the same merge on every micro-batch.
-
-Each step rewrites whole outputs from inputs it does not modify, and a file
-is recorded as merged only after its days are rewritten. A merge stopped at
-any point is simply redone on the next run, and merging a recorded file again
-changes nothing.
+"""Trends kept up to date by adding new readings to running totals.
+
+The stored trends hold one running total per key. New readings are first added
+up on their own, then added to the totals of the days and months they fall in;
+only those are read and rewritten. Late and resent readings therefore update
+the days they belong to, and the hundredth batch costs no more than the tenth.
+
+All tables of a merge are published together with a note of what was merged. A
+merge that stops earlier has changed nothing and is simply run again; one that
+was published is recognised and skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.functions.stages import store_stage
 from wattline.functions.time import utc_date
 from wattline.operators import cleaning, trends
+from wattline.sources.tables import TableStore
 
-KEY = ("day", "sitename", "utility")
-DAY_KEY = "day_key"
-
+KEY = ("sitename", "utility")
+# Parts of the stored trends, as text: the UTC day or the first day of the UTC month.
+PART = "period"
+LAST_BATCH = "last_batch"
 
-def _log_path(contributions_path: str) -> str:
-    # Folders starting with "_" are skipped when the contributions are read.
-    return f"{contributions_path}/_merged_files"
 
+def _sums() -> list[Column]:
+    return [F.sum("total_usage").alias("total_usage"), F.sum("n_readings").alias("n_readings")]
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
+def _add_to_totals(store: TableStore, name: str, added: DataFrame, time: str) -> DataFrame:
+    """Add usage and readings per ``time`` and key to table ``name``; returns the totals of all periods touched."""
+    added = added.withColumn(PART, utc_date(F.col(time)).cast("string"))
+    periods = [row[0] for row in added.select(PART).distinct().collect()]
+    rows = store.read(name, periods).unionByName(added) if store.exists(name) else added
+    return store.write(rows.groupBy(time, *KEY, PART).agg(*_sums()), name, PART, periods)
 
-def merged_files(spark: SparkSession, contributions_path: str) -> set[str]:
-    """Names of the files whose merge completed."""
-    log = _log_path(contributions_path)
-    if not _exists(spark, log):
-        return set()
-    return {r["source_file"] for r in spark.read.parquet(log).select("source_file").distinct().collect()}
 
+def merge_batch(spark: SparkSession, readings: DataFrame, batch: int, root: str) -> bool:
+    """Add a numbered batch to the daily trend under ``root``; returns False if it was merged before.
 
-def file_contribution(file_readings: DataFrame, file_name: str) -> DataFrame:
-    """One file's usage per (day, site, utility) over its clean readings of the period."""
-    daily = trends.daily_trend(cleaning.trend_readings(file_readings))
-    return daily.withColumns({DAY_KEY: utc_date(F.col("day")).cast("string"), "source_file": F.lit(file_name)})
+    Batches come in rising order, so the last number is all there is to remember.
+    """
+    with TableStore(spark, root) as store:
+        if batch <= store.facts.get(LAST_BATCH, -1):
+            return False
+        _add_to_totals(store, "daily_trend", store_stage(trends.daily_trend(cleaning.trend_readings(readings))), "day")
+        store.facts[LAST_BATCH] = batch
+    return True
 
 
-def store_contribution(file_readings: DataFrame, file_name: str, contributions_path: str) -> None:
-    """Write (or rewrite) one file's contribution; other files' partitions stay.
+def merge_delivery(spark: SparkSession, readings: DataFrame, name: str, root: str) -> bool:
+    """Add a delivered file to the daily, monthly and hourly trends; returns False if it was merged before.
 
-    Rows are grouped by day before writing, so each day gets one file rather
-    than one per task.
+    ``trend_changes`` keeps what each delivery did to the monthly trend: usage
+    and readings per month, site and utility before and after it, and whether
+    the row had been published already (``restated``).
     """
-    (
-        file_contribution(file_readings, file_name)
-        .repartition(DAY_KEY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY_KEY, "source_file")
-        .parquet(contributions_path)
+    with TableStore(spark, root) as store:
+        if name in store.parts("trend_changes"):
+            return False
+        counted = cleaning.trend_readings(readings)
+        daily = store_stage(trends.daily_trend(counted))
+        monthly = store_stage(trends.monthly_trend(daily))
+        before = store.read("monthly_trend") if store.exists("monthly_trend") else monthly.limit(0)
+        _add_to_totals(store, "daily_trend", daily, "day")
+        after = _add_to_totals(store, "monthly_trend", monthly, "month")
+        hourly = trends.hourly_trend(counted)
+        if store.exists("hourly_trend"):
+            hourly = hourly.union(store.read("hourly_trend")).groupBy("hour").agg(F.sum("total_energy").alias("total_energy"))
+        store.write(hourly, "hourly_trend")
+        store.write(_changes(name, monthly, before, after), "trend_changes", "source_file", [name] if not monthly.isEmpty() else [])
+    return True
+
+
+def _changes(name: str, added: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    key = ["month", *KEY]
+
+    def totals(monthly: DataFrame, when: str) -> DataFrame:
+        return monthly.select(*key, F.col("total_usage").alias(f"usage_{when}"), F.col("n_readings").alias(f"readings_{when}"))
+
+    return (
+        added.select(*key)
+        .join(totals(after, "after"), key)
+        .join(totals(before, "before"), key, "left")
+        .select(
+            F.lit(name).alias("source_file"),
+            *key,
+            "usage_before",
+            F.coalesce("readings_before", F.lit(0)).alias("readings_before"),
+            "usage_after",
+            "readings_after",
+            F.col("readings_before").isNotNull().alias("restated"),
+        )
     )
 
 
-def read_contributions(spark: SparkSession, contributions_path: str) -> DataFrame:
-    """All stored contributions, with the day key as text."""
-    return spark.read.parquet(contributions_path).withColumn(DAY_KEY, F.col(DAY_KEY).cast("string"))
+def _merge_files(spark: SparkSession, readings: DataFrame, root: str) -> TableStore:
+    """Merge the files of ``readings`` one by one, in the order of their names."""
+    for row in readings.select("source_file").distinct().orderBy("source_file").collect():
+        merge_delivery(spark, readings.where(F.col("source_file") == row.source_file), row.source_file, root)
+    return TableStore(spark, root)
 
 
-def rebuild_days(contributions: DataFrame) -> DataFrame:
-    """Daily trend rows as the sum of the given contributions per key."""
-    return contributions.groupBy(*KEY, DAY_KEY).agg(
-        F.sum("total_usage").alias("total_usage"), F.sum("n_readings").alias("n_readings")
-    )
+def read_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The daily trend as last published; no rows if nothing was."""
+    store = TableStore(spark, root)
+    if not store.exists("daily_trend"):
+        return spark.createDataFrame([], "day timestamp, sitename string, utility string, total_usage double, n_readings bigint")
+    return store.read("daily_trend").drop(PART)
 
 
-def read_daily_trend(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored daily trend without its partition column."""
-    if not _exists(spark, table_path):
-        schema = "day timestamp, sitename string, utility string, total_usage double, n_readings bigint"
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(table_path).drop(DAY_KEY)
-
-
-def merge_file(
-    spark: SparkSession,
-    file_readings: DataFrame,
-    file_name: str,
-    contributions_path: str,
-    table_path: str,
-) -> bool:
-    """Merge one delivered file; returns False when it was merged before."""
-    if file_name in merged_files(spark, contributions_path):
-        return False
-    store_contribution(file_readings, file_name, contributions_path)
-    contributions = read_contributions(spark, contributions_path)
-    # At most one value per day of the period, so the list is small.
-    touched = [
-        r[DAY_KEY] for r in contributions.filter(F.col("source_file") == file_name).select(DAY_KEY).distinct().collect()
-    ]
-    (
-        rebuild_days(contributions.filter(F.col(DAY_KEY).isin(touched)))
-        .select(*KEY, "total_usage", "n_readings", DAY_KEY)
-        .repartition(DAY_KEY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY_KEY)
-        .parquet(table_path)
-    )
-    spark.createDataFrame([(file_name,)], "source_file string").write.mode("append").parquet(
-        _log_path(contributions_path)
-    )
-    return True
+def upsert_daily_trend(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
+    """Merge every delivered file of ``readings`` in turn; returns the daily trend."""
+    _merge_files(spark, readings, root)
+    return read_daily_trend(spark, root)
 
 
-def upsert_daily_trend(
-    spark: SparkSession,
-    readings: DataFrame,
-    contributions_path: str,
-    table_path: str,
-) -> DataFrame:
-    """Merge every delivered file of ``readings`` in turn; returns the stored trend."""
-    files = [r["source_file"] for r in readings.select("source_file").distinct().orderBy("source_file").collect()]
-    for name in files:
-        merge_file(spark, readings.filter(F.col("source_file") == name), name, contributions_path, table_path)
-    return read_daily_trend(spark, table_path)
+def refresh_after_delivery(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
+    """Merge every delivered file of ``readings`` in turn; returns what each did to months published earlier."""
+    return _merge_files(spark, readings, root).read("trend_changes")

@@ -1,13 +1,10 @@
 """The daily usage trend kept current from the reading stream.
 
-Every micro-batch of clean readings is merged into the stored trend like a
-delivered file (``merge.merge_file``), under the name of its batch: its usage
-per (day, site, utility) is stored as a contribution, and only the days it
-touches are rebuilt from the contributions and replaced. No watermark is
-involved, so a reading that arrives months late still updates its day.
-Progress lives in the checkpoint and the running totals in the contribution
-table; a batch replayed after a stop either finds itself recorded and is
-skipped, or is merged again from the same rows, so nothing is counted twice.
+Every micro-batch of clean readings is added to the stored running totals
+(``merge.merge_batch``), which rewrites only the days it touches. No watermark
+is involved, so a reading that arrives months late still updates its day. The
+trend is published together with the number of its last batch: a batch
+replayed after a stop is either skipped or merged for the first time.
 """
 
 from __future__ import annotations
@@ -19,9 +16,9 @@ from wattline.streaming import merge
 from wattline.streaming.ingest import reading_stream
 
 
-def _merge_batches(contributions_path: str, table_path: str):
+def _merge_batches(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_file(batch.sparkSession, batch, f"batch-{batch_id:012d}", contributions_path, table_path)
+        merge.merge_batch(batch.sparkSession, batch, batch_id, table_path)
 
     return write
 
@@ -37,12 +34,12 @@ def start_daily_trend(
 ) -> StreamingQuery:
     """Start the daily-trend query; without ``once`` it polls every ``interval``.
 
-    Contributions are kept next to the checkpoint, in ``<checkpoint_dir>/contributions``.
+    ``table_path`` and ``checkpoint_dir`` belong together: start both anew or neither.
     """
     writer = (
         reading_stream(spark, landing_dir, fmt)
-        .writeStream.foreachBatch(_merge_batches(f"{checkpoint_dir}/contributions", table_path))
-        .option("checkpointLocation", f"{checkpoint_dir}/progress")
+        .writeStream.foreachBatch(_merge_batches(table_path))
+        .option("checkpointLocation", checkpoint_dir)
         .queryName("daily_trend_stream")
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
