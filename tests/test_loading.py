@@ -10,6 +10,8 @@ from wattline import schemas
 from wattline.plans import jobs
 from wattline.plans.load import load_csv_folder
 from wattline.sources.export import export_csv
+from wattline.sources.readers import read_csv_raw
+from wattline.streaming import csv_exports
 
 
 def _deliver(spark, source, folder, readings):
@@ -58,3 +60,50 @@ def test_jobs_read_the_loaded_tables(spark, odd, scratch):
     assert spark.table("wattline.meter_readings").count() == loaded.count()
     for job in (jobs.enrich_readings, jobs.top_inefficient_buildings):
         assert sorted(map(str, job(spark, f"{scratch}/out").collect())) == sorted(map(str, job(spark, odd).collect()))
+
+
+def _partitions(df):
+    return df.rdd.getNumPartitions()
+
+
+def test_large_files_are_read_in_splits_unless_text_spans_lines(spark, scratch):
+    rows = spark.range(20_000).selectExpr("id AS meterid", "'a \"quoted\", name' AS sitename", "id % 7 AS readingvalue")
+    export_csv(rows.coalesce(1), f"{scratch}/plain.csv")
+    export_csv(rows.selectExpr("meterid", "if(meterid = 9, 'two\nlines', sitename) AS sitename", "readingvalue").coalesce(1), f"{scratch}/spanning.csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+        plain, spanning = (read_csv_raw(spark, [f"{scratch}/{name}.csv"]) for name in ("plain", "spanning"))
+        assert _partitions(plain) > 4 and _partitions(spanning) == 1
+        assert plain.count() == spanning.count() == 20_000
+        assert sorted(map(tuple, plain.drop("source_file").collect())) == sorted((str(a), b, str(c)) for a, b, c in rows.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert spanning.where("meterid = 9").first().sitename == "two\nlines"
+
+
+def test_streamed_files_are_read_by_their_own_headers(spark, odd, scratch):
+    readings = spark.read.parquet(f"{odd}/meter_readings.parquet")
+    landing, table, progress = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/progress"
+    files = sorted(r[0] for r in readings.select("source_file").distinct().collect())
+    loaded = 0
+    for i, name in enumerate(files):
+        columns = [c for c in readings.columns if c != "source_file" and (c != "meterlabel" or i > 1)]
+        month = readings.where(readings.source_file == name).select(*columns[:: -1 if i % 2 else 1])
+        # Some files arrive alone, others as a folder of parts.
+        export_csv(month.repartition(1 + i % 2), f"{landing}/{name}")
+        got = csv_exports.stream_csv_exports(spark, landing, table, progress)
+        assert got.count() > loaded
+        loaded = got.count()
+    assert csv_exports.stream_csv_exports(spark, landing, table, progress).count() == loaded
+    want = readings.selectExpr(*schemas.METER_READINGS.names)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_repeated_batch_leaves_finished_rows_alone(spark, scratch):
+    landing = f"{scratch}/landing"
+    export_csv(spark.createDataFrame([(1, "A")], "meterid long, sitename string"), f"{landing}/a.csv")
+    for progress in ("first", "again"):
+        # A new checkpoint starts again with the same batch, as after a stop before it was recorded.
+        got = csv_exports.stream_csv_exports(spark, landing, f"{scratch}/table", f"{scratch}/{progress}")
+        assert [(r.meterid, r.sitename, r.source_file, r.utility) for r in got.collect()] == [(1, "A", "a.csv", None)]

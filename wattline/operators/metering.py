@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.numeric import positive_area
+from wattline.functions.numeric import positive_area, safe_div
+from wattline.functions.stages import store_stage
 from wattline.functions.time import MICROS_PER_HOUR, in_period, utc_date, utc_day_start, utc_hour_of_day, utc_hour_start, utc_month_start
 from wattline.operators.cleaning import PERIOD_END, PERIOD_START
 
@@ -70,7 +71,7 @@ def register_usage(settled: DataFrame, directory: DataFrame) -> DataFrame:
     register that fell was exchanged or reset: its use is null. The first
     reading of a meter gives no row.
     """
-    registers = directory.where(F.col("readingkind") == "register").select("meterid")
+    registers = _register_meters(directory)
     by_time = Window.partitionBy("meterid").orderBy("readingtime")
     change = F.col("readingvalue") - F.col("previous_value")
     return (
@@ -248,3 +249,73 @@ def weather_adjusted_savings(daily: DataFrame, weather: DataFrame) -> DataFrame:
         .withColumn("change_pct", F.when(F.col("expected_kwh") > 0, 100 * (F.col("actual_kwh") - F.col("expected_kwh")) / F.col("expected_kwh")))
         .drop("april_degrees", "varied")
     )
+
+
+def _register_meters(directory: DataFrame) -> DataFrame:
+    return directory.where(F.col("readingkind") == "register").select("meterid")
+
+
+def metered_usage(settled: DataFrame, directory: DataFrame) -> DataFrame:
+    """Use per hour of every meter: readings as they are, registers by the change since their last reading."""
+    registers = register_usage(settled, directory).where("usage_per_hour is not null")
+    intervals = settled.join(_register_meters(directory), "meterid", "left_anti")
+    return intervals.select("meterid", "readingtime", F.col("readingvalue").alias("usage")).union(
+        registers.select("meterid", "readingtime", "usage_per_hour")
+    )
+
+
+def abnormal_usage(usage: DataFrame, times: float = 10.0) -> DataFrame:
+    """Readings far above what the same meter normally shows at that hour.
+
+    A meter's readings are compared within the same hour of day on the same
+    kind of day, Monday to Friday or weekend. Normal is their median, and the
+    spread is the median distance from it, so neither large meters nor a few
+    spikes shift the bounds. ``n_meters`` tells single faulty meters from
+    campus-wide events: how many meters are reported in the same hour.
+
+    The windows hold one meter's readings at one hour of day, at most a few
+    per day of the period.
+    """
+    same_hours = Window.partitionBy("meterid", utc_hour_of_day(F.col("readingtime")), F.weekday(utc_date(F.col("readingtime"))) >= 5)
+    excess = F.col("usage") - F.col("median_usage")
+    found = (
+        usage.withColumn("median_usage", F.median("usage").over(same_hours))
+        .withColumn("spread", F.median(F.abs(excess)).over(same_hours))
+        .where(excess > times * F.col("spread"))
+        .withColumns({"score": safe_div(excess, F.col("spread")), "hour": utc_hour_start(F.col("readingtime"))})
+    )
+    found = store_stage(found, "abnormal")
+    return found.join(found.groupBy("hour").agg(F.countDistinct("meterid").alias("n_meters")), "hour").select(
+        "meterid", "readingtime", "usage", "median_usage", "spread", "score", "n_meters"
+    )
+
+
+def fill_missing_hours(settled: DataFrame, directory: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+    """Every hour of the period for every meter that reports hourly use, with missing hours estimated.
+
+    ``basis`` tells where ``usage`` comes from: ``measured``, or the meter's
+    median over measured hours of the same weekday and hour of day, of the same
+    hour of day, or over all of them, the first that exists.
+    """
+    intervals = settled.join(_register_meters(directory), "meterid", "left_anti")
+    measured = store_stage(
+        intervals.groupBy("meterid", utc_hour_start(F.col("readingtime")).alias("hour")).agg(F.sum("readingvalue").alias("measured")), "measured"
+    )
+    parts = {"weekday": F.weekday(utc_date(F.col("hour"))), "hour_of_day": utc_hour_of_day(F.col("hour"))}
+    placed = measured.withColumns(parts)
+
+    def typical(name: str, *by: str) -> DataFrame:
+        return placed.groupBy("meterid", *by).agg(F.median("measured").alias(name))
+
+    bounds = (F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp") - F.expr("interval 1 hour"))
+    hours = measured.select("meterid").distinct().withColumn("hour", F.explode(F.sequence(*bounds, F.expr("interval 1 hour"))))
+    filled = (
+        hours.join(measured, ["meterid", "hour"], "left")
+        .withColumns(parts)
+        .join(typical("by_weekday", "weekday", "hour_of_day"), ["meterid", "weekday", "hour_of_day"], "left")
+        .join(typical("by_hour", "hour_of_day"), ["meterid", "hour_of_day"], "left")
+        .join(typical("by_meter"), "meterid")
+    )
+    sources = {"measured": "measured", "weekday": "by_weekday", "hour": "by_hour", "meter": "by_meter"}
+    basis = F.coalesce(*(F.when(F.col(column).isNotNull(), F.lit(name)) for name, column in sources.items()))
+    return filled.select("meterid", "hour", F.coalesce(*sources.values()).alias("usage"), basis.alias("basis"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.numeric import safe_div
 from wattline.functions.time import utc_date, weekday_monday0
+from wattline.operators.efficiency import flag_priority
 
 FEATURES = ("square_meters", "n_readings", "day_of_week", "is_priority")
 LABEL = "energy_per_sqm"
@@ -105,6 +107,72 @@ def _fit(train: DataFrame, features: tuple[str, ...], label: str) -> LinearFit:
     return LinearFit(features, coefs, float(model.intercept), n)
 
 
+# Values whose products are summed; the priority flag is added when the sums are used.
+SUMMED = ("square_meters", "n_readings", "day_of_week", LABEL)
+
+
+def _pairs(names: tuple[str, ...]) -> list[tuple[str, str]]:
+    return [(a, b) for i, a in enumerate(names) for b in names[i:]]
+
+
+def product_sums(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Per group, the sums from which a linear fit follows without the rows: products of every pair of values.
+
+    Sums of several groups add up to those of their rows together, so a later
+    fit only needs to sum new rows. Groups include ``sitename``, because a
+    site's priority flag can change with every fit.
+    """
+    values = {"one": F.lit(1.0)} | {name: F.col(name) for name in SUMMED}
+    return rows.groupBy(*by).agg(
+        *(F.sum(values[a] * values[b]).alias(f"{a}_x_{b}") for a, b in _pairs(tuple(values))),
+        *(least(name).alias(f"{kind}_{name}") for name in SUMMED for kind, least in (("min", F.min), ("max", F.max))),
+    )
+
+
+def fit_from_sums(sums: DataFrame, priority: DataFrame) -> tuple[LinearFit, float]:
+    """The fit over all rows behind ``sums``, with the sites of ``priority`` flagged, and the mean label.
+
+    Equals ``fit_linear_model`` over those rows. Without any, the fit has
+    intercept NaN.
+    """
+    names = ("one", *SUMMED)
+    pairs = [f"{a}_x_{b}" for a, b in _pairs(names)]
+    flagged = flag_priority(sums, priority)
+    total = flagged.agg(
+        *(F.sum(p).alias(p) for p in pairs),
+        *(F.sum(F.when(F.col("is_priority") == 1, F.col(p))).alias(f"priority_{p}") for p in pairs if p.startswith("one_x_")),
+        *(F.min(f"min_{name}").alias(f"min_{name}") for name in SUMMED),
+        *(F.max(f"max_{name}").alias(f"max_{name}") for name in SUMMED),
+    ).first()
+    n = total["one_x_one"] or 0.0
+    if not n:
+        return LinearFit(FEATURES, (0.0,) * len(FEATURES), float("nan"), 0), float("nan")
+
+    order = ("one", *FEATURES, LABEL)
+    products = np.zeros((len(order), len(order)))
+    for a, b in _pairs(names):
+        i, j = order.index(a), order.index(b)
+        products[i, j] = products[j, i] = total[f"{a}_x_{b}"]
+    flag = order.index("is_priority")
+    for name in names:
+        # The flag is 0 or 1: its products are sums over the flagged sites.
+        shared = total[f"priority_one_x_{name}"] or 0.0
+        products[flag, order.index(name)] = products[order.index(name), flag] = shared
+    products[flag, flag] = products[flag, 0]
+
+    means = products[0] / n
+    covariance = products / n - np.outer(means, means)
+    varying = [f for f in SUMMED[:-1] if total[f"min_{f}"] < total[f"max_{f}"]]
+    if 0 < products[flag, 0] < n:
+        varying.append("is_priority")
+    at = [order.index(f) for f in varying]
+    scale = np.sqrt(covariance[at, at])
+    slopes = np.linalg.lstsq(covariance[np.ix_(at, at)] / np.outer(scale, scale), covariance[at, -1] / scale, rcond=None)[0] / scale
+    fitted = dict(zip(varying, slopes.tolist()))
+    intercept = means[-1] - sum(means[order.index(f)] * slope for f, slope in fitted.items())
+    return LinearFit(FEATURES, tuple(fitted.get(f, 0.0) for f in FEATURES), float(intercept), round(n)), float(means[-1])
+
+
 def predict(fit: LinearFit, rows: DataFrame) -> DataFrame:
     """Adds ``prediction`` (never clipped) and the error columns."""
     return with_errors(rows.withColumn("prediction", fit.prediction()))

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.stages import store_stage
-from wattline.operators import cleaning, efficiency, enrichment, insights, regression, reports, trends
+from wattline.operators import cleaning, efficiency, enrichment, insights, names, observed_weather, regression, reports, trends
 from wattline.plans.analysis import EnergyAnalysis
-from wattline.sources.tables import TableStore
+from wattline.sources.tables import TableStore, new_root
+from wattline.streaming import merge
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +62,14 @@ def energy_trends(spark: SparkSession, input_dir: str, output: str | None = None
     return daily
 
 
+def refresh_after_delivery(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
+    """Add each delivered file to the stored trends; returns what each did to months published before.
+
+    Files that the trends under ``output`` hold already are skipped.
+    """
+    return merge.refresh_after_delivery(spark, _analysis(spark, input_dir).raw_readings, output or new_root(spark))
+
+
 def efficiency_priority(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """The Pareto set behind 80% of excess energy; also stores daily and hourly efficiency."""
     a = _analysis(spark, input_dir)
@@ -119,6 +128,24 @@ def _write_error_dashboard(a: EnergyAnalysis, store: TableStore) -> DataFrame:
     return by_site.orderBy(F.col("rmse").desc(), "sitename")
 
 
+# --------------------------------------------------------------------------
+# Links between the feeds
+# --------------------------------------------------------------------------
+
+
+def match_site_names(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The building that each site name of the meter feed means, even if misspelt; doubtful names stay open."""
+    a = _analysis(spark, input_dir)
+    return names.match_site_names(a.raw_readings, a.buildings)
+
+
+def latest_weather(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each counted reading with the weather last observed at its time, at most three hours earlier."""
+    a = _analysis(spark, input_dir)
+    readings = a.trend_input.select("meterid", "sitename", "utility", "readingtime", "readingvalue")
+    return observed_weather.attach_latest_weather(readings, a.weather)
+
+
 # --------------------------------------------------------------------------
 # Ingest and trend queries
 # --------------------------------------------------------------------------

@@ -81,3 +81,14 @@ def intensity_baseline_by_utility(spark: SparkSession, input_dir: str) -> DataFr
     """Monthly and daily intensity baselines per utility, as utilities are metered in different units."""
     a = EnergyAnalysis.from_folder(spark, input_dir)
     return efficiency.baselines_by_utility(a.monthly_eff, a.daily_eff)
+
+
+def abnormal_usage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Readings far above what the same meter normally shows at that hour."""
+    settled = store_stage(_settled(spark, input_dir), "settled")
+    return metering.abnormal_usage(metering.metered_usage(settled, _directory(spark, input_dir)))
+
+
+def fill_missing_hours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every meter's hourly series of the period, with missing hours estimated from its own habits."""
+    return metering.fill_missing_hours(_settled(spark, input_dir), _directory(spark, input_dir))

@@ -18,8 +18,8 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # An empty field is null and a quoted one is empty text; Spark's reader tells
-# them apart only if null has a text of its own. Quoted text may hold line breaks.
-CSV_READING = CSV_FORMAT | {"nullValue": "\u0001null", "multiLine": "true"}
+# them apart only if null has a text of its own.
+CSV_READING = CSV_FORMAT | {"nullValue": "\u0001null"}
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -62,5 +62,6 @@ def read_export(df_schema_source: DataFrame, path: str, fmt: str) -> DataFrame:
         "timestampFormat", ISO_UTC_TIMESTAMP
     )
     if fmt == "csv":
-        return reader.options(**CSV_READING).csv(path)
+        # Exported text may hold line breaks.
+        return reader.options(**CSV_READING, multiLine=True).csv(path)
     return reader.json(path)

@@ -10,7 +10,7 @@ CSV files with different headers would be matched by position, not by name.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -87,26 +87,45 @@ def expand_paths(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
     return files
 
 
-def read_csv_raw(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+def _text_spans_lines(spark: SparkSession, paths: Sequence[str]) -> set[int]:
+    """Positions of the files in which quoted text may hold line breaks.
+
+    Quotes come in pairs, so text that goes on in the next line leaves a line
+    with an odd number of them. One pass over the plain lines, read in splits,
+    tells this for all files; a stray quote only costs a file its splits.
+    """
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    lines = [spark.read.text(path).select(F.lit(i).alias("file"), (quotes % 2).alias("odd")) for i, path in enumerate(paths)]
+    return {row.file for row in reduce(DataFrame.union, lines).where("odd = 1").select("file").distinct().collect()}
+
+
+def read_csv_files(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
     """CSV files with a header, all columns text, aligned by name across files.
 
-    Globs are expanded and each file is read on its own: read together, Spark
+    ``files`` maps each path to the name that its rows get as ``source_file``,
+    unless the file has that column. Each is read on its own: together, Spark
     would apply the first file's header to every file by position. A file may
-    also be a folder of parts with one header. Rows get the file's name as
-    ``source_file`` unless the file has that column.
+    also be a folder of parts, each with the header.
 
-    Text may hold line breaks, so one part is read by one task: deliver large
-    files in parts.
+    Large files are read by many tasks at once. Only files in which quoted text
+    spans lines are read by one task per part.
     """
+    paths = list(files)
+    whole = _text_spans_lines(spark, paths)
     frames = []
-    for path in expand_paths(spark, paths):
-        frame = spark.read.options(**CSV_READING).csv(path)
+    for i, path in enumerate(paths):
+        frame = spark.read.options(**CSV_READING, multiLine=i in whole).csv(path)
         if "source_file" not in frame.columns:
-            frame = frame.withColumn("source_file", F.lit(path.rstrip("/").rsplit("/", 1)[-1]))
+            frame = frame.withColumn("source_file", F.lit(files[path]))
         frames.append(frame)
     return union_months(frames)
 
 
+def read_csv_raw(spark: SparkSession, patterns: Iterable[str]) -> DataFrame:
+    """The CSV files that match the paths or globs, under their own names."""
+    return read_csv_files(spark, {path: path.rstrip("/").rsplit("/", 1)[-1] for path in expand_paths(spark, patterns)})
+
+
 def read_meter_readings(spark: SparkSession, path: str | Sequence[str], fmt: str = "parquet") -> DataFrame:
     """Meter readings with the declared schema; extra columns are dropped.
 

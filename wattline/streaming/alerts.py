@@ -25,11 +25,11 @@ def start_usage_alerts(
     checkpoint_dir: str,
     factor: float = 1.5,
     once: bool = True,
-    fmt: str = "parquet",
     interval: str = "1 minute",
+    files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Start the alert query; ``baselines`` has sitename, utility, baseline_value."""
-    readings = cleaning.trend_readings(reading_stream(spark, landing_dir, fmt))
+    readings = cleaning.trend_readings(reading_stream(spark, landing_dir, files_per_trigger))
     alerts = insights.baseline_alerts(readings, baselines, factor)
     writer = (
         alerts.writeStream.format("parquet")

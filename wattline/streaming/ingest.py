@@ -9,41 +9,34 @@ continues where it stopped and never writes a row twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline import schemas
 from wattline.operators import cleaning
-from wattline.sources.readers import align_to_schema
 
 
-def landed_columns(spark: SparkSession, landing_dir: str, fmt: str = "parquet") -> list[str]:
+def landed_columns(spark: SparkSession, landing_dir: str) -> list[str]:
     """Columns present in the files already landed (schemas merged)."""
-    reader = spark.read.option("mergeSchema", "true") if fmt == "parquet" else spark.read.option("header", "true")
-    return reader.format(fmt).load(landing_dir).columns
+    return spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(landing_dir).columns
 
 
-def reading_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet", files_per_trigger: int = 1) -> DataFrame:
+def reading_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Meter readings of the landing folder as a stream, oldest file first.
 
     The declared schema is used, so a file without ``meterlabel`` streams
-    nulls there. Before streaming, the landed files are checked for the key
-    columns and the job fails naming any that is missing.
+    nulls there. A delivery may be a folder of parts. Before streaming, the landed files are checked for the key
+    columns and the job fails naming any that is missing. Files are Parquet;
+    ``csv_exports`` turns arriving CSV files into such a folder.
     """
-    cleaning.check_key_columns_present(landed_columns(spark, landing_dir, fmt))
-    reader = (
-        spark.readStream.format(fmt)
-        .option("maxFilesPerTrigger", files_per_trigger)
+    cleaning.check_key_columns_present(landed_columns(spark, landing_dir))
+    return (
+        spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        .option("recursiveFileLookup", "true")
         .option("latestFirst", "false")
+        .schema(schemas.METER_READINGS)
+        .parquet(landing_dir)
+        .select(*schemas.METER_READINGS.names)
     )
-    if fmt == "csv":
-        raw = reader.option("header", "true").schema(_all_text(schemas.METER_READINGS)).load(landing_dir)
-        return align_to_schema(raw, schemas.METER_READINGS)
-    return reader.schema(schemas.METER_READINGS).load(landing_dir)
-
-
-def _all_text(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
 
 
 def start_clean_ingest(
@@ -52,15 +45,15 @@ def start_clean_ingest(
     table_path: str,
     checkpoint_dir: str,
     once: bool = True,
-    fmt: str = "parquet",
     interval: str = "1 minute",
+    files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Append the clean rows of each landed file to the table at ``table_path``.
 
     With ``once`` the query processes every file present and stops
     (``availableNow``); otherwise it checks the folder every ``interval``.
     """
-    clean = cleaning.clean_readings(reading_stream(spark, landing_dir, fmt))
+    clean = cleaning.clean_readings(reading_stream(spark, landing_dir, files_per_trigger))
     writer = (
         clean.writeStream.format("parquet")
         .outputMode("append")

@@ -29,15 +29,15 @@ def start_daily_trend(
     table_path: str,
     checkpoint_dir: str,
     once: bool = True,
-    fmt: str = "parquet",
     interval: str = "1 minute",
+    files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Start the daily-trend query; without ``once`` it polls every ``interval``.
 
     ``table_path`` and ``checkpoint_dir`` belong together: start both anew or neither.
     """
     writer = (
-        reading_stream(spark, landing_dir, fmt)
+        reading_stream(spark, landing_dir, files_per_trigger)
         .writeStream.foreachBatch(_merge_batches(table_path))
         .option("checkpointLocation", checkpoint_dir)
         .queryName("daily_trend_stream")
