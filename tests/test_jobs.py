@@ -274,6 +274,35 @@ def test_model_reports_equal_a_recomputation_from_the_predictions(spark, sf001):
     assert under == set(by_site.index[by_site["avg_actual"] > 1.5 * by_site["avg_predicted"]])
 
 
+def test_evaluation_and_charts_equal_a_recomputation(spark, sf001):
+    from wattline.operators import insights, reports
+
+    a = EnergyAnalysis.from_folder(spark, sf001)
+    pred = a.predictions.toPandas()
+    actual, guess = pred["energy_per_sqm"], pred["prediction"]
+    naive = a.daily_eff.toPandas()["energy_per_sqm"].mean()
+    ev = a.evaluation().first()
+    for rmse, r2, error in ((ev["rmse"], ev["r2"], actual - guess), (ev["baseline_rmse"], ev["baseline_r2"], actual - naive)):
+        assert rmse == pytest.approx(np.sqrt((error**2).mean()), rel=1e-9)
+        assert r2 == pytest.approx(1 - (error**2).sum() / ((actual - actual.mean()) ** 2).sum(), rel=1e-6, abs=1e-9)
+
+    pairs = {(r["actual"], r["predicted"]) for r in reports.actual_vs_predicted(a.predictions).collect()}
+    assert 0 < len(pairs) <= 100 and pairs <= set(zip(actual, guess))
+
+    by_day = pred.groupby("day")[["energy_per_sqm", "prediction"]].mean().sort_index().head(30)
+    series = reports.prediction_timeseries(a.predictions).toPandas()
+    assert len(series) == 30 and series["day"].is_monotonic_increasing
+    assert np.allclose(series[["actual", "predicted"]], by_day)
+
+    errors = {r["sitename"]: r["mae"] for r in a.building_errors.collect()}
+    sizes = insights.size_vs_efficiency(a.building_summary, a.building_errors).collect()
+    summary = {r["sitename"]: r for r in a.building_summary.collect()}
+    assert len(sizes) == len(summary)
+    for row in sizes:
+        assert row["mae"] == errors.get(row["sitename"])
+        assert row["avg_square_meters"] == summary[row["sitename"]]["avg_square_meters"]
+
+
 def test_trend_grains_have_equal_totals(spark, odd):
     a = EnergyAnalysis.from_folder(spark, odd)
     daily = a.daily.agg(F.sum("total_usage"), F.sum("n_readings")).first()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.time import utc_day_start, utc_hour_of_day, utc_month_start
+from wattline.functions.time import utc_date, utc_day_start, utc_hour_of_day, utc_month_start
 
 
 def daily_trend(readings: DataFrame) -> DataFrame:
@@ -60,3 +60,22 @@ def top_spikes(readings: DataFrame, k: int = 20) -> DataFrame:
 def latest_rows(trend: DataFrame, time_col: str = "day", n: int = 10) -> DataFrame:
     """The ``n`` newest rows of a trend, newest first (ties by site, utility)."""
     return trend.orderBy(F.col(time_col).desc(), "sitename", "utility").limit(n)
+
+
+def first_rows(trend: DataFrame, time_col: str = "day", n: int = 200) -> DataFrame:
+    """The first ``n`` rows of a trend by time, utility and site, for a look at its start."""
+    return trend.orderBy(time_col, "utility", "sitename").limit(n)
+
+
+def add_calendar_fields(readings: DataFrame) -> DataFrame:
+    """Adds the reading's time as ``ts``, its value as ``usage``, and UTC ``month``, ``day`` of month and ``hour``."""
+    date = utc_date(F.col("readingtime"))
+    return readings.withColumns(
+        {
+            "ts": F.col("readingtime"),
+            "usage": F.col("readingvalue").cast("double"),
+            "month": F.month(date),
+            "day": F.dayofmonth(date),
+            "hour": utc_hour_of_day(F.col("readingtime")),
+        }
+    )

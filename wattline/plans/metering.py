@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline import schemas
 from wattline.functions.stages import store_stage
-from wattline.operators import cleaning, efficiency, metering
+from wattline.operators import cleaning, efficiency, habits, metering
 from wattline.plans.analysis import EnergyAnalysis
 from wattline.sources.readers import read_buildings, read_meter_readings, read_weather, union_months
 from wattline.sources.tables import TableStore
@@ -92,3 +92,16 @@ def abnormal_usage(spark: SparkSession, input_dir: str) -> DataFrame:
 def fill_missing_hours(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every meter's hourly series of the period, with missing hours estimated from its own habits."""
     return metering.fill_missing_hours(_settled(spark, input_dir), _directory(spark, input_dir))
+
+
+def forecast_building_energy(spark: SparkSession, input_dir: str, first_day: str = "2025-04-24") -> DataFrame:
+    """Each building's daily energy expected for the week from ``first_day``, beside the energy used."""
+    energy = metering.metered_energy(store_stage(_settled(spark, input_dir), "settled"), _directory(spark, input_dir))
+    buildings = read_buildings(spark, f"{input_dir}/building_metadata.parquet")
+    return habits.forecast_energy(store_stage(metering.building_energy(energy, buildings), "energy"), first_day)
+
+
+def load_shape_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Buildings grouped by the usual course of their day, so that unusual schedules stand out."""
+    energy = metering.metered_energy(store_stage(_settled(spark, input_dir), "settled"), _directory(spark, input_dir))
+    return habits.load_shape_groups(metering.hourly_demand(energy))

@@ -30,12 +30,12 @@ def _sums() -> list[Column]:
     return [F.sum("total_usage").alias("total_usage"), F.sum("n_readings").alias("n_readings")]
 
 
-def _add_to_totals(store: TableStore, name: str, added: DataFrame, time: str) -> DataFrame:
-    """Add usage and readings per ``time`` and key to table ``name``; returns the totals of all periods touched."""
+def _add_to_totals(store: TableStore, name: str, added: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
+    """Add usage and readings per ``time`` and key to table ``name``; returns the totals of the periods touched, before and after."""
     added = added.withColumn(PART, utc_date(F.col(time)).cast("string"))
     periods = [row[0] for row in added.select(PART).distinct().collect()]
-    rows = store.read(name, periods).unionByName(added) if store.exists(name) else added
-    return store.write(rows.groupBy(time, *KEY, PART).agg(*_sums()), name, PART, periods)
+    before = store.read(name, periods) if store.exists(name) else added.limit(0)
+    return before, store.write(before.unionByName(added).groupBy(time, *KEY, PART).agg(*_sums()), name, PART, periods)
 
 
 def merge_batch(spark: SparkSession, readings: DataFrame, batch: int, root: str) -> bool:
@@ -64,9 +64,8 @@ def merge_delivery(spark: SparkSession, readings: DataFrame, name: str, root: st
         counted = cleaning.trend_readings(readings)
         daily = store_stage(trends.daily_trend(counted))
         monthly = store_stage(trends.monthly_trend(daily))
-        before = store.read("monthly_trend") if store.exists("monthly_trend") else monthly.limit(0)
         _add_to_totals(store, "daily_trend", daily, "day")
-        after = _add_to_totals(store, "monthly_trend", monthly, "month")
+        before, after = _add_to_totals(store, "monthly_trend", monthly, "month")
         hourly = trends.hourly_trend(counted)
         if store.exists("hourly_trend"):
             hourly = hourly.union(store.read("hourly_trend")).groupBy("hour").agg(F.sum("total_energy").alias("total_energy"))
