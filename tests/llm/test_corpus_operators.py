@@ -24,6 +24,7 @@ from wattline.llm import (
     repeated_passages,
     secret_ledger,
     toxicity,
+    training_rows,
 )
 from wattline.llm.components import connected_components
 
@@ -203,6 +204,30 @@ def test_form_measures_match_plain_counting(documents, texts):
         assert (got[i].n_words, got[i].word_chars, got[i].n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
 
 
+def test_cutoffs_follow_the_group(spark):
+    rng = random.Random(8)
+
+    def text(longest):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(4, longest))) for _ in range(40))
+
+    rows = [(i, text(5), "en", "even", "") for i in range(200)] + [(1000 + i, text(5 + i % 12), "en", "mixed", "") for i in range(200)]
+    odd_one = text(14)
+    rows += [(5000, odd_one, "en", "even", ""), (5001, odd_one, "en", "mixed", "")]
+    kept = {r.doc_id: r.kept for r in quality_rules.apply_quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not kept[5000] and kept[5001]
+    assert sum(kept.values()) == len(rows) - 1
+
+
+def test_labels_of_unknown_documents_cost_no_training_rows(spark):
+    # Labels of a crawl of which only a few texts are at hand.
+    labels = spark.range(50_000).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS toxic")
+    documents = spark.createDataFrame([(i, f"text {i}" * (1 + 9 * (i == 7))) for i in range(40)], "doc_id long, text string")
+    sample = training_rows.training_sample(documents, labels, "toxic", F.lit(True), 15, 50)
+    assert [sum(label == value for _, label in sample) for value in (0.0, 1.0)] == [15, 15]
+    everything = training_rows.training_sample(documents, labels, "toxic", F.lit(True), 1000, 50)
+    assert len(everything) == 39
+
+
 def test_repeated_passages_match_byte_by_byte_search(documents, texts):
     seen, want = set(), {}
     for i, text, *_ in sorted(texts, key=lambda r: r[0]):

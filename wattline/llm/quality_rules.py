@@ -3,7 +3,8 @@
 Every document gets a few measures of its form. Quantile sketches of each
 measure are built per language and source; they combine before the shuffle and
 merge, so a group of any size costs one small sketch per task. The cutoff lies
-far above the bulk of the group, and a join brings it back to the documents.
+far above the bulk of the group: texts of an even source are held to a stricter
+one than those of a mixed source. A join brings it back to the documents.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from wattline.functions.stages import store_stage
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 5
 # A group's cutoff is its upper quartile plus this many times the distance from its median.
-SPREAD = 6.0
-# Measures and the least value a cutoff takes, so that a very even group rejects nothing ordinary.
-MEASURES = {"symbol_share": 0.05, "dup_line_share": 0.5, "repeat_share": 0.2, "letters_per_word": 12.0, "capital_share": 0.3}
+SPREAD = 12.0
+# Measures and their cutoff in a group where most texts have the same value, which shows no spread.
+MEASURES = {"other_share": 0.3, "letters_per_word": 12.0, "dup_line_share": 0.5}
 
 
 def _repeated_words(hashes: str) -> Column:
@@ -37,8 +38,8 @@ def measure_documents(documents: DataFrame) -> DataFrame:
     Adds ``n_words``; ``word_chars`` (characters in words); ``n_symbols``
     (characters of ``#*$%&|<>``); ``n_lines`` (lines with a word);
     ``n_dup_lines`` (those that equal an earlier line); ``n_repeat_words`` (words in five-word windows that occur
-    twice or more in the text, the first time included); and ``n_capitals``
-    (characters A-Z). Null, empty and blank texts have 0 throughout.
+    twice or more in the text, the first time included); and ``n_letters``
+    (letters of any script). Null, empty and blank texts have 0 throughout.
     """
     text = F.coalesce("text", F.lit(""))
     words = documents.withColumn("text", text).withColumn("_words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
@@ -80,7 +81,7 @@ def measure_documents(documents: DataFrame) -> DataFrame:
         "n_lines": F.size("_lines"),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": covered,
-        "n_capitals": F.length("_joined") - F.length(F.regexp_replace("_joined", "[A-Z]+", "")),
+        "n_letters": F.length(F.regexp_replace("_joined", r"\P{L}+", "")),
     }
     return counted.withColumns({name: value.cast("long") for name, value in counts.items()}).drop(
         "_words", "_hashes", "_joined", "_windows", "_lines", "_repeats"
@@ -92,11 +93,9 @@ def _shares(measured: DataFrame) -> DataFrame:
     chars, words = F.col("word_chars"), F.col("n_words")
     return measured.withColumns(
         {
-            "symbol_share": F.try_divide("n_symbols", chars),
+            "other_share": 1 - F.try_divide("n_letters", chars),
             "dup_line_share": F.try_divide("n_dup_lines", "n_lines"),
-            "repeat_share": F.try_divide("n_repeat_words", words),
             "letters_per_word": F.try_divide(chars, words),
-            "capital_share": F.try_divide("n_capitals", chars),
         }
     )
 
@@ -105,15 +104,16 @@ def adaptive_cutoffs(shares: DataFrame) -> DataFrame:
     """One row per ``lang`` and ``source`` with the highest accepted value of each measure, as ``max_<measure>``."""
     sketches = shares.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(name).alias(name) for name in MEASURES))
 
-    def cutoff(name: str, least: float) -> Column:
+    def cutoff(name: str, without_spread: float) -> Column:
         has_values = F.kll_sketch_get_n_double(name) > 0
 
         def quantile(q: float) -> Column:
             return F.when(has_values, F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)))
 
-        return F.greatest(F.lit(least), quantile(0.75) + SPREAD * (quantile(0.75) - quantile(0.5)))
+        spread = quantile(0.75) - quantile(0.5)
+        return F.when(spread > 0, quantile(0.75) + SPREAD * spread).otherwise(without_spread)
 
-    return sketches.select("lang", "source", *(cutoff(name, least).alias(f"max_{name}") for name, least in MEASURES.items()))
+    return sketches.select("lang", "source", *(cutoff(name, value).alias(f"max_{name}") for name, value in MEASURES.items()))
 
 
 def apply_quality_rules(documents: DataFrame) -> DataFrame:

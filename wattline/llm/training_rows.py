@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.functions.stages import store_stage
+
 
 def fold(folds: int) -> Column:
     """Stable fold of a row: CRC-32 of ``doc_id`` as text, modulo ``folds``."""
@@ -14,11 +16,14 @@ def fold(folds: int) -> Column:
 def training_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, rows: int, characters: int) -> list[tuple[str, float]]:
     """At most ``rows`` texts of each label (0 and 1), without texts of more than ``characters``.
 
-    Rows are chosen by a hash of ``doc_id``, so a rerun learns from the same
-    ones. The bounds limit what reaches the driver; scoring has no bounds.
+    Labels count only where a usable text exists, so a label table that covers
+    far more than these documents loses none of them. Rows are chosen by a hash
+    of ``doc_id``, so a rerun learns from the same ones. The bounds limit what
+    reaches the driver; scoring has no bounds.
     """
+    texts = documents.where(F.length("text") <= characters).select("doc_id", "text")
     known = labels.where(usable & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label"))
+    known = store_stage(known.join(texts.select("doc_id").distinct(), "doc_id"), "labelled")
     chosen = [known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(rows) for value in (0, 1)]
-    texts = documents.where(F.length("text") <= characters).select("doc_id", "text")
     found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").collect()
     return [(row.text, float(row.label)) for row in sorted(found, key=lambda row: row.doc_id)]
