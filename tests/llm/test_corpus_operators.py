@@ -124,6 +124,20 @@ def test_longer_texts_are_sampled_in_proportion_to_their_preference(spark, tmp_p
     assert abs(rates[10] - 0.208) < 0.04 and abs(rates[40] - 0.417) < 0.04
 
 
+def test_certain_documents_are_taken_and_the_rest_share_what_is_left(spark):
+    rng = random.Random(6)
+    likings = [rng.choice([1.0, 2.0, 40.0]) for _ in range(9000)]
+    rows = [(i, "w " * 10 + str(i), "ab"[i % 2], liking) for i, liking in enumerate(likings)]
+    mix = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string, wish double"), weights=(3, 1), preference="wish", keep=["wish"]).toPandas()
+    sampled = mix[mix.source == "b"]
+    rates = (sampled.taken > 0).groupby(sampled.wish).mean()
+    # Half of the source is wanted: the favourites, then one sixth of all words from the other two at odds of 1 to 2.
+    n = sampled.groupby("wish").size()
+    share = (len(sampled) / 2 - n[40.0]) / (n[1.0] + 2 * n[2.0])
+    assert rates[40.0] == 1 and abs(rates[1.0] - share) < 0.04 and abs(rates[2.0] - 2 * share) < 0.04
+    assert abs(sampled.taken.sum() - sampled.target.iloc[0]) <= 1
+
+
 def test_changed_numbers_and_names_are_still_found(spark):
     item = "Every morning Tom buys 5 apples and gives 3 apples to Anna before they walk home for dinner."
     copy = "Intro. Every morning Max buys 8 apples and gives 2 apples to Lisa before they walk home for dinner. End"
@@ -201,7 +215,9 @@ def test_form_measures_match_plain_counting(documents, texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         grams = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
         covered = {k + j for k, g in enumerate(grams) if grams.count(g) > 1 for j in range(5)}
-        assert (got[i].n_words, got[i].word_chars, got[i].n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        counts = (got[i].n_words, got[i].word_chars, got[i].n_repeat_words, got[i].n_symbols, got[i].n_dup_lines)
+        assert counts == (len(words), sum(map(len, words)), len(covered), len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))
 
 
 def test_cutoffs_follow_the_group(spark):

@@ -2,10 +2,11 @@
 
 Sizes are counted in words. A source whose target exceeds its size is taken
 whole as often as it fits; the rest of the target comes from a sample of its
-documents. Each document draws a random number, and the documents are ranked
-by the odds of that number divided by the odds of being included. Taking them
-in rank order until the target is reached gives a sample of fixed size in
-which a document's chance is close to its inclusion probability.
+documents. Documents that are certain to be included come first. Each other one
+draws a random number, and they are ranked by the odds of that number divided by
+the odds of being included. Taking them in rank order until the target is
+reached gives a sample of fixed size in which a document's chance is close to
+its inclusion probability.
 """
 
 from __future__ import annotations
@@ -61,6 +62,36 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     return levels.withColumn("target", F.least(limit, share)).select("source", "source_size", "target")
 
 
+def with_scale(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """Adds ``scale`` to ``sources``: a document's inclusion probability is ``scale`` times its ``liking``.
+
+    Documents for which that reaches 1 are certain and leave less for the
+    others, whose probabilities then rise and may reach 1 in turn. This repeats
+    until no more become certain, usually two or three times.
+    """
+    sources = sources.withColumn("scale", F.try_divide("extra", "liked"))
+    certain, before = F.coalesce(F.col("scale") * F.col("liking") >= 1, F.lit(False)), 0
+    while True:
+        totals = store_stage(
+            sized.join(sources, F.col("source").eqNullSafe(F.col("of")))
+            .groupBy(F.col("of").alias("_of"))
+            .agg(
+                F.count_if(certain).alias("certain"),
+                F.sum(F.when(certain, F.col("size")).otherwise(0)).alias("sure"),
+                F.sum(F.when(certain, 0.0).otherwise(F.col("size") * F.col("liking"))).alias("left"),
+            ),
+            "certain",
+        )
+        found = totals.agg(F.sum("certain")).first()[0] or 0
+        if found == before:
+            return sources
+        before = found
+        rescaled = F.coalesce(F.try_divide(F.greatest(F.col("extra") - F.col("sure"), F.lit(0)), "left"), "scale")
+        sources = store_stage(
+            sources.join(totals, F.col("of").eqNullSafe(F.col("_of"))).withColumn("scale", F.greatest("scale", rescaled)).select(*sources.columns), "scaled"
+        )
+
+
 def plan_mix(
     documents: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
@@ -82,6 +113,7 @@ def plan_mix(
     sampled document is taken in part. No document is taken more than ``most``
     times. Draws depend on ``seed``, ``doc_id`` and ``text`` alone, so reruns
     agree and different texts under one id, or without an id, are drawn apart.
+    Documents so preferred that their inclusion is certain are taken first.
     Null, empty and blank texts have size 0 and nothing is taken of them. A
     null source is a source of its own. An empty table gives no rows.
     """
@@ -100,17 +132,26 @@ def plan_mix(
         .withColumn("extra", F.round("target").cast("long") - F.col("copies") * F.col("source_size")),
         "sources",
     )
-    wanted = F.try_divide("extra", "source_size")
-    chance = F.least(F.greatest(F.try_divide(F.col("extra") * F.col("liking"), "liked"), F.lit(1e-9)), F.lit(1 - 1e-9))
-    usual = F.least(F.greatest(wanted, F.lit(1e-9)), F.lit(1 - 1e-9))
+    sources = with_scale(sized, sources)
+
     def odds(p: Column) -> Column:
         return p / (1 - p)
 
-    rank = odds(F.col("drawn")) / odds(chance) * odds(usual)
+    def inside(p: Column) -> Column:
+        return F.least(F.greatest(p, F.lit(1e-9)), F.lit(1 - 1e-9))
+
+    chance = F.coalesce(F.col("scale") * F.col("liking"), F.lit(0.0))
+    usual = inside(F.try_divide("extra", "source_size"))
+    # Certain documents come first, in random order, with ranks below 0.
+    rank = (
+        F.when(F.col("size") == 0, odds(F.col("drawn")))
+        .when(chance >= 1, F.col("drawn") - 1)
+        .otherwise(odds(F.col("drawn")) / odds(inside(chance)) * odds(usual))
+    )
     ranked = (
         sized.join(sources, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("rank", F.when(F.col("size") > 0, rank).otherwise(odds(F.col("drawn"))))
-        .withColumn("slice", F.floor(F.col("rank") / (1 + F.col("rank")) * SLICES))
+        .withColumn("rank", rank)
+        .withColumn("slice", F.floor(F.when(F.col("rank") < 0, F.col("rank")).otherwise(F.col("rank") / (1 + F.col("rank"))) * SLICES))
     )
     slices = ranked.groupBy("of", "slice").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("of").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
