@@ -95,3 +95,12 @@ def test_stages_keep_columns_and_take_empty_tables(spark, documents, folder):
 def test_whole_pipeline(spark, folder):
     text = " ".join(r.text for r in corpus_pipeline.run(spark, folder).collect())
     assert text and SECRET not in text and ITEM not in text
+
+
+def test_texts_in_unknown_languages_go(spark, documents, folder):
+    # The labelled texts use few letters; these use others, and are letters nonetheless.
+    others = [(20, "Ελληνικό κείμενο για δοκιμή " * 20), (21, "zqxy ückw hjfpg vkzx " * 20), (22, "zqxy")]
+    docs = documents.union(spark.createDataFrame([(i, text, None, "a", 1, *EXTRA) for i, text in others], documents.schema))
+    kept = _ids(corpus_pipeline.identify_language(spark, docs, folder))
+    assert [i for i in kept if i is not None and i >= 20] == [22]
+    assert [i for i in kept if i is None or i < 20] == _ids(corpus_pipeline.identify_language(spark, documents, folder))
