@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from wattline.functions.stages import store_stage
 from wattline.llm import decontamination, language_profiles, mixing, near_duplicates, secret_ledger
 
+# Characters from which a text's language is judged, and the least cosine with the profile of a known language.
+# Texts in a known language score above 0.9 as a rule, those in a related unknown one below 0.2.
+LONG_TEXT = 200
+LEAST_RESEMBLANCE = 0.2
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose id is in ``rejected``; rows without an id stay."""
@@ -19,14 +24,18 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in which no language can be told: null, empty or without a letter.
+    """Drop texts in other languages than the labelled ones, and texts without a letter.
 
-    Texts stay if there were no labelled ones to learn languages from.
+    A text is in another language if it resembles none of the learned profiles.
+    Short texts say too little for that and stay. So do all others if there are
+    no labelled texts to learn from. Null and empty texts go. Of rows that
+    repeat an id, long texts go only together.
     """
-    found = language_profiles.identify_languages(docs, F.lit(True))
-    # Of rows that repeat an id, some may hold letters.
-    unknown = found.groupBy("doc_id").agg(F.every(F.col("lang_pred").eqNullSafe(language_profiles.UNKNOWN)).alias("unknown")).where("unknown")
-    return _without(docs, unknown).where(F.col("text").rlike(r"\p{L}"))
+    long_text = F.length("text") >= LONG_TEXT
+    found = language_profiles.identify_languages(docs.where(long_text), F.lit(True)).where("lang_pred is not null")
+    other = found.groupBy(F.col("doc_id").alias("_other")).agg(F.max("score").alias("_score")).where(F.col("_score") < LEAST_RESEMBLANCE)
+    known = docs.join(store_stage(other, "other-languages"), long_text & (F.col("doc_id") == F.col("_other")), "left_anti")
+    return known.where(F.col("text").rlike(r"\p{L}")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,12 +52,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold items of the benchmark."""
+    """Drop documents that hold items of the benchmark.
+
+    All rows that repeat such a document's id go with it. Null and empty texts
+    and rows without an id stay; a benchmark without items drops nothing.
+    """
     return _without(docs, decontamination.find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts; every document stays."""
+    """Replace secrets in the texts; every document stays.
+
+    Rows that repeat an id are each redacted by their own text. Null and empty
+    texts stay as they are.
+    """
     found, _ = secret_ledger.find_secrets(docs)
     spans = store_stage(
         found.where("size(spans) > 0")
@@ -65,7 +82,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample and repeat documents so that the sources share the corpus by weights 5, 2, 1 in turn.
 
-    Longer texts are likelier to be sampled.
+    Longer texts are likelier to be sampled. Null and blank texts have no words
+    and are never taken. Rows that repeat an id, or have none, are taken each by
+    itself. An empty table gives no rows, here as in every stage.
     """
     return mixing.mixed_documents(mixing.with_preference(docs), preference=mixing.PREFERENCE).drop(mixing.PREFERENCE)
 
