@@ -26,6 +26,9 @@ from wattline.llm.words import byte_values, slices, text_bytes, windows, word_ha
 WINDOW = 8
 # A window with changed values needs this many ordinary words to say anything about its origin.
 LEAST_WORDS = 4
+# An item too short for a full window needs so many words and letters or digits (in bytes); less stands in many texts by chance.
+SHORT_ITEM_WORDS = 4
+SHORT_ITEM_BYTES = 16
 # Share of an item's windows that shows the item in a document.
 LEAST_SHARE = 0.3
 # So many of an item's words in a row show it too, however long it is.
@@ -45,13 +48,27 @@ _ROWS = "id long, place int, width int, key long, slots array<long>, telling boo
 _TYPES = {"id": pa.int64(), "place": pa.int32(), "width": pa.int32(), "key": pa.int64(), "slots": pa.list_(pa.int64()), "telling": pa.bool_()}
 
 
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Where words start in scripts written without spaces: at every Chinese character or Japanese letter, and after it."""
+    if len(data) < 3:
+        return np.zeros(len(data), bool)
+    lead, second = data[:-2], data[1:-1]
+    # UTF-8 of U+3000 to U+9FFF.
+    starts = np.flatnonzero((lead >= 0xE3) & (lead <= 0xE9) & (second >= 0x80) & (second < 0xC0))
+    breaks = np.zeros(len(data) + 1, bool)
+    breaks[starts] = True
+    breaks[starts + 3] = True
+    return breaks[:-1]
+
+
 def template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each word, the same with placeholders, and offsets per text.
 
     A word that starts with a digit is a number. A capitalised word is a name
-    unless it starts a text, a line or a sentence.
+    unless it starts a text, a line or a sentence. In scripts without spaces,
+    each character is a word.
     """
-    hashes, starts, words = word_hashes(data, bounds, _LETTERS)
+    hashes, starts, words = word_hashes(data, bounds, _LETTERS, _unspaced(data))
     if not len(hashes):
         return hashes, hashes, words
     ended = np.concatenate([[0], np.cumsum(_ENDS[data], dtype=np.int64)])[starts]
@@ -69,23 +86,26 @@ def _windows(widths: Sequence[int], field: np.ndarray | None = None):
     """Windows of each text by their exact words, and by their template if that has placeholders and enough ordinary words.
 
     Items (no ``field``) have windows of ``WINDOW`` words, or one of all words
-    if they are shorter. Documents have windows of all ``widths``, as far as
+    if they are shorter but long enough to tell. Documents have windows of all ``widths``, as far as
     the bit in ``field`` is set; their exact windows carry no values.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                hashes, typed, words = template(*text_bytes(part.column("text")))
+                data, bounds = text_bytes(part.column("text"))
+                hashes, typed, words = template(data, bounds)
                 plain = np.concatenate([[0], np.cumsum(typed > _UNIT)])
                 sizes, ids = np.diff(words), part.column("id").to_pylist()
                 text = np.repeat(np.arange(len(sizes)), sizes)
                 place = np.arange(len(hashes)) - words[:-1][text]
+                letters = np.diff(np.concatenate([[0], np.cumsum(~_SEPARATORS[data])])[bounds])
+                enough = (sizes >= WINDOW) | ((sizes >= SHORT_ITEM_WORDS) & (letters >= SHORT_ITEM_BYTES))
                 rows = []
                 for width in widths:
                     fits = place + width <= sizes[text]
                     if field is None:
-                        fits &= np.minimum(sizes[text], WINDOW) == width
+                        fits &= (np.minimum(sizes[text], WINDOW) == width) & enough[text]
                     at = np.flatnonzero(fits)
                     if not len(at):
                         continue
@@ -129,9 +149,10 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     ``share`` (of the item's windows) and ``verbatim`` (numbers, units and
     names agree too).
 
-    An item of fewer than ``WINDOW`` words is one window, so an item of one
-    word is found wherever that word stands. Windows with few ordinary words
-    match by their exact words only. Null and empty texts and rows without an
+    An item of fewer than ``WINDOW`` words is one window. With fewer than
+    ``SHORT_ITEM_WORDS`` words or ``SHORT_ITEM_BYTES`` bytes of letters and
+    digits it is found nowhere, as "Yes" stands in many texts. Windows with few
+    ordinary words match by their exact words only. Null and empty texts and rows without an
     id match nothing. Repeated rows count once.
     """
     items = store_stage(

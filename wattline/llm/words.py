@@ -93,16 +93,21 @@ def _word_end(data: np.ndarray, at: int, separators: np.ndarray) -> int:
     return len(data)
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, values: np.ndarray = PLAIN) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, bounds: np.ndarray, values: np.ndarray = PLAIN, breaks: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and text of every word of the texts.
 
-    Returns the hashes, the words' start bytes in ``data``, and offsets into
-    both arrays per text (one more than there are texts).
+    Words also start at the bytes marked in ``breaks``. Returns the hashes, the
+    words' start bytes in ``data``, and offsets into both arrays per text (one
+    more than there are texts).
     """
     separators = values == 0
     hashes, starts = [], []
     text_starts = np.zeros(len(data) + 1, bool)
     text_starts[bounds] = True
+    if breaks is not None:
+        text_starts[:-1] |= breaks
     for low, high in _blocks(data, bounds, separators):
         block = data[low:high]
         inside = ~separators[block]
