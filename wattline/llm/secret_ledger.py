@@ -9,7 +9,7 @@ joined back to all of them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -78,13 +78,39 @@ def address(documents: DataFrame) -> DataFrame:
     return documents.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("blob", blob_address(F.col("text")))
 
 
+def _in_blocks(items: Column) -> Column:
+    """The array cut into about as many parts as each part has elements."""
+    size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(items)))).cast("int")
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), size)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda start: F.slice(items, start, size))
+
+
+def _running(blocks: Column, value: Callable[[Column], Column], merge: Callable[[Column, Column], Column]) -> Column:
+    """For each element of ``blocks``, what ``merge`` makes of the values of all elements before it; 0 for the first.
+
+    Arrays only grow to the length of one block, so long arrays take little
+    more time per element than short ones.
+    """
+
+    def before(items: Column, start: Column, of: Callable[[Column], Column]) -> Column:
+        first = F.struct(start.alias("total"), F.array().cast("array<int>").alias("seen"))
+        return F.aggregate(
+            items,
+            first,
+            lambda state, x: F.struct(merge(state["total"], of(x)).alias("total"), F.concat(state["seen"], F.array(state["total"])).alias("seen")),
+            lambda state: state["seen"],
+        )
+
+    totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, x: merge(total, value(x))))
+    return F.zip_with(blocks, before(totals, F.lit(0), lambda total: total), lambda block, start: before(block, start, value))
+
+
 def _spans(text: str, matches: str, rule: Rule) -> Column:
     """Start and end (exclusive), in characters, of the rule's matches in column ``text``.
 
     Cutting the text at the matches gives the pieces between them; adding up
     the lengths of pieces and matches gives the positions.
     """
-    pattern = F.lit(rule.pattern)
     steps = F.zip_with(
         F.slice(F.split(F.col(text), rule.pattern, -1), F.lit(1), F.size(matches)),
         F.col(matches),
@@ -94,15 +120,22 @@ def _spans(text: str, matches: str, rule: Rule) -> Column:
             (F.length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.least).alias("valid"),
         ),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
-        end = begin + x["size"]
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(x["valid"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+    def place(blocks: Column) -> Column:
+        offsets = _running(blocks, lambda x: x["gap"] + x["size"], lambda total, n: total + n)
+        placed = F.zip_with(
+            F.flatten(blocks),
+            F.flatten(offsets),
+            lambda x, at: F.struct((at + x["gap"]).alias("start"), (at + x["gap"] + x["size"]).alias("end"), x["valid"].alias("valid")),
+        )
+        return F.transform(F.filter(placed, lambda x: x["valid"]), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
+
+    return F.when(F.size(matches) > 0, _with(steps, lambda found: _with(_in_blocks(found), place))).otherwise(F.array().cast(_SPANS))
 
-    return F.when(F.size(matches) > 0, F.aggregate(steps, start, step, lambda state: state["spans"])).otherwise(F.array().cast(_SPANS))
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def scan(addressed: DataFrame, ledger: DataFrame | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -147,13 +180,14 @@ def find_secrets(documents: DataFrame, ledger: DataFrame | None = None, rules: S
     per input row: ``doc_id``, ``blob`` and ``spans``, an array of (start, kind_rank,
     end, kind) in order of start, then of the rules. Positions count
     characters and ends are exclusive. Null and empty texts have no spans; an
-    empty table gives no rows.
+    empty table gives no rows. Entries that ``ledger`` holds twice count once.
     """
     addressed = address(documents.select("doc_id", "text"))
     new = store_stage(scan(addressed, ledger, rules), "ledger")
     known = new if ledger is None else ledger.select(*new.columns).union(new)
     hits = known.where(F.size("findings") > 0).select("blob", F.explode("findings").alias("rule", "found")).where(F.col("rule").isin([r.key for r in rules]))
-    spans = store_stage(hits.groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list(_ranked(rules)))).alias("spans")), "findings")
+    once = hits.groupBy("blob", "rule").agg(F.any_value("found").alias("found"))
+    spans = store_stage(once.groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list(_ranked(rules)))).alias("spans")), "findings")
     places = store_stage(addressed.select("doc_id", "blob"), "places")
     empty = F.array().cast(spans.schema["spans"].dataType)
     return places.join(spans, "blob", "left").select("doc_id", "blob", F.coalesce("spans", empty).alias("spans")), new
@@ -170,18 +204,42 @@ def _ranked(rules: Sequence[Rule]) -> Column:
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with ``mark`` in place of every span; overlapping spans become one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]
-        kept = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(apart, kept).otherwise(state["out"]).alias("out"))
+    """The text with ``mark`` in place of every span; overlapping spans become one.
 
-    def rest(state: Column) -> Column:
-        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+    ``spans`` are in order of start. Each block of spans first gets its own
+    part of the text, as finding a position takes longer the later it stands.
+    """
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    def replace(blocks: Column) -> Column:
+        # The end of what is already replaced before each span.
+        reached = _running(blocks, lambda s: s["end"], F.greatest)
+        parts = F.zip_with(
+            blocks,
+            reached,
+            lambda block, ends: F.struct(
+                block.alias("spans"),
+                ends.alias("ends"),
+                ends[0].alias("from"),
+                F.substring(text, ends[0] + 1, F.greatest(F.lit(0), F.element_at(block, -1)["start"] - ends[0])).alias("text"),
+            ),
+        )
+        pieces = F.transform(
+            parts,
+            lambda part: F.array_join(
+                F.zip_with(
+                    part["spans"],
+                    part["ends"],
+                    lambda span, end: F.when(
+                        span["start"] >= end, F.concat(F.substring(part["text"], end - part["from"] + 1, span["start"] - end), F.lit(mark))
+                    ).otherwise(""),
+                ),
+                "",
+            ),
+        )
+        last = F.array_max(F.transform(F.flatten(blocks), lambda s: s["end"]))
+        return F.concat(F.array_join(pieces, ""), F.substring(text, last + 1, F.length(text)))
+
+    return F.when(F.size(spans) > 0, _with(_in_blocks(spans), replace)).otherwise(text)
 
 
 def span_list(spans: Column) -> Column:
@@ -189,9 +247,31 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def secret_report(spark, folder: str) -> DataFrame:
-    """Secrets in every document of ``folder``: counts per basic kind, a digest of the basic spans, and all spans."""
-    found, _ = find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
+def find_new_secrets(documents: DataFrame, ledger: str) -> DataFrame:
+    """Secrets in every document, as ``find_secrets`` returns them, with the ledger kept in folder ``ledger``.
+
+    Texts scanned by an earlier run under the same rule versions are not
+    scanned again. New entries are added to the folder, which is made if it
+    does not exist. Runs that overlap or stop halfway may leave an entry twice
+    or not at all; the next run then works from what is there.
+    """
+    spark = documents.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(ledger)
+    known = None
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        known = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    found, new = find_secrets(documents, known)
+    new.write.mode("append").parquet(ledger)
+    return found
+
+
+def secret_report(spark, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document of ``folder``: counts per basic kind, a digest of the basic spans, and all spans.
+
+    With ``ledger``, a folder, only texts that no earlier run scanned are read in full.
+    """
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    found = find_new_secrets(documents, ledger) if ledger else find_secrets(documents)[0]
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
