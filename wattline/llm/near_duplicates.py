@@ -11,9 +11,10 @@ Hot groups stay bounded:
 * Documents with equal sets collapse to one representative first.
 * Within a band, members are compared with the band's smallest id, not with
   each other. Members that match it are in its group, whatever else they match.
-* A member that does not match may still match another one. Those are compared
-  through their differences from the smallest id, inside a join that Spark can
-  split over tasks and that gives out only confirmed links.
+* A member that does not match may still match another one. Similar members
+  differ from the smallest id in nearly the same shingles, so they meet under
+  the rarest of these. Texts from one template, alike but no duplicates, have
+  rare shingles of their own and meet nobody.
 """
 
 from __future__ import annotations
@@ -127,26 +128,58 @@ def _linked(shared, size_a, size_b, percent: int):
     return shared * 100 >= (size_a + size_b - shared) * percent
 
 
+def _open_members(measured: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Documents compared with the same smallest id ``a``, where one did not match it and may link two groups."""
+    placed = measured.join(groups, F.col("b") == F.col("node"), "left").select(
+        "a",
+        "b",
+        F.col("size_b").alias("size"),
+        F.concat("lost", "gained").alias("differences"),
+        F.coalesce("component", "b").alias("root"),
+        (~_linked(F.col("shared"), F.col("size_a"), F.col("size_b"), percent)).alias("apart"),
+    )
+    unsettled = placed.groupBy("a").agg(F.max("apart").alias("any"), F.min("root").alias("low"), F.max("root").alias("high"))
+    return store_stage(placed.join(store_stage(unsettled.where("any and low < high").select("a"), "unsettled"), "a"), "members")
+
+
+def _candidates(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members that share one of the rarest shingles by which they differ from ``a``.
+
+    Linked documents of ``n`` shingles differ from each other in at most
+    ``(100 - percent) / percent * n`` of these. So each needs to be looked up
+    only under one more than that of its differences, if all documents take the
+    rarest first: two linked ones then have one of them in common. No link is
+    lost.
+    """
+    each = members.select("a", "b", "root", "apart", F.explode("differences").alias("shingle"))
+    # A shingle is of use where an unmatched document meets one of another group.
+    useful = F.max("apart") & (F.min("root") < F.max("root"))
+    counted = each.groupBy("a", "shingle").agg(F.count("*").alias("n"), useful.alias("useful"))
+    rarest = F.slice(F.sort_array("found"), F.lit(1), F.floor(F.col("size") * (100 - percent) / percent).cast("int") + 1)
+    looked_up = (
+        each.join(counted, ["a", "shingle"])
+        .groupBy("a", "b")
+        .agg(F.collect_list(F.struct("n", "shingle", "useful")).alias("found"))
+        .join(members.select("a", "b", "size", "root", "apart"), ["a", "b"])
+        .select("a", "b", "root", "apart", F.explode(F.filter(rarest, lambda x: x["useful"])["shingle"]).alias("shingle"))
+    )
+    looked_up = store_stage(looked_up, "looked-up")
+    other = looked_up.where("apart").select("a", "shingle", F.col("b").alias("x_b"), F.col("root").alias("x_root"))
+    return looked_up.join(other, ["a", "shingle"]).where("root <> x_root").select("a", "b", "x_b").distinct()
+
+
 def _links_between_members(measured: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links among documents compared with the same smallest id ``a``, where one of them did not match it.
 
-    What two documents share follows from what each shares with ``a`` and from
-    the shingles by which each differs from ``a``. The join therefore compares
-    exactly, gives out links only, and first rules out most pairs by sizes.
+    What two documents share follows from the shingles by which each differs
+    from ``a``, so their texts are not needed again.
     """
-    placed = measured.join(groups, F.col("b") == F.col("node"), "left").select(
-        "a", "b", "size_a", "size_b", "shared", "lost", "gained", F.coalesce("component", "b").alias("root")
-    )
-    apart = placed.where(~_linked(F.col("shared"), F.col("size_a"), F.col("size_b"), percent))
-    x = apart.select("a", *(F.col(c).alias(f"x_{c}") for c in ("b", "size_b", "shared", "lost", "gained", "root")))
-    base = F.col("shared") + F.col("x_shared") - F.col("size_a")
-    most = base + F.least(F.size("lost"), F.size("x_lost")) + F.least(F.size("gained"), F.size("x_gained"))
-    exact = base + F.size(F.array_intersect("lost", "x_lost")) + F.size(F.array_intersect("gained", "x_gained"))
-    links = placed.join(x, "a").where(
-        (F.col("root") != F.col("x_root"))
-        & _linked(most, F.col("size_b"), F.col("x_size_b"), percent)
-        & _linked(exact, F.col("size_b"), F.col("x_size_b"), percent)
-    )
+    members = _open_members(measured, groups, percent)
+    x = members.select("a", *(F.col(c).alias(f"x_{c}") for c in ("b", "size", "differences")))
+    both = _candidates(members, percent).join(members, ["a", "b"]).join(x, ["a", "x_b"])
+    apart = F.size("differences") + F.size("x_differences") - 2 * F.size(F.array_intersect("differences", "x_differences"))
+    shared = (F.col("size") + F.col("x_size") - apart) / 2
+    links = both.where(_linked(shared, F.col("size"), F.col("x_size"), percent))
     return store_stage(links.select(F.col("b").alias("a"), F.col("x_b").alias("b")), "links")
 
 
