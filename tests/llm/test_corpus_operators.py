@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from wattline.llm import (
     training_rows,
 )
 from wattline.llm.components import connected_components
+from wattline.llm.words import text_bytes, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
 ODD = [(900, None, None, None, "x"), (901, "", "en", "a", None), (902, " \n\t ", "en", "a", None), (903, "word", "en", None, None)]
@@ -91,6 +93,39 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(1, 31)} | {i: 100 for i in range(101, 120)}
 
 
+def test_linked_documents_far_from_the_smallest_id_are_found(spark):
+    # Edits of edits: many share most words with the first text, but too few to match it.
+    rng = random.Random(1)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    rows, base = [], [word() for _ in range(60)]
+    for i in range(250):
+        words = rng.choice(rows)[1].split() if rows and rng.random() < 0.6 else list(base)
+        for _ in range(rng.choice([1, 2, 3, 6])):
+            words[rng.randrange(len(words))] = word()
+        rows.append((i, " ".join(words + [word() for _ in range(rng.choice([0, 0, 1, 8]))])))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    want = _brute_components(rows, 3, 85)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+    assert 20 < len({component for _, component in want.values()}) < 240
+
+
+def test_texts_from_one_template_are_not_compared_with_each_other(spark):
+    rng = random.Random(2)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    base = words(60)
+    docs = spark.createDataFrame([(i, " ".join(base + words(18))) for i in range(600)], "doc_id long, text string")
+    sets = [near_duplicates.shingle_set(word_hashes(*text_bytes(pa.array([r.text])))[0], 3) for r in docs.collect()]
+    first = sets[0]
+    rows = [
+        (0, i, len(first), len(s), len(np.intersect1d(first, s)), np.setdiff1d(first, s).view(np.int64).tolist(), np.setdiff1d(s, first).view(np.int64).tolist())
+        for i, s in enumerate(sets[1:], 1)
+    ]
+    measured = spark.createDataFrame(rows, "a long, b long, size_a long, size_b long, shared long, lost array<long>, gained array<long>")
+    groups = spark.createDataFrame([], "node long, component long")
+    assert near_duplicates._candidates(near_duplicates._open_members(measured, groups, 85), 85).count() == 0
+    assert near_duplicates.near_duplicate_groups(docs, 3, 85).where("kept").count() == 600
+
+
 def test_mix_meets_its_targets(documents):
     rows = mixing.plan_mix(documents).toPandas()
     assert (rows.taken <= 3 * rows["size"]).all()
@@ -170,6 +205,61 @@ def test_a_changed_copy_is_found_beside_other_versions(spark):
     assert sorted((r.doc_id, r.share > 0.9) for r in found) == [(1, True), (3, True)]
 
 
+def test_items_that_say_little_match_nothing_and_unspaced_scripts_match(spark):
+    question = "地球上最高的山峰是哪一座？它位于哪两个国家之间？"
+    items = [(1, "Yes"), (2, "I do not"), (3, question), (4, "四面八方")]
+    texts = ["He said yes, and I do not mind", f"今天的练习题如下。{question}请在纸上写出答案", "今天的练习题如下。请在纸上写出答案，四面八方"]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    found = decontamination.find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.verbatim) for r in found] == [(2, 3, True)]
+
+
+def test_overlapping_spans_are_replaced_as_one(spark):
+    rng = random.Random(1)
+    rows = []
+    for i in range(60):
+        text = "".join(rng.choice("abé𝄞 ") for _ in range(rng.randint(0, 60)))
+        starts = sorted(rng.randrange(len(text)) for _ in range(rng.randint(0, 9))) if text else []
+        rows.append((i, text, [(a, min(len(text), a + rng.randint(1, 9))) for a in starts]))
+    df = spark.createDataFrame(rows, "id long, text string, spans array<struct<start:int,end:int>>")
+    got = dict(map(tuple, df.select("id", secret_ledger.redact(F.col("text"), F.col("spans"), "*")).collect()))
+    for i, text, spans in rows:
+        at, want = 0, ""
+        for start, end in spans:
+            want += text[at:start] + "*" if start >= at else ""
+            at = max(at, end)
+        assert got[i] == want + text[at:]
+
+
+def test_very_many_secrets_in_one_text(spark):
+    # Made-up credential.
+    line, n = "é some text token=abc123xyz and more\n", 30_000
+    docs = spark.createDataFrame([(1, line * n)], "doc_id long, text string")
+    found, _ = secret_ledger.find_secrets(docs)
+    spans = found.first().spans
+    start, end = line.index("token"), line.index(" and")
+    assert [(s.start, s.end) for s in spans] == [(i * len(line) + start, i * len(line) + end) for i in range(n)]
+    clean = docs.join(found, "doc_id").select(secret_ledger.redact(F.col("text"), F.col("spans")).alias("t")).first().t
+    assert clean == "é some text [secret] and more\n" * n
+
+
+def test_ledger_is_kept_between_runs(spark, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    # Made-up credentials.
+    old, new = (1, "token=abc123xyz"), (2, "secret=abcdef99")
+    spans = lambda rows: {
+        r.doc_id: [(s.kind, s.start, s.end) for s in r.spans]
+        for r in secret_ledger.find_new_secrets(spark.createDataFrame(rows, "doc_id long, text string"), ledger).collect()
+    }
+    scanned = lambda: spark.read.parquet(ledger).count()
+    assert spans([old]) == {1: [("assign", 0, 15)]} and scanned() == 1
+    assert spans([old, new]) == {1: [("assign", 0, 15)], 2: [("assign", 0, 15)]} and scanned() == 2
+    assert spans([old, new]) == {1: [("assign", 0, 15)], 2: [("assign", 0, 15)]} and scanned() == 2
+    # Runs that overlap can write an entry twice.
+    secret_ledger.find_secrets(spark.createDataFrame([new], "doc_id long, text string"))[1].write.mode("append").parquet(ledger)
+    assert spans([new]) == {2: [("assign", 0, 15)]} and scanned() == 3
+
+
 def test_secret_scan_reads_each_blob_once(spark):
     rows = [(1, "é token=abc123xyz"), (2, "é token=abc123xyz"), (3, "secret=token: abcdefgh"), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -201,6 +291,12 @@ def test_personal_data_is_confirmed_by_checksums():
     assert personal_data.find_spans(None) == []
 
 
+def test_nearby_words_change_the_score():
+    score = lambda text: [s.score for s in personal_data.find_spans(text)]
+    assert score("server 10.1.2.3") > score("it was 10.1.2.3") > score("firmware 10.1.2.3")
+    assert score("his 123-45-6789") == [] and score("ssn 123-45-6789") == [0.65] and score("sample ssn 123-45-6789") == []
+
+
 @pytest.mark.parametrize(
     "number", ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES9121000418450200051332", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
 )

@@ -27,6 +27,9 @@ _AROUND = {
 }
 _CONTEXT = {kind: re.compile(r"\b(?:" + "|".join(words.split()) + r")", re.IGNORECASE) for kind, words in _AROUND.items()}
 
+# Words that speak against personal data, such as those beside software versions and made-up samples.
+_AGAINST = re.compile(r"\b(?:version|release|firmware|example|sample|dummy|placeholder|isbn|serial|part no|beispiel|ejemplo|exemple)", re.IGNORECASE)
+
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
@@ -150,7 +153,8 @@ def find_spans(text: str | None) -> list[Span]:
     found = []
     for kind, start, end, score in _proposals(text or ""):
         around = text[max(0, start - _NEAR) : start] + " " + text[end : end + _NEAR]
-        score = min(1.0, score + 0.3) if _CONTEXT[kind].search(around) else score
+        score += 0.3 * (bool(_CONTEXT[kind].search(around)) - bool(_AGAINST.search(around)))
+        score = round(min(1.0, max(0.0, score)), 2)
         if kind in BASE_KINDS or score >= LEAST_SCORE:
             found.append(Span(start, KINDS.index(kind), end, score))
     return sorted(found)
@@ -162,7 +166,9 @@ _FOUND = "array<struct<kind:string,start:int,end:int,score:double>>"
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end, score; ordered) of every row.
 
-    Ends are exclusive and positions count characters. Emails, IP addresses,
+    Ends are exclusive and positions count characters. Scores lie between 0 and
+    1; words nearby that fit the kind raise them, words such as "version" or
+    "example" lower them. Emails, IP addresses,
     card and phone numbers are always reported; account and national numbers
     only with a score of ``LEAST_SCORE``. Null and empty texts have no spans;
     an empty table gives no rows.
@@ -186,7 +192,7 @@ def _span_list(spans: Column) -> Column:
 
 
 def personal_data_report(spark, folder: str) -> DataFrame:
-    """Personal data in every document of ``folder``: counts per basic kind, a digest of the basic spans, and all spans."""
+    """Personal data in every document of ``folder``: counts per basic kind, a digest of the basic spans, all spans and their scores."""
     found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
 
     def count(kind: str) -> Column:
@@ -198,4 +204,5 @@ def personal_data_report(spark, folder: str) -> DataFrame:
         *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(_span_list(base), 256).alias("base_sha256"),
         _span_list(F.col("spans")).alias("spans"),
+        F.array_join(F.transform("spans", lambda s: s["score"].cast("string")), ",").alias("scores"),
     )
