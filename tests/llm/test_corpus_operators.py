@@ -334,10 +334,25 @@ def test_labels_of_unknown_documents_cost_no_training_rows(spark):
     # Labels of a crawl of which only a few texts are at hand.
     labels = spark.range(50_000).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS toxic")
     documents = spark.createDataFrame([(i, f"text {i}" * (1 + 9 * (i == 7))) for i in range(40)], "doc_id long, text string")
-    sample = training_rows.training_sample(documents, labels, "toxic", F.lit(True), 15, 50)
-    assert [sum(label == value for _, label in sample) for value in (0.0, 1.0)] == [15, 15]
-    everything = training_rows.training_sample(documents, labels, "toxic", F.lit(True), 1000, 50)
-    assert len(everything) == 39
+    texts = training_rows.labelled_texts(documents, labels, "toxic", F.lit(True))
+    assert sorted(texts.collect()) == [(i, f"text {i}" * (1 + 9 * (i == 7)), i % 2) for i in range(40)]
+
+
+def test_every_labelled_text_takes_part_in_training(spark):
+    # More texts of each label than one task takes; words that occur once, and one text of 30,000 characters.
+    rows = [(i, f"w{i} same", i % 2) for i in range(12_000)] + [(12_000, "long " * 6_000 + "last", 1)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    assert training_rows.label_totals(texts).tolist() == [6000, 6001]
+    network = toxicity.new_network()
+    counts = training_rows.count_tokens(texts, toxicity.token_ids, len(network.weights["embedding"]))
+    words = toxicity.token_ids(pa.array(["same", "last"]))
+    assert counts[:, words[0][0, 0]].tolist()[0] >= 6000 and counts[1, words[1][0, 0]] >= 1
+    before = network.weights["embedding"].copy()
+    training_rows.fit_network(network, texts, training_rows.label_totals(texts), toxicity.token_ids)
+    # The words of every text have moved: those of the whole-word slot are each hit by their text's gradient.
+    moved = (network.weights["embedding"] != before).any(axis=1)
+    used = np.unique(np.concatenate([ids[:1, 0] for ids in toxicity.token_ids(pa.array([text for _, text, _ in rows[:-1]]))]))
+    assert moved[used].mean() > 0.9
 
 
 def test_repeated_passages_match_byte_by_byte_search(documents, texts):

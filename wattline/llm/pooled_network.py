@@ -3,14 +3,15 @@
 Tokens (bytes or hashed words) have embeddings; filters of several widths run
 over them. The largest response of each filter is taken in overlapping chunks
 that cover the whole text, and the mean and the maximum over the chunks go into
-one logistic output. Training is plain back-propagation on the driver over a
-bounded sample; scoring runs inside tasks and adds up table entries, since a
-filter over embeddings is a sum of one table lookup per token.
+one logistic output. Training is plain back-propagation over a stream of texts.
+Scoring adds up table entries, since a filter over embeddings is a sum of one
+table lookup per token. Both run inside tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import batched
 
 import numpy as np
 
@@ -67,19 +68,28 @@ class PooledNetwork:
         w = self.weights
         short = max(self.widths) - len(ids)
         ids = np.concatenate([ids, np.zeros((short, self.slots), ids.dtype)]) if short > 0 else ids
-        x = w["embedding"][ids].sum(axis=1)
+        found = {width: [] for width in self.widths}
+        segment = max(_SEGMENT // self.hop, 1) * self.hop
+        for start in range(0, len(ids), segment):
+            part = ids[start : start + segment + max(self.widths) - 1]
+            x = w["embedding"].take(part[:, 0], axis=0)
+            for slot in range(1, self.slots):
+                x += w["embedding"].take(part[:, slot], axis=0)
+            for width in self.widths:
+                n = min(segment, len(x) - width + 1)
+                if n > 0:
+                    response = sum(x[i : i + n] @ w[f"filter{width}"][i] for i in range(width))
+                    at = np.stack([s + response[s : s + self.hop].argmax(axis=0) for s in range(0, n, self.hop)])
+                    found[width].append((start + at, np.take_along_axis(response, at, axis=0)))
         seen, pooled = [], []
         for width in self.widths:
-            n = len(ids) - width + 1
-            response = sum(x[i : i + n] @ w[f"filter{width}"][i] for i in range(width))
-            starts = np.arange(0, n, self.hop)
-            best = np.stack([s + response[s : s + self.hop].argmax(axis=0) for s in starts])
-            value = np.take_along_axis(response, best, axis=0)
+            best, value = (np.concatenate(parts) for parts in zip(*found[width], strict=True))
             if len(best) > 1:
                 later = value[1:] > value[:-1]
                 best, value = np.where(later, best[1:], best[:-1]), np.where(later, value[1:], value[:-1])
             seen.append((width, best, value.argmax(axis=0)))
             pooled += [value.mean(axis=0), value.max(axis=0)]
+        size = w["embedding"].shape[1]
         features = np.concatenate([*pooled, [np.log1p(len(ids)) / 10]])
         error = weight * (1 / (1 + np.exp(-np.clip(features @ w["output"] + w["bias"][0], -30, 30))) - label)
         into["output"] += error * features
@@ -90,40 +100,43 @@ class PooledNetwork:
             share[top, np.arange(self.filters)] += error * w["output"][at + self.filters : at + 2 * self.filters]
             at += 2 * self.filters
             for i in range(width):
-                into[f"filter{width}"][i] += np.einsum("kf,kfd->df", share, x[best + i])
-                back = share[:, :, None] * w[f"filter{width}"][i].T[None]
+                into[f"filter{width}"][i] += np.einsum("kf,kfd->df", share, w["embedding"][ids[best + i]].sum(axis=2))
+                back = (share[:, :, None] * w[f"filter{width}"][i].T[None]).astype(np.float32).ravel()
                 for slot in range(self.slots):
-                    np.add.at(into["embedding"], ids[best + i, slot], back)
-
-    def start_from_counts(self, texts: Sequence[np.ndarray], labels: np.ndarray, prior: float = 3.0) -> None:
-        """Let the first embedding value be how much likelier a token is in texts of label 1, as log odds."""
-        with_token = np.zeros((2, len(self.weights["embedding"])))
-        for ids, label in zip(texts, labels, strict=True):
-            with_token[int(label), np.unique(ids)] += 1
-        totals = np.array([(labels == 0).sum(), (labels > 0).sum()])[:, None]
-        shares = np.log((with_token + prior) / (totals + 2 * prior))
+                    # Adding to a flat array is several times faster than adding rows.
+                    np.add.at(into["embedding"].reshape(-1), (ids[best + i, slot, None].astype(np.int64) * size + np.arange(size)).ravel(), back)
+
+    def start_from_counts(self, with_token: np.ndarray, totals: np.ndarray, prior: float = 3.0) -> None:
+        """Let the first embedding value be how much likelier a token is in texts of label 1, as log odds.
+
+        ``with_token`` counts the texts that hold each token, one row per label; ``totals`` counts all texts per label.
+        """
+        shares = np.log((with_token + prior) / (totals[:, None] + 2 * prior))
         self.weights["embedding"][:, 0] = shares[1] - shares[0]
         for width in self.widths:
             self.weights[f"filter{width}"][:, 0, 0] = 1
 
-    def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray, updates: int = 300, batch: int = 32, rate: float = 0.01, seed: int = 0) -> None:
-        """About ``updates`` steps of Adam on the logistic loss; both labels weigh the same in total."""
-        random, steps = np.random.default_rng(seed), 0
-        epochs = max(1, round(updates * batch / len(texts)))
-        weights = np.where(labels > 0, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
+    def fit(self, texts: Iterable[tuple[np.ndarray, int]], label_weights: Sequence[float], batch: int, done: int, updates: int) -> None:
+        """Steps of Adam on the logistic loss, one per ``batch`` of (token ids, label).
+
+        The rate falls to nothing over ``updates`` steps, of which ``done`` were taken before.
+        """
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        for epoch in range(epochs):
-            order = random.permutation(len(texts))
-            for low in range(0, len(order), batch):
-                gradients = {k: np.zeros_like(v) for k, v in self.weights.items()}
-                rows = order[low : low + batch]
-                for i in rows:
-                    self._gradients(texts[i], labels[i], weights[i] / len(rows), gradients)
-                steps += 1
-                for k, g in gradients.items():
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.01 * (g * g - second[k])
-                    scale = rate * (1 - epoch / epochs) / (1 - 0.9**steps)
-                    self.weights[k] -= scale * first[k] / (np.sqrt(second[k] / (1 - 0.99**steps)) + 1e-6)
+        for step, rows in enumerate(batched(texts, batch), 1):
+            gradients = {k: np.zeros_like(v) for k, v in self.weights.items()}
+            for ids, label in rows:
+                self._gradients(ids, label, label_weights[label] / len(rows), gradients)
+            scale = 0.01 * max(1 - (done + step - 1) / updates, 0) / (1 - 0.9**step)
+            for k, g in gradients.items():
+                first[k] *= 0.9
+                first[k] += 0.1 * g
+                second[k] *= 0.99
+                second[k] += 0.01 * np.square(g, out=g)
+                # In place, as the embeddings are many.
+                np.sqrt(np.multiply(second[k], 1 / (1 - 0.99**step), out=g), out=g)
+                g += 1e-6
+                np.divide(first[k], g, out=g)
+                g *= scale
+                self.weights[k] -= g
         self._tables = None

@@ -10,13 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.pooled_network import PooledNetwork
-from wattline.llm.training_rows import fold, training_sample
+from wattline.llm.training_rows import fit_network, fold, label_totals, labelled_texts
 from wattline.llm.words import slices, text_bytes
 
-# Bounds of the training sample: texts per label, and characters per text.
-SAMPLE_ROWS = 1500
-SAMPLE_CHARACTERS = 20_000
-
 
 def new_network() -> PooledNetwork:
     return PooledNetwork(vocabulary=256, widths=(5,), filters=16, hop=256)
@@ -28,11 +24,10 @@ def token_ids(texts: pa.Array) -> list[np.ndarray]:
     return [data[low:high, None] for low, high in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
-def train(sample: list[tuple[str, float]]) -> PooledNetwork:
-    """A network fitted to (text, label) rows; without rows it gives every text about 0.5."""
+def train(texts: DataFrame) -> PooledNetwork:
+    """A network fitted to all labelled ``texts``; without rows it gives every text about 0.5."""
     network = new_network()
-    if sample:
-        network.fit(token_ids(pa.array([text for text, _ in sample])), np.array([label for _, label in sample]))
+    fit_network(network, texts, label_totals(texts), token_ids, passes=3)
     return network
 
 
@@ -50,12 +45,12 @@ def score(documents: DataFrame, network: PooledNetwork) -> DataFrame:
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
-    """Quality of every document, learned from the ``quality`` labels of rows where ``usable`` holds.
+    """Quality of every document, learned from the ``quality`` labels of all rows where ``usable`` holds.
 
     Returns one row per input row: ``doc_id``, ``score`` (higher: good text
     likelier) and ``predicted`` (1 from 0.5 on). An empty table gives no rows.
     """
-    network = train(training_sample(documents, labels, "quality", usable, SAMPLE_ROWS, SAMPLE_CHARACTERS))
+    network = train(labelled_texts(documents, labels, "quality", usable))
     return score(documents, network).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

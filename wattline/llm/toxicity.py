@@ -18,12 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.pooled_network import PooledNetwork
-from wattline.llm.training_rows import fold, training_sample
+from wattline.llm.training_rows import count_tokens, fit_network, fold, label_totals, labelled_texts
 from wattline.llm.words import byte_values, prefix_hashes, slices, text_bytes, word_hashes
 
-# Bounds of the training sample: texts per label, and characters per text.
-SAMPLE_ROWS = 1500
-SAMPLE_CHARACTERS = 20_000
 BUCKETS = 1 << 15
 LITTLE_WORDS = {
     "en": "the of and to in is that for it with",
@@ -63,34 +60,54 @@ def language_guess(texts: pa.Array) -> np.ndarray:
     return np.argmax(counts, axis=0)
 
 
-def _threshold(logits: np.ndarray, labels: np.ndarray, usual: float = 0.0, least: int = 20) -> float:
-    """Logit that best separates the labels, halfway between rows; ``usual`` if either label has under ``least`` rows."""
-    if min((labels > 0).sum(), (labels == 0).sum()) < least:
+def _threshold(counts: dict[float, list[int]], usual: float = 0.0, least: int = 20) -> float:
+    """Logit that best separates the labels, halfway between rows; ``usual`` if either label has under ``least`` rows.
+
+    ``counts`` has the number of rows of label 0 and of label 1 at each logit.
+    """
+    logits = np.array(sorted(counts))
+    clean, toxic = np.array([counts[logit] for logit in logits]).reshape(-1, 2).T
+    if min(clean.sum(), toxic.sum()) < least:
         return usual
-    order = np.argsort(logits)
-    hit = labels[order] > 0
-    missed = np.concatenate([[0], np.cumsum(hit)]) / hit.sum()
-    alarms = 1 - np.concatenate([[0], np.cumsum(~hit)]) / (~hit).sum()
+    missed = np.concatenate([[0], np.cumsum(toxic)]) / toxic.sum()
+    alarms = 1 - np.concatenate([[0], np.cumsum(clean)]) / clean.sum()
     best = np.flatnonzero(np.isclose(missed + alarms, (missed + alarms).min()))
-    edges = np.concatenate([[logits[order[0]] - 1], logits[order], [logits[order[-1]] + 1]])
+    edges = np.concatenate([[logits[0] - 1], logits, [logits[-1] + 1]])
     cut = best[len(best) // 2]
     return float((edges[cut] + edges[cut + 1]) / 2)
 
 
-def train(sample: list[tuple[str, float]]) -> tuple[PooledNetwork, np.ndarray]:
-    """The network and its threshold per language; a fifth of the rows sets the thresholds."""
-    network, thresholds = new_network(), np.zeros(len(LITTLE_WORDS))
-    if sample:
-        texts, labels = pa.array([text for text, _ in sample]), np.array([label for _, label in sample])
-        ids, later = token_ids(texts), np.arange(len(sample)) % 5 == 0
-        earlier = [x for x, held in zip(ids, later, strict=True) if not held]
-        network.start_from_counts(earlier, labels[~later])
-        network.fit(earlier, labels[~later])
-        logits = np.array([network.logit(x) for x, held in zip(ids, later, strict=True) if held])
-        languages = language_guess(texts)[later]
-        usual = _threshold(logits, labels[later])
-        thresholds = np.array([_threshold(logits[languages == i], labels[later][languages == i], usual) for i in range(len(LITTLE_WORDS))])
-    return network, thresholds
+def learn_thresholds(texts: DataFrame, network: PooledNetwork) -> np.ndarray:
+    """The network's threshold per language, from all ``texts``; their logits are counted in hundredths."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                column = part.column("text")
+                logits = np.clip([network.logit(ids) for ids in token_ids(column)], -30, 30).round(2)
+                columns = [pa.array(language_guess(column), pa.int64()), pa.array(logits, pa.float64()), part.column("label")]
+                yield pa.RecordBatch.from_arrays(columns, ["language", "logit", "label"])
+
+    scored = texts.select("text", "label").mapInArrow(run, "language long, logit double, label int")
+    everywhere: dict[float, list[int]] = {}
+    by_language: list[dict[float, list[int]]] = [{} for _ in LITTLE_WORDS]
+    for row in scored.groupBy("language", "logit", "label").count().collect():
+        for counts in (everywhere, by_language[row.language]):
+            counts.setdefault(row.logit, [0, 0])[row.label] += row["count"]
+    usual = _threshold(everywhere)
+    return np.array([_threshold(counts, usual) for counts in by_language])
+
+
+def train(texts: DataFrame) -> tuple[PooledNetwork, np.ndarray]:
+    """The network and its threshold per language, from all labelled ``texts``; a fifth of them sets the thresholds."""
+    network = new_network()
+    later = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    earlier = texts.where(~later)
+    totals = label_totals(earlier)
+    if totals.sum():
+        network.start_from_counts(count_tokens(earlier, token_ids, len(network.weights["embedding"])), totals)
+        fit_network(network, earlier, totals, token_ids)
+    return network, learn_thresholds(texts.where(later), network)
 
 
 def score(documents: DataFrame, network: PooledNetwork, thresholds: np.ndarray) -> DataFrame:
@@ -108,13 +125,13 @@ def score(documents: DataFrame, network: PooledNetwork, thresholds: np.ndarray)
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
-    """Toxicity of every document, learned from the ``toxic`` labels of rows where ``usable`` holds.
+    """Toxicity of every document, learned from the ``toxic`` labels of all rows where ``usable`` holds.
 
     Returns one row per input row: ``doc_id``, ``score`` (higher: toxic
     likelier) and ``predicted`` (1 from 0.5 on). An empty table gives no rows;
     without labels every text scores about 0.5.
     """
-    network, thresholds = train(training_sample(documents, labels, "toxic", usable, SAMPLE_ROWS, SAMPLE_CHARACTERS))
+    network, thresholds = train(labelled_texts(documents, labels, "toxic", usable))
     return score(documents, network, thresholds).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
