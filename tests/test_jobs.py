@@ -172,6 +172,21 @@ def test_stream_alerts_equal_batch_alerts(spark, odd, scratch):
     assert_same_rows(spark_result(got), duckdb_result(reference_sql("baseline_alerts"), odd))
 
 
+def _batches_of_parts(spark, odd, scratch, start):
+    """Micro-batches with rows that a stream needs for a delivery of six parts."""
+    landing = os.path.join(scratch, "landing")
+    read_meter_readings(spark, InputPaths.in_folder(odd).readings).repartition(6).write.parquet(f"{landing}/delivery")
+    query = start(landing, os.path.join(scratch, "table"), os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+
+def test_daily_trend_merges_a_delivery_of_many_parts_at_once(spark, odd, scratch):
+    assert _batches_of_parts(spark, odd, scratch, lambda *folders: trend.start_daily_trend(spark, *folders)) == 1
+    got = merge.read_daily_trend(spark, os.path.join(scratch, "table"))
+    assert_same_rows(spark_result(got), duckdb_result(reference_sql("energy_trends"), odd))
+
+
 def _deliveries(spark, folder):
     readings = read_meter_readings(spark, InputPaths.in_folder(folder).readings)
     names = sorted(r[0] for r in readings.select("source_file").distinct().collect())

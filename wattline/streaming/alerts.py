@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattline.functions.stages import store_stage
 from wattline.operators import cleaning, insights
-from wattline.streaming.ingest import reading_stream
+from wattline.streaming.ingest import BATCH_BYTES, reading_stream
 
 
 def start_usage_alerts(
@@ -26,10 +26,10 @@ def start_usage_alerts(
     factor: float = 1.5,
     once: bool = True,
     interval: str = "1 minute",
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Start the alert query; ``baselines`` has sitename, utility, baseline_value."""
-    readings = cleaning.trend_readings(reading_stream(spark, landing_dir, files_per_trigger))
+    readings = cleaning.trend_readings(reading_stream(spark, landing_dir, bytes_per_trigger))
     alerts = insights.baseline_alerts(readings, baselines, factor)
     writer = (
         alerts.writeStream.format("parquet")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline.streaming import merge
-from wattline.streaming.ingest import reading_stream
+from wattline.streaming.ingest import BATCH_BYTES, reading_stream
 
 
 def _merge_batches(table_path: str):
@@ -30,14 +30,14 @@ def start_daily_trend(
     checkpoint_dir: str,
     once: bool = True,
     interval: str = "1 minute",
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Start the daily-trend query; without ``once`` it polls every ``interval``.
 
     ``table_path`` and ``checkpoint_dir`` belong together: start both anew or neither.
     """
     writer = (
-        reading_stream(spark, landing_dir, files_per_trigger)
+        reading_stream(spark, landing_dir, bytes_per_trigger)
         .writeStream.foreachBatch(_merge_batches(table_path))
         .option("checkpointLocation", checkpoint_dir)
         .queryName("daily_trend_stream")
