@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_result, spark_result
-from wattline.operators import cleaning, regression
+from wattline.functions.stages import store_stage
+from wattline.operators import cleaning, insights, regression
 from wattline.plans import jobs, refresh
 from wattline.plans.analysis import EnergyAnalysis
 from wattline.plans.sql import reference_sql
@@ -187,6 +188,12 @@ def test_daily_trend_merges_a_delivery_of_many_parts_at_once(spark, odd, scratch
     assert_same_rows(spark_result(got), duckdb_result(reference_sql("energy_trends"), odd))
 
 
+def test_alerts_read_the_baselines_once_for_a_delivery_of_many_parts(spark, odd, scratch):
+    history = read_meter_readings(spark, InputPaths.in_folder(odd).readings)
+    baselines = store_stage(insights.site_utility_baselines(cleaning.trend_readings(history)))
+    assert _batches_of_parts(spark, odd, scratch, lambda landing, *folders: alerts.start_usage_alerts(spark, landing, baselines, *folders)) == 1
+
+
 def _deliveries(spark, folder):
     readings = read_meter_readings(spark, InputPaths.in_folder(folder).readings)
     names = sorted(r[0] for r in readings.select("source_file").distinct().collect())
