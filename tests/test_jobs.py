@@ -194,6 +194,10 @@ def test_alerts_read_the_baselines_once_for_a_delivery_of_many_parts(spark, odd,
     assert _batches_of_parts(spark, odd, scratch, lambda landing, *folders: alerts.start_usage_alerts(spark, landing, baselines, *folders)) == 1
 
 
+def test_clean_ingest_appends_a_delivery_of_many_parts_at_once(spark, odd, scratch):
+    assert _batches_of_parts(spark, odd, scratch, lambda *folders: ingest.start_clean_ingest(spark, *folders)) == 1
+
+
 def _deliveries(spark, folder):
     readings = read_meter_readings(spark, InputPaths.in_folder(folder).readings)
     names = sorted(r[0] for r in readings.select("source_file").distinct().collect())
