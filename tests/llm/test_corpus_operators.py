@@ -126,6 +126,30 @@ def test_texts_from_one_template_are_not_compared_with_each_other(spark):
     assert near_duplicates.near_duplicate_groups(docs, 3, 85).where("kept").count() == 600
 
 
+def test_few_of_many_near_copies_are_compared_with_each_other(spark, monkeypatch):
+    # Copies with a few changed words each: about half match the original, the others match hardly any copy.
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    base = [word() for _ in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 500):
+        words = list(base)
+        for at in rng.sample(range(150), rng.choice([2, 3, 4, 5, 6, 7])):
+            words[at] = word()
+        rows.append((i, " ".join(words[rng.choice([0, 0, 0, 0, 2]) :])))
+    counts, candidates = [], near_duplicates._candidates
+
+    def counted(*args):
+        found = candidates(*args)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_candidates", counted)
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _brute_components(rows, 3, 85)
+    assert sum(counts) < 5 * len(rows)
+
+
 def test_mix_meets_its_targets(documents):
     rows = mixing.plan_mix(documents).toPandas()
     assert (rows.taken <= 3 * rows["size"]).all()

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.stages import store_stage
@@ -134,7 +134,8 @@ def _open_members(measured: DataFrame, groups: DataFrame, percent: int) -> DataF
         "a",
         "b",
         F.col("size_b").alias("size"),
-        F.concat("lost", "gained").alias("differences"),
+        "lost",
+        "gained",
         F.coalesce("component", "b").alias("root"),
         (~_linked(F.col("shared"), F.col("size_a"), F.col("size_b"), percent)).alias("apart"),
     )
@@ -142,30 +143,73 @@ def _open_members(measured: DataFrame, groups: DataFrame, percent: int) -> DataF
     return store_stage(placed.join(store_stage(unsettled.where("any and low < high").select("a"), "unsettled"), "a"), "members")
 
 
+def _partner_sizes(members: DataFrame) -> DataFrame:
+    """Per ``a``, the classes of similar sizes among its members, with the least and largest size in each."""
+    classes = members.groupBy("a", _size_class("size").alias("partner")).agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    return classes.groupBy("a").agg(F.collect_list(F.struct("partner", "least", "most")).alias("partners"))
+
+
+def _size_class(size: str) -> Column:
+    """Sizes in one class differ by 2% at most."""
+    return F.floor(F.log(F.col(size)) / math.log(1.02))
+
+
+def _lookups(percent: int) -> Column:
+    """Shingles under which a member must be looked up, with the class of partners that it may meet there.
+
+    Let linked documents x and y have n and m shingles. Then x has at most
+    ``(100 n - percent m) / (100 + percent)`` that y lacks. If both gained a
+    shingle that ``a`` lacks, they meet under one of so many plus one of the
+    rarest that x gained. If not, x gained no more than that, and they lost a
+    shingle in common; then the same holds for lost ones, with n and m swapped.
+    """
+    size = F.col("size")
+
+    def shingles(partner: Column) -> Column:
+        beyond = F.floor((100 * size - percent * partner["least"]) / (100 + percent)).cast("int")
+        missing = F.floor((100 * partner["most"] - percent * size) / (100 + percent)).cast("int")
+        gained = F.slice("gained", F.lit(1), beyond + 1)
+        lost = F.slice("lost", F.lit(1), F.when(F.size("gained") <= beyond, missing + 1).otherwise(0))
+        return F.transform(F.filter(F.concat(gained, lost), lambda x: x["useful"]), lambda x: F.struct(partner["partner"], x["shingle"]))
+
+    possible = F.filter("partners", lambda x: (100 * x["most"] >= percent * size) & (percent * x["least"] <= 100 * size))
+    return F.flatten(F.transform(possible, shingles))
+
+
 def _candidates(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of members that share one of the rarest shingles by which they differ from ``a``.
 
-    Linked documents of ``n`` shingles differ from each other in at most
-    ``(100 - percent) / percent * n`` of these. So each needs to be looked up
-    only under one more than that of its differences, if all documents take the
-    rarest first: two linked ones then have one of them in common. No link is
-    lost.
+    Two linked documents of which one does not match ``a`` have a difference
+    from ``a`` in common. Each is looked up under as few as the sizes allow, so
+    that shingles which many copies lost bring only few of them together. No
+    link is lost.
     """
-    each = members.select("a", "b", "root", "apart", F.explode("differences").alias("shingle"))
+
+    def marked(side: str, new: bool) -> Column:
+        return F.transform(side, lambda x: F.struct(x.alias("shingle"), F.lit(new).alias("new")))
+
+    each = members.select("a", "b", "root", "apart", F.inline(F.concat(marked("lost", False), marked("gained", True))))
     # A shingle is of use where an unmatched document meets one of another group.
     useful = F.max("apart") & (F.min("root") < F.max("root"))
     counted = each.groupBy("a", "shingle").agg(F.count("*").alias("n"), useful.alias("useful"))
-    rarest = F.slice(F.sort_array("found"), F.lit(1), F.floor(F.col("size") * (100 - percent) / percent).cast("int") + 1)
+
+    def rarest_first(side: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(side, F.struct("n", "shingle", "useful"))))
+
     looked_up = (
         each.join(counted, ["a", "shingle"])
         .groupBy("a", "b")
-        .agg(F.collect_list(F.struct("n", "shingle", "useful")).alias("found"))
+        .agg(rarest_first(F.col("new")).alias("gained"), rarest_first(~F.col("new")).alias("lost"))
         .join(members.select("a", "b", "size", "root", "apart"), ["a", "b"])
-        .select("a", "b", "root", "apart", F.explode(F.filter(rarest, lambda x: x["useful"])["shingle"]).alias("shingle"))
+        .join(_partner_sizes(members), "a")
+        .select("a", "b", "root", "apart", _size_class("size").alias("own"), F.inline(_lookups(percent)))
     )
     looked_up = store_stage(looked_up, "looked-up")
-    other = looked_up.where("apart").select("a", "shingle", F.col("b").alias("x_b"), F.col("root").alias("x_root"))
-    return looked_up.join(other, ["a", "shingle"]).where("root <> x_root").select("a", "b", "x_b").distinct()
+    other = looked_up.where("apart").select(
+        "a", "shingle", F.col("own").alias("partner"), F.col("partner").alias("own"), F.col("b").alias("x_b"), F.col("root").alias("x_root")
+    )
+    met = looked_up.join(other, ["a", "shingle", "own", "partner"]).where("root <> x_root and (not apart or b < x_b)")
+    return met.select("a", "b", "x_b").distinct()
 
 
 def _links_between_members(measured: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -175,8 +219,10 @@ def _links_between_members(measured: DataFrame, groups: DataFrame, percent: int)
     from ``a``, so their texts are not needed again.
     """
     members = _open_members(measured, groups, percent)
+    candidates = _candidates(members, percent)
+    members = members.select("a", "b", "size", F.concat("lost", "gained").alias("differences"))
     x = members.select("a", *(F.col(c).alias(f"x_{c}") for c in ("b", "size", "differences")))
-    both = _candidates(members, percent).join(members, ["a", "b"]).join(x, ["a", "x_b"])
+    both = candidates.join(members, ["a", "b"]).join(x, ["a", "x_b"])
     apart = F.size("differences") + F.size("x_differences") - 2 * F.size(F.array_intersect("differences", "x_differences"))
     shared = (F.col("size") + F.col("x_size") - apart) / 2
     links = both.where(_linked(shared, F.col("size"), F.col("x_size"), percent))
