@@ -379,6 +379,28 @@ def test_every_labelled_text_takes_part_in_training(spark):
     assert moved[used].mean() > 0.9
 
 
+def test_training_moves_little_beside_the_texts(spark, monkeypatch):
+    sent, add_up = [], training_rows._add_up
+
+    def measured(vectors, *args):
+        sent.append(vectors.agg(F.sum(F.length("data"))).first()[0])
+        return add_up(vectors, *args)
+
+    monkeypatch.setattr(training_rows, "_add_up", measured)
+    texts = spark.createDataFrame([(i, f"text {i}", i % 2) for i in range(200)], "doc_id long, text string, label int")
+    network = quality_network.new_network()
+    training_rows.fit_network(network, texts, training_rows.label_totals(texts), quality_network.token_ids)
+    assert sent == [4 * (sum(w.size for w in network.weights.values()) + 1)]
+
+
+def test_texts_meet_their_labels_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(training_rows, "store_stage", lambda rows, name: rows)
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    texts = spark.createDataFrame([(1, "one"), (2, "two")], "doc_id long, text string")
+    plan = training_rows.labelled_texts(texts, labels, "toxic", F.lit(True))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_passages_match_byte_by_byte_search(documents, texts):
     seen, want = set(), {}
     for i, text, *_ in sorted(texts, key=lambda r: r[0]):

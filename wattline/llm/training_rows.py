@@ -32,10 +32,11 @@ def fold(folds: int) -> Column:
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, usable: Column) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` (0 or 1) of every whole text that has a usable label.
 
-    Labels of other documents than these add no rows.
+    Labels of other documents than these add no rows. Texts and labels always
+    meet by shuffle: the labels grow with the texts, so they may not fit a broadcast.
     """
     known = labels.where(usable & F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
-    return store_stage(documents.where("text is not null").select("doc_id", "text").join(known, "doc_id"), "labelled")
+    return store_stage(documents.where("text is not null").select("doc_id", "text").join(known.hint("merge"), "doc_id"), "labelled")
 
 
 def tokens_and_labels(batches: Iterator[pa.RecordBatch], token_ids: TokenIds) -> Iterator[tuple[np.ndarray, int]]:
@@ -49,14 +50,18 @@ def _in_pieces(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"piece": pa.array([i], pa.int32()), "data": [vector[start : start + _PIECE].tobytes()]})
 
 
-def _add_up(vectors: DataFrame) -> np.ndarray:
-    """Sum of the tasks' integer vectors, which come in pieces; no task sees more than one sum per piece at a time."""
+def _add_up(vectors: DataFrame, kind: type, unit: float = 1) -> np.ndarray:
+    """Sum of the tasks' vectors of ``kind``, in whole multiples of ``unit``.
+
+    Vectors come in pieces; no task sees more than one sum per piece at a time.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for piece, data in zip(batch.column("piece").to_pylist(), batch.column("data"), strict=True):
-                sums[piece] = sums.get(piece, 0) + np.frombuffer(data.as_buffer(), np.int64)
+                values = np.frombuffer(data.as_buffer(), kind).astype(np.float64) / unit
+                sums[piece] = sums.get(piece, 0) + np.rint(values).astype(np.int64)
         for piece, total in sums.items():
             yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "data": [total.tobytes()]})
 
@@ -68,12 +73,12 @@ def count_tokens(texts: DataFrame, token_ids: TokenIds, tokens: int) -> np.ndarr
     """How many of the texts hold each token, one row per label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, tokens), np.int64)
+        counts = np.zeros((2, tokens), np.int32)
         for ids, label in tokens_and_labels(batches, token_ids):
             counts[label, np.unique(ids)] += 1
         yield from _in_pieces(counts.ravel())
 
-    return _add_up(texts.select("text", "label").mapInArrow(count, "piece int, data binary")).reshape(2, tokens)
+    return _add_up(texts.select("text", "label").mapInArrow(count, "piece int, data binary"), np.int32).reshape(2, tokens)
 
 
 def label_totals(texts: DataFrame) -> np.ndarray:
@@ -85,10 +90,11 @@ def label_totals(texts: DataFrame) -> np.ndarray:
 def fit_network(network: PooledNetwork, texts: DataFrame, totals: np.ndarray, token_ids: TokenIds, passes: int = 1) -> None:
     """Fit ``network`` to all ``texts``; both labels weigh the same in total.
 
-    In each pass the texts are dealt out anew to tasks. Every
-    task starts from the same weights and goes through its own texts; the next
-    pass starts from the mean of their weights. Few texts are gone through
-    several times in a pass. A task holds only some texts at once.
+    In each pass the texts are dealt out anew to tasks, whose number follows
+    from the number of texts alone. Every task starts from the same weights and
+    goes through its own texts; the next pass starts from the mean of their
+    weights. Few texts are gone through several times in a pass. A task holds
+    only some texts at once.
     """
     rows = int(totals.sum())
     if not rows:
@@ -98,7 +104,8 @@ def fit_network(network: PooledNetwork, texts: DataFrame, totals: np.ndarray, to
     updates = math.ceil(rows * repeats / tasks / BATCH)
     for i in range(passes):
         key = F.xxhash64("doc_id", F.lit(i))
-        dealt = texts.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats)))).repartition(tasks, key)
+        repeated = texts.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+        dealt = repeated.repartitionById(tasks, F.pmod(F.hash(key), F.lit(tasks)))
         shares = dealt.sortWithinPartitions("repeat", F.xxhash64("doc_id", F.lit(i), "repeat"), "text", "label")
         _run_pass(network, shares.select("text", "label"), label_weights, i * updates, passes * updates, token_ids)
 
@@ -113,11 +120,11 @@ def _run_pass(network: PooledNetwork, shares: DataFrame, label_weights: list[flo
             return
         texts_of_task = tokens_and_labels((b for part in ([first], batches) for b in part), token_ids)
         network.fit(texts_of_task, label_weights, BATCH, done, updates)
-        weights = np.concatenate([network.weights[name].ravel() for name in names]).astype(np.float64)
-        yield from _in_pieces(np.append(np.rint(weights / _UNIT).astype(np.int64), 1))
+        weights = np.concatenate([network.weights[name].ravel() for name in names])
+        yield from _in_pieces(np.append(weights, np.float32(1)))
 
-    total = _add_up(shares.mapInArrow(fit, "piece int, data binary"))
-    mean, start = total[:-1] * _UNIT / total[-1], 0
+    total = _add_up(shares.mapInArrow(fit, "piece int, data binary"), np.float32, _UNIT)
+    mean, start = total[:-1] / total[-1], 0
     for name in names:
         old = network.weights[name]
         network.weights[name] = mean[start : start + old.size].reshape(old.shape).astype(np.float32)
