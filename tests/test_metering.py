@@ -80,3 +80,38 @@ def test_savings_compare_april_with_the_line_through_earlier_days(spark):
     (row,) = metering.weather_adjusted_savings(daily, weather).collect()
     assert (row.n_fit_days, row.n_days) == (2, 1)
     assert [row.base_kwh, row.kwh_per_degree, row.expected_kwh, row.change_pct] == pytest.approx([10.0, 2.0, 40.0, -50.0])
+
+
+def test_missing_hours_come_from_the_same_meter(spark):
+    rows = deliveries(
+        spark,
+        [
+            (1, dt.datetime(2024, 12, 30, 5, tzinfo=dt.timezone.utc), 4.0, "a"),  # a Monday before the period
+            (1, at(6, 5), 7.0, "a"),
+            (1, at(6, 5) + dt.timedelta(minutes=30), 3.0, "a"),
+            (1, at(7, 9), -1.0, "a"),
+            (2, at(1), 9.0, "a"),
+            (None, at(1), 5.0, "a"),
+        ],
+    )
+    settled = metering.settle_readings(rows, start="2024-12-01T00:00:00Z")
+    filled = metering.fill_missing_hours(settled, directory(spark, (2, "Hall", "GAS", "register", "therms", 1.0)))
+    plan = filled._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    got = {(r.meterid, r.hour): (r.usage, r.basis) for r in filled.selectExpr("meterid", "unix_seconds(hour) AS hour", "usage", "basis").collect()}
+    assert filled.count() == len(got) == 2880 and {meter for meter, _ in got} == {1}
+    # Hours before the period give no rows, but count as habits of the meter.
+    expected = {
+        at(6, 5): (10.0, "measured"),
+        at(13, 5): (7.0, "weekday"),
+        at(14, 5): (7.0, "hour"),
+        at(7, 9): (-1.0, "measured"),
+        at(14, 9): (-1.0, "weekday"),
+        at(1): (4.0, "meter"),
+        at(30, 23, month=4): (4.0, "meter"),
+    }
+    assert {time: got[1, int(time.timestamp())] for time in expected} == expected
+
+
+def test_no_readings_give_no_hours(spark):
+    assert metering.fill_missing_hours(metering.settle_readings(deliveries(spark, [])), directory(spark)).count() == 0

fill_missing_hours: shuffle hourly use by meter once

Symptom: The hourly series of all meters was shuffled again for each of four joins, so the job shuffled 13 times its input.
Evidence: Over 0.07 GB of readings it wrote 918 MB of shuffle data, read 32.7 million rows and took 1004 task seconds a GB, with 11 exchanges and 4 sort-merge joins in the plan.
Fix: Missing hours are laid out between a meter's measured ones, and its usual values come from windows over that series, all in one partitioning by meter and one sort order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1230 -> 704 s, shuffle 10.06 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 1.00 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 705 -> 738 MB; at 6 GB of input CPU 7107 -> 3230 s, shuffle 61.41 -> 16.97 GB, spill 11.10 -> 0.00 GB, read 14.65 -> 6.08 GB, longest task 51 -> 19 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1236 -> 654 s, shuffle 9.13 -> 2.42 GB, spill 0.00 -> 0.04 GB, read 2.15 -> 0.94 GB, longest task 12 -> 21 s, peak JVM execution memory of a task 705 -> 872 MB.

@@ -296,26 +296,37 @@ def fill_missing_hours(settled: DataFrame, directory: DataFrame, start: str = PE
     ``basis`` tells where ``usage`` comes from: ``measured``, or the meter's
     median over measured hours of the same weekday and hour of day, of the same
     hour of day, or over all of them, the first that exists.
+
+    Hourly use is shuffled by meter once, for all steps. A meter has at most one
+    row per hour there, so no window grows with how often a meter reports.
     """
     intervals = settled.join(_register_meters(directory), "meterid", "left_anti")
     measured = store_stage(
         intervals.groupBy("meterid", utc_hour_start(F.col("readingtime")).alias("hour")).agg(F.sum("readingvalue").alias("measured")), "measured"
     )
-    parts = {"weekday": F.weekday(utc_date(F.col("hour"))), "hour_of_day": utc_hour_of_day(F.col("hour"))}
-    placed = measured.withColumns(parts)
-
-    def typical(name: str, *by: str) -> DataFrame:
-        return placed.groupBy("meterid", *by).agg(F.median("measured").alias(name))
-
-    bounds = (F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp") - F.expr("interval 1 hour"))
-    hours = measured.select("meterid").distinct().withColumn("hour", F.explode(F.sequence(*bounds, F.expr("interval 1 hour"))))
-    filled = (
-        hours.join(measured, ["meterid", "hour"], "left")
-        .withColumns(parts)
-        .join(typical("by_weekday", "weekday", "hour_of_day"), ["meterid", "weekday", "hour_of_day"], "left")
-        .join(typical("by_hour", "hour_of_day"), ["meterid", "hour_of_day"], "left")
-        .join(typical("by_meter"), "meterid")
+    one_hour = F.expr("interval 1 hour")
+    first, last = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp") - one_hour
+    by_time = Window.partitionBy("meterid").orderBy("hour")
+    # Each measured hour stands for itself and the missing ones up to the next;
+    # a meter's first and last one also for those up to the ends of the period.
+    since = F.when(F.lag("hour").over(by_time).isNull(), F.least(first, F.col("hour"))).otherwise(F.col("hour"))
+    until = F.coalesce(F.lead("hour").over(by_time) - one_hour, F.greatest(last, F.col("hour")))
+    hours = (
+        measured.where("meterid is not null")
+        .withColumns({"since": since, "until": until})
+        .withColumn("each", F.explode(F.sequence("since", "until", one_hour)))
+        .select("meterid", F.col("each").alias("hour"), F.when(F.col("hour") == F.col("each"), F.col("measured")).alias("measured"))
+        .withColumns({"weekday": F.weekday(utc_date(F.col("hour"))), "hour_of_day": utc_hour_of_day(F.col("hour"))})
+        # One order serves all windows below.
+        .sortWithinPartitions("meterid", "hour_of_day", "weekday")
     )
+
+    def typical(*by: str) -> Column:
+        return F.median("measured").over(Window.partitionBy("meterid", *by))
+
+    filled = hours.withColumns(
+        {"by_weekday": typical("hour_of_day", "weekday"), "by_hour": typical("hour_of_day"), "by_meter": typical()}
+    ).where(F.col("hour").between(first, last))
     sources = {"measured": "measured", "weekday": "by_weekday", "hour": "by_hour", "meter": "by_meter"}
     basis = F.coalesce(*(F.when(F.col(column).isNotNull(), F.lit(name)) for name, column in sources.items()))
     return filled.select("meterid", "hour", F.coalesce(*sources.values()).alias("usage"), basis.alias("basis"))
