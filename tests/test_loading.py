@@ -82,6 +82,22 @@ def test_large_files_are_read_in_splits_unless_text_spans_lines(spark, scratch):
     assert spanning.where("meterid = 9").first().sitename == "two\nlines"
 
 
+def test_quoted_text_in_another_encoding_leaves_a_file_its_splits(spark, scratch):
+    path = f"{scratch}/latin.csv"
+    with open(path, "w", encoding="latin-1", newline="") as file:
+        # Made up; the first lines end in ways that only reading by line takes apart.
+        file.write('meterid,sitename\r\n0,"Caf\xe9"\n   \n')
+        file.writelines(f'{i},"Caf\xe9"\n' for i in range(1, 20_000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+        got = read_csv_raw(spark, [path])
+        assert _partitions(got) > 4
+        assert sorted(int(r.meterid) for r in got.collect()) == list(range(20_000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_streamed_files_are_read_by_their_own_headers(spark, odd, scratch):
     readings = spark.read.parquet(f"{odd}/meter_readings.parquet")
     landing, table, progress = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/progress"
