@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from wattline import schemas
 from wattline.plans import jobs
 from wattline.plans.load import load_csv_folder
 from wattline.sources.export import export_csv
-from wattline.sources.readers import read_csv_raw
+from wattline.sources.readers import expand_paths, read_csv_files, read_csv_raw
 from wattline.streaming import csv_exports
 
 
@@ -98,6 +99,18 @@ def test_quoted_text_in_another_encoding_leaves_a_file_its_splits(spark, scratch
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_parts_with_the_same_header_share_a_scan(spark, scratch):
+    rows = spark.range(300).selectExpr("id AS meterid", "'Hall' AS sitename", "id % 7 AS readingvalue")
+    export_csv(rows.where("meterid < 200").repartition(4), f"{scratch}/a/1.csv")
+    export_csv(rows.where("meterid between 200 and 298").select("readingvalue", "sitename", "meterid").repartition(2), f"{scratch}/a/2.csv")
+    export_csv(rows.where("meterid = 299").withColumn("sitename", F.lit("two\nlines")), f"{scratch}/a/3.csv")
+    parts = expand_paths(spark, [f"{scratch}/a/*/part-*"])
+    got = read_csv_files(spark, dict.fromkeys(parts, "a.csv"))
+    assert len(parts) > 6 and got._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 3
+    expected = [(str(i), "Hall" if i < 299 else "two\nlines", str(i % 7), "a.csv") for i in range(300)]
+    assert sorted(map(tuple, got.select("meterid", "sitename", "readingvalue", "source_file").collect())) == sorted(expected)
+
+
 def test_streamed_files_are_read_by_their_own_headers(spark, odd, scratch):
     readings = spark.read.parquet(f"{odd}/meter_readings.parquet")
     landing, table, progress = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/progress"

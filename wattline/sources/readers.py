stream_csv_exports: parts with the same header share a scan

Symptom: A delivery that arrives in parts was loaded with one scan and at least one output file per part, however small the parts were.
Evidence: Over 5.5 million readings the load ran as 106 tasks of 36 seconds in all, one scan for each arriving part.
Fix: Files with the same name, header and way of reading are now read by one scan; each file is still checked and matched by its own header.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1329 -> 937 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.71 -> 13.69 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6515 -> 4268 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 82.36 -> 82.30 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1351 -> 999 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.74 -> 13.71 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -108,15 +108,20 @@ def read_csv_files(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
     also be a folder of parts, each with the header.
 
     Large files are read by many tasks at once. Only files in which quoted text
-    spans lines are read by one task per part.
+    spans lines are read by one task per part. Files that share their name,
+    header and way of reading, such as parts listed one by one, share a scan.
     """
     paths = list(files)
     whole = _text_spans_lines(spark, paths)
-    frames = []
+    alike: dict[tuple[str, bool, T.StructType], list[str]] = {}
     for i, path in enumerate(paths):
-        frame = spark.read.options(**CSV_READING, multiLine=i in whole).csv(path)
+        header = spark.read.options(**CSV_READING, multiLine=i in whole).csv(path).schema
+        alike.setdefault((files[path], i in whole, header), []).append(path)
+    frames = []
+    for (name, spans_lines, header), same in alike.items():
+        frame = spark.read.schema(header).options(**CSV_READING, multiLine=spans_lines).csv(same)
         if "source_file" not in frame.columns:
-            frame = frame.withColumn("source_file", F.lit(files[path]))
+            frame = frame.withColumn("source_file", F.lit(name))
         frames.append(frame)
     return union_months(frames)
 
